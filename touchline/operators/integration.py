@@ -189,3 +189,73 @@ def resolve_identity(events: DataFrame, persons: DataFrame, with_account: bool =
     if with_account:
         out.append("account_id")
     return joined.select(*out)
+
+
+def _valid_email(c):
+    return F.col(c).isNotNull() & (F.col(c) != F.lit(""))
+
+
+def persons_by_email(persons: DataFrame, leads: DataFrame) -> DataFrame:
+    """One surviving person per normalised email; NULL and empty emails never merge.
+
+    The survivor is the earliest-created contact of the group, else its
+    earliest lead (ties by smallest id).  Lead source comes from the
+    earliest-created record among the group's people and all leads with that
+    email, converted ones included.  A person row is a contact unless it is
+    its own original lead.
+    """
+    grp = F.when(_valid_email("email"), F.concat(F.lit("e:"), F.col("email"))).otherwise(
+        F.concat(F.lit("p:"), F.col("person_id"))
+    )
+    is_contact = F.col("original_lead_id").isNull() | (F.col("original_lead_id") != F.col("person_id"))
+    p = persons.withColumn("_grp", grp).withColumn("_lead_rank", F.when(is_contact, 0).otherwise(1))
+    groups = p.groupBy("_grp").agg(
+        F.min(
+            F.struct("_lead_rank", "created_at", "person_id", "email", "account_id", "person_status")
+        ).alias("_s"),
+        F.count(F.lit(1)).cast("bigint").alias("merged_person_count"),
+        F.sort_array(F.collect_list("person_id")).alias("merged_person_ids"),
+    )
+    sources = p.select("_grp", "created_at", F.col("person_id").alias("_id"), "lead_source").unionByName(
+        leads.where(_valid_email("email")).select(
+            F.concat(F.lit("e:"), F.col("email")).alias("_grp"),
+            "created_at",
+            F.col("lead_id").alias("_id"),
+            "lead_source",
+        )
+    )
+    earliest = sources.groupBy("_grp").agg(F.min(F.struct("created_at", "_id", "lead_source")).alias("_e"))
+    return groups.join(earliest, "_grp", "left").select(
+        F.col("_s.person_id").alias("person_id"),
+        F.col("_s.email").alias("email"),
+        F.col("_s.account_id").alias("account_id"),
+        F.col("_s.person_status").alias("person_status"),
+        F.col("_e.lead_source").alias("lead_source"),
+        "merged_person_count",
+        "merged_person_ids",
+    )
+
+
+def identity_conflicts(events: DataFrame) -> DataFrame:
+    """Later login strings on each cookie, ranked, beside the one the identity map kept.
+
+    Hits are first reduced to one row per (cookie, login string), so the rank
+    window sorts only the distinct strings of a cookie.
+    """
+    firsts = login_events(events).groupBy("user_pseudo_id", F.col("user_id").alias("email")).agg(
+        F.min("event_at").alias("first_seen_at")
+    )
+    w = Window.partitionBy("user_pseudo_id").orderBy("first_seen_at", "email")
+    ranked = firsts.withColumn("email_rank", F.row_number().over(w).cast("bigint"))
+    kept = ranked.where(F.col("email_rank") == 1).select(
+        F.col("user_pseudo_id").alias("_cookie"), F.col("email").alias("kept_email")
+    )
+    later = ranked.where(F.col("email_rank") >= 2)
+    return later.join(kept, later["user_pseudo_id"] == kept["_cookie"], "inner").select(
+        "user_pseudo_id",
+        "email",
+        "first_seen_at",
+        "email_rank",
+        "kept_email",
+        (normalise_email("email") == normalise_email("kept_email")).alias("same_address"),
+    )

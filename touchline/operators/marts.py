@@ -19,3 +19,344 @@ def revenue_by_channel(attribution: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("touchpoint_count"),
         F.count_distinct("opportunity_id").cast("bigint").alias("opportunity_count"),
     )
+
+
+def _safe_div(num, den):
+    return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
+def campaign_roi(
+    campaigns: DataFrame,
+    spend: DataFrame,
+    touches: DataFrame,
+    channels: DataFrame,
+    attribution: DataFrame,
+    won_only: bool = False,
+) -> DataFrame:
+    """One row per campaign: spend and delivery, rates, attributed revenue, open pipeline, ROI.
+
+    Every side is aggregated to one row per campaign key before the joins, so
+    the joins are small key lookups.  The channel is the most frequent channel
+    name among the campaign's touches (ties to the smallest name).  Any
+    division by zero gives NULL.
+    """
+    from touchline.operators.attribution import channel_names
+
+    s = spend.groupBy("campaign_key").agg(
+        F.sum("spend_amount").alias("_spend"),
+        F.sum("impressions_count").alias("_impr"),
+        F.sum("clicks_count").alias("_clicks"),
+    )
+    keyed = touches.where(F.col("campaign_key").isNotNull())
+    tc = keyed.groupBy("campaign_key").agg(F.count(F.lit(1)).alias("_touches"))
+    named = keyed.select("campaign_key", "channel_id").join(channel_names(channels), "channel_id", "left")
+    freq = (
+        named.where(F.col("channel_name").isNotNull())
+        .groupBy("campaign_key", "channel_name")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("campaign_key")
+        .agg(F.min(F.struct((-F.col("_n")).alias("_neg"), "channel_name")).alias("_top"))
+        .select("campaign_key", F.col("_top.channel_name").alias("channel_name"))
+    )
+    a = attribution.where(F.col("campaign_key").isNotNull())
+    credited = a.where(F.col("is_won") == F.lit(True)) if won_only else a
+    rev = credited.groupBy("campaign_key").agg(exact_sum("attributed_revenue_amount").alias("_rev"))
+    pipe = (
+        a.where(F.col("is_closed") == F.lit(False))
+        .select("campaign_key", "opportunity_id", "deal_amount")
+        .distinct()
+        .groupBy("campaign_key")
+        .agg(F.sum("deal_amount").alias("_pipe"))
+    )
+    base = campaigns.select(
+        "campaign_key", "campaign_id", "campaign_name", "campaign_type", "platform", "start_date", "end_date", "budget_amount"
+    )
+    j = (
+        base.join(s, "campaign_key", "left")
+        .join(tc, "campaign_key", "left")
+        .join(freq, "campaign_key", "left")
+        .join(rev, "campaign_key", "left")
+        .join(pipe, "campaign_key", "left")
+    )
+    spend_amt = F.coalesce(F.col("_spend"), F.lit(0)).cast("decimal(18,2)")
+    impr = F.coalesce(F.col("_impr"), F.lit(0)).cast("bigint")
+    clicks = F.coalesce(F.col("_clicks"), F.lit(0)).cast("bigint")
+    revenue = F.coalesce(F.col("_rev"), F.lit(0.0)).cast("double")
+    return j.select(
+        "campaign_key",
+        "campaign_id",
+        "campaign_name",
+        "campaign_type",
+        "channel_name",
+        "platform",
+        "start_date",
+        "end_date",
+        "budget_amount",
+        spend_amt.alias("total_spend_amount"),
+        impr.alias("total_impressions_count"),
+        clicks.alias("total_clicks_count"),
+        _safe_div(clicks, impr).alias("click_through_rate"),
+        _safe_div(spend_amt, clicks).alias("cost_per_click_amount"),
+        F.coalesce(F.col("_touches"), F.lit(0)).cast("bigint").alias("total_touchpoint_count"),
+        revenue.alias("total_attributed_revenue_amount"),
+        F.coalesce(F.col("_pipe"), F.lit(0)).cast("decimal(18,2)").alias("total_pipeline_amount"),
+        _safe_div(revenue - spend_amt.cast("double"), spend_amt).alias("roi"),
+        _safe_div(revenue, spend_amt).alias("roas"),
+    )
+
+
+def campaign_deal_influence(
+    attribution: DataFrame, campaigns: DataFrame, opportunities: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """Per campaign and touched opportunity: touch count and span, summed credit, open pipeline."""
+    g = (
+        attribution.where(F.col("campaign_key").isNotNull())
+        .groupBy("campaign_key", "opportunity_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("touchpoint_count"),
+            F.min("touchpoint_at").alias("first_touchpoint_at"),
+            F.max("touchpoint_at").alias("last_touchpoint_at"),
+            exact_sum("attribution_weight").alias("attribution_weight"),
+            exact_sum("attributed_revenue_amount").alias("attributed_revenue_amount"),
+        )
+    )
+    camp = campaigns.select("campaign_key", "campaign_name")
+    opp = opportunities.select(
+        "opportunity_id", "opportunity_name", "opportunity_stage", "deal_amount", "is_closed", "is_won",
+        F.col("account_id").alias("_acct"),
+    )
+    acct = accounts.select(F.col("account_id").alias("_aid"), "account_name")
+    j = g.join(camp, "campaign_key", "left").join(opp, "opportunity_id", "left")
+    j = j.join(acct, j["_acct"] == acct["_aid"], "left")
+    influenced = F.when(F.col("is_closed") == F.lit(False), F.col("deal_amount")).otherwise(F.lit(0))
+    return j.select(
+        "campaign_key",
+        "campaign_name",
+        "opportunity_id",
+        "opportunity_name",
+        "account_name",
+        "opportunity_stage",
+        "deal_amount",
+        "is_closed",
+        "is_won",
+        "touchpoint_count",
+        "first_touchpoint_at",
+        "last_touchpoint_at",
+        "attribution_weight",
+        "attributed_revenue_amount",
+        influenced.cast("decimal(18,2)").alias("influenced_pipeline_amount"),
+    )
+
+
+def channel_conversion(
+    touches: DataFrame, channels: DataFrame, transitions: DataFrame, attribution: DataFrame
+) -> DataFrame:
+    """Funnel per first-touch channel and calendar month.
+
+    Each person joins the cohort of their first touch.  MQL and SQL
+    ('Qualified') counts come from stage transitions; opportunities are the
+    distinct deals credited to cohort people by linear attribution, whose
+    creation date is the touch date plus ``days_to_opportunity``.
+    """
+    ch = channels.groupBy("channel_id").agg(F.min(F.struct("channel_name", "channel_group")).alias("_c"))
+    first = touches.where(F.col("touchpoint_sequence") == 1).select(
+        "person_id", "channel_id", F.to_date("touchpoint_at").alias("_first_date")
+    )
+    cohort = first.join(ch, "channel_id", "left").select(
+        "person_id",
+        "_first_date",
+        F.col("_c.channel_name").alias("channel_name"),
+        F.col("_c.channel_group").alias("channel_group"),
+        F.trunc("_first_date", "month").alias("period_start_date"),
+    )
+    stages = transitions.groupBy("person_id").agg(
+        F.min(F.when(F.col("to_stage") == "MQL", F.to_date("transitioned_at"))).alias("_mql_date"),
+        F.bool_or(F.col("to_stage") == "MQL").alias("_mql"),
+        F.bool_or(F.col("to_stage") == "Qualified").alias("_sql"),
+    )
+    credited = attribution.select(
+        "person_id",
+        "opportunity_id",
+        "is_won",
+        F.date_add(F.to_date("touchpoint_at"), F.col("days_to_opportunity").cast("int")).alias("_opp_date"),
+    ).distinct()
+    first_opp = credited.groupBy("person_id").agg(F.min("_opp_date").alias("_opp_date"))
+    people = cohort.join(stages, "person_id", "left").join(first_opp, "person_id", "left")
+    keys = ["channel_name", "channel_group", "period_start_date"]
+    per_cohort = people.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("new_leads_count"),
+        F.count_if(F.col("_mql") == F.lit(True)).cast("bigint").alias("mql_count"),
+        F.count_if(F.col("_sql") == F.lit(True)).cast("bigint").alias("sql_count"),
+        F.avg(F.datediff("_mql_date", "_first_date").cast("double")).alias("avg_days_to_mql"),
+        F.avg(F.datediff("_opp_date", "_first_date").cast("double")).alias("avg_days_to_opportunity"),
+    )
+    opps = (
+        credited.select("person_id", "opportunity_id", "is_won")
+        .join(cohort.select("person_id", *keys), "person_id", "inner")
+        .groupBy(*keys)
+        .agg(
+            F.count_distinct("opportunity_id").cast("bigint").alias("opportunity_count"),
+            F.count_distinct(F.when(F.col("is_won") == F.lit(True), F.col("opportunity_id"))).cast("bigint").alias(
+                "closed_won_count"
+            ),
+        )
+        .select(*[F.col(k).alias(f"_o_{k}") for k in keys], "opportunity_count", "closed_won_count")
+    )
+    cond = None
+    for k in keys:
+        c = per_cohort[k].eqNullSafe(opps[f"_o_{k}"])
+        cond = c if cond is None else cond & c
+    j = per_cohort.join(opps, cond, "left")
+    oc = F.coalesce(F.col("opportunity_count"), F.lit(0)).cast("bigint")
+    won = F.coalesce(F.col("closed_won_count"), F.lit(0)).cast("bigint")
+    return j.select(
+        *keys,
+        F.last_day("period_start_date").alias("period_end_date"),
+        "new_leads_count",
+        "mql_count",
+        "sql_count",
+        oc.alias("opportunity_count"),
+        won.alias("closed_won_count"),
+        _safe_div(F.col("mql_count"), F.col("new_leads_count")).alias("lead_to_mql_rate"),
+        _safe_div(F.col("sql_count"), F.col("mql_count")).alias("mql_to_sql_rate"),
+        _safe_div(oc, F.col("sql_count")).alias("sql_to_opportunity_rate"),
+        _safe_div(won, oc).alias("opportunity_to_closed_won_rate"),
+        "avg_days_to_mql",
+        "avg_days_to_opportunity",
+    )
+
+
+def person_journey(
+    touches: DataFrame,
+    persons: DataFrame,
+    accounts: DataFrame,
+    campaigns: DataFrame,
+    channels: DataFrame,
+    transitions: DataFrame,
+    opportunities: DataFrame,
+) -> DataFrame:
+    """A wide row per touch with who, where, and whether it preceded the MQL and first deal.
+
+    Person-level and account-level facts are each collapsed to one row per
+    key before meeting the touches, so each touch takes part in one join per
+    key rather than one per fact.
+    """
+    from touchline.operators.attribution import channel_names
+
+    mql = transitions.where(F.col("to_stage") == "MQL").groupBy("person_id").agg(
+        F.min("transitioned_at").alias("_mql_at")
+    )
+    who = (
+        persons.where(F.col("is_current") == F.lit(True))
+        .select(
+            "person_id",
+            F.concat_ws(" ", "first_name", "last_name").alias("person_name"),
+            "email",
+            "person_status",
+        )
+        .join(mql, "person_id", "left")
+    )
+    first_opp = (
+        opportunities.where(F.col("account_id").isNotNull())
+        .groupBy(F.col("account_id").alias("_aid"))
+        .agg(F.min(F.struct("created_at", "opportunity_id", "deal_amount")).alias("_fo"))
+    )
+    acct = accounts.select(F.col("account_id").alias("_aid"), "account_name").join(first_opp, "_aid", "full_outer")
+    t = touches.join(who, "person_id", "left")
+    t = t.join(acct, t["account_id"] == acct["_aid"], "left")
+    t = t.join(campaigns.select("campaign_key", "campaign_name"), "campaign_key", "left")
+    t = t.join(channel_names(channels), "channel_id", "left")
+    opp_at = F.col("_fo.created_at")
+    return t.select(
+        "touchpoint_key",
+        "person_id",
+        "person_name",
+        "email",
+        "account_name",
+        "person_status",
+        "touchpoint_sequence",
+        "touchpoint_at",
+        "touchpoint_type",
+        "campaign_name",
+        "channel_name",
+        "page_url",
+        "days_since_previous_touchpoint",
+        F.coalesce(F.col("touchpoint_at") < F.col("_mql_at"), F.lit(False)).alias("is_pre_mql"),
+        F.coalesce(F.col("touchpoint_at") < opp_at, F.lit(False)).alias("is_pre_opportunity"),
+        F.col("_fo.opportunity_id").alias("opportunity_id"),
+        F.col("_fo.deal_amount").alias("deal_amount"),
+    )
+
+
+def channel_traffic(sessions: DataFrame, identity: DataFrame, channels: DataFrame) -> DataFrame:
+    """Sessions, visitors, identified visitors, page views and converting sessions per channel and tag.
+
+    Anonymous visitors count fully.  The identified flag comes from one row
+    per identified cookie, so the join to sessions is a key lookup.
+    """
+    ch = channels.groupBy(
+        F.coalesce("utm_source", F.lit("none")).alias("_src"),
+        F.coalesce("utm_medium", F.lit("none")).alias("_med"),
+    ).agg(F.min("channel_name").alias("channel_name"))
+    known = (
+        identity.where(F.col("person_id").isNotNull())
+        .select(F.col("user_pseudo_id").alias("_cookie"))
+        .distinct()
+        .withColumn("_known", F.lit(True))
+    )
+    s = sessions.join(
+        ch,
+        (F.coalesce(sessions["utm_source"], F.lit("none")) == ch["_src"])
+        & (F.coalesce(sessions["utm_medium"], F.lit("none")) == ch["_med"]),
+        "left",
+    )
+    s = s.join(known, s["user_pseudo_id"] == known["_cookie"], "left")
+    return s.groupBy("channel_name", "utm_campaign").agg(
+        F.count(F.lit(1)).cast("bigint").alias("session_count"),
+        F.count_distinct("user_pseudo_id").cast("bigint").alias("visitor_count"),
+        F.count_distinct(F.when(F.col("_known"), F.col("user_pseudo_id"))).cast("bigint").alias(
+            "identified_visitor_count"
+        ),
+        F.coalesce(F.sum("page_view_count"), F.lit(0)).cast("bigint").alias("page_view_count"),
+        F.count_if(F.col("has_conversion") == F.lit(True)).cast("bigint").alias("converting_session_count"),
+    )
+
+
+def campaign_attributed_revenue(models: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Revenue per campaign and model, won revenue, and credited deals and touches."""
+    nz = F.col("attribution_weight") != 0
+    g = models.groupBy("campaign_key", "attribution_model").agg(
+        exact_sum("attributed_revenue_amount").alias("attributed_revenue"),
+        exact_sum(F.when(F.col("is_won") == F.lit(True), F.col("attributed_revenue_amount"))).alias(
+            "won_attributed_revenue"
+        ),
+        F.count_distinct(F.when(nz, F.col("opportunity_id"))).cast("bigint").alias("opportunity_count"),
+        F.count_if(nz).cast("bigint").alias("touchpoint_count"),
+    )
+    camp = campaigns.groupBy(F.col("campaign_key").alias("_ck")).agg(F.min("campaign_name").alias("campaign_name"))
+    j = g.join(camp, g["campaign_key"] == camp["_ck"], "left")
+    return j.select(
+        "campaign_key",
+        "campaign_name",
+        "attribution_model",
+        "attributed_revenue",
+        "won_attributed_revenue",
+        "opportunity_count",
+        "touchpoint_count",
+    )
+
+
+def attribution_model_comparison(models: DataFrame) -> DataFrame:
+    """Revenue per channel name under the four position models, side by side."""
+    def rev(m: str):
+        return F.coalesce(
+            exact_sum(F.when(F.col("attribution_model") == m, F.col("attributed_revenue_amount"))),
+            F.lit(0.0),
+        )
+
+    return models.groupBy("channel_name").agg(
+        rev("linear").alias("linear_revenue"),
+        rev("first_touch").alias("first_touch_revenue"),
+        rev("last_touch").alias("last_touch_revenue"),
+        rev("u_shaped").alias("u_shaped_revenue"),
+    )

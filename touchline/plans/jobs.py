@@ -8,10 +8,25 @@ explain it.
 
 from __future__ import annotations
 
+import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import marts
+from touchline.operators import (
+    ads,
+    attribution,
+    features,
+    history,
+    integration,
+    marts,
+    monitoring,
+    quality,
+)
+from touchline.plans import suite
 from touchline.plans.model import Model
+from touchline.schemas import PUBLISHED
+from touchline.sources.raw import RAW_TABLES, load_raw_tables, raw_row_counts
 
 
 def _m(spark: SparkSession, root: str) -> Model:
@@ -138,3 +153,316 @@ def u_shaped_attribution(spark: SparkSession, root: str) -> DataFrame:
 def revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Which channels earned the revenue: linear credit summed per channel name."""
     return marts.revenue_by_channel(_m(spark, root).linear_attribution)
+
+
+# ----------------------------------------------------------------- features
+def feature_date_spine(spark: SparkSession, root: str) -> DataFrame:
+    return _m(spark, root).feature_date_spine
+
+
+def person_scoring_features(spark: SparkSession, root: str) -> DataFrame:
+    return _m(spark, root).person_scoring_features
+
+
+def account_signals(spark: SparkSession, root: str) -> DataFrame:
+    return _m(spark, root).account_signals
+
+
+def conversion_labels(spark: SparkSession, root: str) -> DataFrame:
+    return _m(spark, root).conversion_labels
+
+
+# -------------------------------------------------------- identity and ads
+def persons_by_email(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return integration.persons_by_email(m.person_merge, m.stage_leads)
+
+
+def identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return integration.identity_conflicts(_m(spark, root).stage_web_events)
+
+
+def campaign_linking(spark: SparkSession, root: str) -> DataFrame:
+    return ads.link_campaigns(_m(spark, root).unified_campaigns)
+
+
+def cross_platform_ad_spend(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return ads.union_ad_platforms(m.ad_platform_rollup, m.raw("linkedin_ad_analytics"), m.raw("meta_basic_ad"))
+
+
+# -------------------------------------------------------------------- marts
+def campaign_roi(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return marts.campaign_roi(
+        m.unified_campaigns, m.daily_ad_spend, m.unified_touchpoints, m.unified_channels, m.linear_attribution
+    )
+
+
+def campaign_deal_influence(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return marts.campaign_deal_influence(
+        m.linear_attribution, m.unified_campaigns, m.unified_opportunities, m.unified_accounts
+    )
+
+
+def channel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return marts.channel_conversion(m.unified_touchpoints, m.unified_channels, m.stage_transitions, m.linear_attribution)
+
+
+def person_journey(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return marts.person_journey(
+        m.unified_touchpoints,
+        m.unified_persons,
+        m.unified_accounts,
+        m.unified_campaigns,
+        m.unified_channels,
+        m.stage_transitions,
+        m.unified_opportunities,
+    )
+
+
+def channel_traffic(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return marts.channel_traffic(m.sessions, m.identity_map, m.unified_channels)
+
+
+def campaign_attributed_revenue(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return marts.campaign_attributed_revenue(m.all_attribution_models, m.unified_campaigns)
+
+
+def attribution_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return marts.attribution_model_comparison(_m(spark, root).all_attribution_models)
+
+
+def time_decay_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Credit halving every seven days of distance before the deal was created."""
+    return attribution.time_decay_attribution(_m(spark, root).eligible_touchpoints)
+
+
+# ------------------------------------------------------------------ history
+def person_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """First daily snapshot into an empty history: one open version per merged person."""
+    m = _m(spark, root)
+    return history.snapshot_scd2(history.empty_history(spark), m.person_merge, m.run_ts)
+
+
+def _first_history(m: Model) -> DataFrame:
+    """History whose only version of each person opens at its creation time."""
+    return m.unified_persons.drop("loaded_at")
+
+
+def person_as_of_lookup(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return history.as_of_person_lookup(m.unified_touchpoints, _first_history(m))
+
+
+def as_of_account_attribution(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    lookup = history.as_of_person_lookup(m.unified_touchpoints, _first_history(m))
+    return attribution.as_of_account_attribution(
+        lookup, m.unified_touchpoints, m.unified_opportunities, m.unified_channels, m.lookback_days
+    )
+
+
+def person_features_as_of_status(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return features.features_as_of_status(m.person_scoring_features, _first_history(m))
+
+
+# ------------------------------------------------------------------ quality
+def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    pairs = [(t, c) for t, cols in suite.NOT_NULL.items() for c in cols]
+    pairs += [(t, c) for t, cols in suite.NOT_NULL_WARN.items() for c in cols]
+    tables = {t: getattr(m, t) for t, _ in pairs}
+    return quality.not_null_violations(tables, pairs)
+
+
+def unique_violations(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    pairs = [(t, c) for t, cols in suite.UNIQUE.items() for c in cols]
+    tables = {t: getattr(m, t) for t, _ in pairs}
+    return quality.unique_violations(tables, pairs)
+
+
+def unique_combination_violations(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    parts = [
+        quality.unique_combination_violations(getattr(m, t), t, cols)
+        for t, cols in suite.UNIQUE_COMBINATIONS.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return (
+        quality.accepted_value_violations(m.stage_leads, "stage_leads", "lead_status", suite.LEAD_STATUSES)
+        .unionByName(
+            quality.accepted_value_violations(m.unified_campaigns, "unified_campaigns", "platform", suite.PLATFORMS)
+        )
+        .unionByName(
+            quality.accepted_value_violations(
+                m.unified_touchpoints, "unified_touchpoints", "touchpoint_type", suite.TOUCH_TYPES
+            )
+        )
+    )
+
+
+def relationship_violations(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    from pyspark.sql import functions as F
+
+    return (
+        quality.relationship_violations(
+            m.stage_campaign_members, "stage_campaign_members", "lead_id", m.stage_leads, "lead_id"
+        )
+        .unionByName(
+            quality.relationship_violations(
+                m.stage_campaign_members, "stage_campaign_members", "contact_id", m.stage_contacts, "contact_id"
+            )
+        )
+        .unionByName(
+            quality.relationship_violations(
+                m.stage_campaign_members, "stage_campaign_members", "campaign_id", m.stage_crm_campaigns, "campaign_id"
+            )
+        )
+        .unionByName(
+            quality.relationship_violations(
+                m.stage_contacts, "stage_contacts", "account_id", m.stage_accounts, "account_id",
+                where=F.col("account_id").isNotNull(),
+            )
+        )
+        .unionByName(
+            quality.relationship_violations(
+                m.stage_opportunities, "stage_opportunities", "account_id", m.stage_accounts, "account_id"
+            )
+        )
+    )
+
+
+def attribution_weight_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.attribution_weight_check(_m(spark, root).all_attribution_models)
+
+
+def feature_leakage_check(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return quality.feature_leakage_check(m.person_scoring_features, m.unified_touchpoints)
+
+
+def scd2_history_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.scd2_history_check(_m(spark, root).unified_persons)
+
+
+def contract_conformance(spark: SparkSession, root: str) -> DataFrame:
+    """Every published table of the build checked against its declared schema."""
+    from pyspark.sql import functions as F
+
+    m = _m(spark, root)
+    parts = []
+    for name, declared in PUBLISHED.items():
+        df = quality.contract_conformance(spark, getattr(m, name), declared)
+        parts.append(df.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def metric_bounds_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.metric_bounds_check(campaign_roi(spark, root))
+
+
+def quality_test_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Every declared data test graded pass, warn or error."""
+    m = _m(spark, root)
+    return quality.quality_report(suite.declared_checks(m, m.person_scoring_features))
+
+
+# --------------------------------------------------------------- monitoring
+def _raw_all(m: Model) -> dict:
+    return {t: m.raw(t) for t in RAW_TABLES}
+
+
+def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return monitoring.source_freshness(_raw_all(m), m.run_ts)
+
+
+def row_count_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.row_count_anomalies(_raw_all(_m(spark, root)))
+
+
+def null_rate_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """NULL shares of every column of every raw table."""
+    m = _m(spark, root)
+    return reduce(DataFrame.unionByName, [monitoring.null_rate_monitor(df, t) for t, df in _raw_all(m).items()])
+
+
+def category_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Event-name shares of the latest week of web hits against all earlier weeks."""
+    from pyspark.sql import functions as F
+
+    events = _m(spark, root).raw("ga4_event")
+    last = events.agg(F.max(F.to_date("event_timestamp")).alias("_last"))
+    tagged = events.crossJoin(F.broadcast(last)).withColumn(
+        "_recent", F.to_date("event_timestamp") > F.date_sub("_last", 7)
+    )
+    return monitoring.category_drift(
+        tagged.where(F.col("_recent")), tagged.where(~F.col("_recent")), "event_name"
+    )
+
+
+def ad_cost_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.ad_cost_anomalies(_m(spark, root).daily_ad_spend)
+
+
+def raw_source_load(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the eleven landed tables, each read with its declared schema."""
+    return raw_row_counts(load_raw_tables(spark, root))
+
+
+# ----------------------------------------------------------- builds, stores
+def daily_full_build(spark: SparkSession, root: str) -> DataFrame:
+    """Full rebuild into a fresh folder under the checkpoint directory; returns the mart."""
+    from touchline.plans.build import daily_full_build as run
+    from touchline.sources.sinks import scratch_dir
+
+    mart, _ = run(spark, root, scratch_dir(spark, "daily-full-build"), run_tests=False)
+    return mart
+
+
+def person_features_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Extend a fresh feature store: with nothing stored this is a full build."""
+    from touchline.plans.build import person_features_incremental as run
+    from touchline.sources.sinks import scratch_dir
+
+    m = _m(spark, root)
+    return run(spark, scratch_dir(spark, "person-features"), m.unified_persons, m.unified_touchpoints)
+
+
+def stream_web_event_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the landed web-event files as a stream into a fresh staged table; read it back."""
+    from touchline.sources.sinks import scratch_dir
+    from touchline.streaming import ingest_web_events
+
+    base = scratch_dir(spark, "web-event-ingest")
+    q = ingest_web_events(spark, f"{root}/ga4_event*.parquet", f"{base}/table", f"{base}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/table")
+
+
+def lead_scoring_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train on labelled point-in-time features, then score each current person."""
+    from pyspark.sql import functions as F
+
+    from touchline.operators import scoring
+
+    m = _m(spark, root)
+    feats = m.person_scoring_features
+    labels = m.conversion_labels
+    newest = m.stage_transitions.agg(F.max(F.to_date("transitioned_at")).alias("_t")).collect()[0]["_t"]
+    known = None if newest is None else newest - datetime.timedelta(days=30)
+    model = scoring.train_lead_scoring(feats, labels, known_until=F.lit(known) if known else None)
+    return scoring.score_current_people(model, feats)

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import date_lit, ts_lit
-from touchline.operators import attribution, entities, integration, staging, touchpoints
+from touchline.operators import attribution, entities, features, integration, staging, touchpoints
 from touchline.sources.raw import read_source
+from touchline.sources.sinks import scratch_dir
 
 DEFAULT_RUN_TS = _dt.datetime(2026, 1, 1, 0, 0, 0)
 DEFAULT_RUN_DATE = _dt.date(2026, 1, 1)
@@ -34,8 +35,10 @@ class Model:
         run_ts: _dt.datetime = DEFAULT_RUN_TS,
         run_date: _dt.date = DEFAULT_RUN_DATE,
         lookback_days: int = attribution.DEFAULT_LOOKBACK_DAYS,
+        materialize: bool = True,
     ):
         self.spark = spark
+        self.materialize = materialize
         self.root = root.rstrip("/")
         self.run_ts_value = run_ts
         self.run_date_value = run_date
@@ -50,6 +53,17 @@ class Model:
     def run_date(self):
         return date_lit(self.run_date_value)
 
+    def _keep(self, df: DataFrame, label: str) -> DataFrame:
+        """Write a table that several later steps read, and read it back.
+
+        The copy lives under the session's shared checkpoint folder, so it
+        cuts the lineage (a lost executor does not recompute the chain below
+        it) and later scans read only the columns they need.
+        """
+        if not self.materialize:
+            return df
+        return materialize(df, label)
+
     def raw(self, table: str) -> DataFrame:
         return read_source(self.spark, f"{self.root}/{table}.parquet", table)
 
@@ -99,9 +113,13 @@ class Model:
     def sessions(self) -> DataFrame:
         return integration.stitch_sessions(self.stage_web_events)
 
+    @property
+    def session_stitching(self) -> DataFrame:
+        return self.sessions
+
     @cached_property
     def person_merge(self) -> DataFrame:
-        return integration.merge_persons(self.stage_contacts, self.stage_leads)
+        return self._keep(integration.merge_persons(self.stage_contacts, self.stage_leads), "person_merge")
 
     @cached_property
     def identity_map(self) -> DataFrame:
@@ -109,7 +127,7 @@ class Model:
 
     @cached_property
     def identity_with_account(self) -> DataFrame:
-        return integration.resolve_identity(self.stage_web_events, self.person_merge, with_account=True)
+        return self._keep(integration.resolve_identity(self.stage_web_events, self.person_merge, with_account=True), "identity_with_account")
 
     # ------------------------------------------------------------ entities
     @cached_property
@@ -126,11 +144,11 @@ class Model:
 
     @cached_property
     def unified_campaigns(self) -> DataFrame:
-        return entities.build_campaigns(self.stage_crm_campaigns, self.stage_ad_campaigns, self.run_ts)
+        return self._keep(entities.build_campaigns(self.stage_crm_campaigns, self.stage_ad_campaigns, self.run_ts), "unified_campaigns")
 
     @cached_property
     def unified_channels(self) -> DataFrame:
-        return entities.build_channels(self.stage_web_events, self.run_ts)
+        return self._keep(entities.build_channels(self.stage_web_events, self.run_ts), "unified_channels")
 
     @cached_property
     def daily_ad_spend(self) -> DataFrame:
@@ -153,7 +171,7 @@ class Model:
 
     @cached_property
     def unified_touchpoints(self) -> DataFrame:
-        return touchpoints.build_touchpoints(
+        t = touchpoints.build_touchpoints(
             self.stage_web_events,
             self.identity_with_account,
             self.stage_campaign_members,
@@ -164,17 +182,19 @@ class Model:
             self.unified_campaigns,
             self.run_ts,
         )
+        return self._keep(t, "unified_touchpoints")
 
     # ---------------------------------------------------------- attribution
     @cached_property
     def eligible_touchpoints(self) -> DataFrame:
-        return attribution.eligible_touchpoints(
+        e = attribution.eligible_touchpoints(
             self.unified_touchpoints,
             self.unified_persons,
             self.unified_opportunities,
             self.unified_channels,
             self.lookback_days,
         )
+        return self._keep(e, "eligible_touchpoints")
 
     @cached_property
     def linear_attribution(self) -> DataFrame:
@@ -198,6 +218,44 @@ class Model:
     def all_attribution_models(self) -> DataFrame:
         return attribution.all_models(self.eligible_touchpoints)
 
+    # ------------------------------------------------------------- features
+    @cached_property
+    def spine_bounds(self) -> DataFrame:
+        return features.spine_bounds(self.unified_touchpoints, self.run_date)
+
+    @cached_property
+    def feature_date_spine(self) -> DataFrame:
+        return features.date_spine(self.spine_bounds)
+
+    @cached_property
+    def person_scoring_features(self) -> DataFrame:
+        f = features.person_features(
+            self.unified_touchpoints, self.unified_persons, self.spine_bounds, self.run_ts
+        )
+        return self._keep(f, "person_scoring_features")
+
+    @cached_property
+    def account_signals(self) -> DataFrame:
+        return features.account_signals(
+            self.unified_persons,
+            self.unified_touchpoints,
+            self.unified_opportunities,
+            self.spine_bounds,
+            self.run_ts,
+        )
+
+    @cached_property
+    def conversion_labels(self) -> DataFrame:
+        return features.conversion_labels(self.person_scoring_features, self.stage_transitions)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint directory and read it back."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
 
 def model(spark: SparkSession, root: str, **kw) -> Model:
     return Model(spark, root, **kw)
