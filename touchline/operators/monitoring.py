@@ -55,12 +55,12 @@ def _day_number(c: Column) -> Column:
 
 # Raw tables watched for daily volume, with the expression that dates each row.
 VOLUME_RULES = {
-    "ga4_event": F.to_date(F.col("event_timestamp")),
-    "gads_campaign_stats": F.col("date"),
-    "crm_lead": F.to_date(F.col("CreatedDate")),
-    "crm_contact": F.to_date(F.col("CreatedDate")),
-    "crm_campaign_member": F.to_date(F.col("CreatedDate")),
-    "crm_opportunity": F.to_date(F.col("CreatedDate")),
+    "ga4_event": "event_timestamp",
+    "gads_campaign_stats": "date",
+    "crm_lead": "CreatedDate",
+    "crm_contact": "CreatedDate",
+    "crm_campaign_member": "CreatedDate",
+    "crm_opportunity": "CreatedDate",
 }
 
 
@@ -107,7 +107,7 @@ def row_count_anomalies(raw: dict[str, DataFrame], days: int = 7, threshold: flo
     rules = rules or VOLUME_RULES
     daily = reduce(
         DataFrame.unionByName,
-        [daily_row_counts(raw[t], expr, t) for t, expr in rules.items()],
+        [daily_row_counts(raw[t], F.to_date(F.col(c)), t) for t, c in rules.items()],
     )
     return trailing_anomalies(daily, ["table_name"], "day", "row_count", days, threshold).select(
         "table_name", "day", "row_count", "trailing_mean", "is_anomaly"
