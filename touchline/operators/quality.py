@@ -258,15 +258,49 @@ class Check:
     count_column: str | None = field(default=None)
 
 
-def quality_report(checks: list[Check]) -> DataFrame:
+@dataclass
+class NotNullChecks:
+    """All not-NULL tests of one table, counted by a single aggregation."""
+
+    table: str
+    frame: DataFrame
+    columns: list[tuple[str, str]]  # (column, severity)
+
+    def report_rows(self) -> DataFrame:
+        agg = self.frame.agg(
+            *[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"_{i}") for i, (c, _) in enumerate(self.columns)]
+        )
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(f"not_null_{self.table}_{c}").alias("test_name"),
+                    F.lit(sev).alias("severity"),
+                    F.col(f"_{i}").alias("failures"),
+                )
+                for i, (c, sev) in enumerate(self.columns)
+            ]
+        )
+        return agg.select(F.explode(rows).alias("_r")).select(
+            "_r.test_name",
+            F.lit(self.table).alias("table_name"),
+            F.lit("not_null").alias("test_type"),
+            "_r.severity",
+            "_r.failures",
+        )
+
+
+def quality_report(checks: list) -> DataFrame:
     """One status row per test: failures counted, graded pass, warn or error.
 
-    All counts are computed by one Spark job over a union of one-row
-    aggregates, so the suite costs one pass per distinct input rather than
-    one query per test.
+    All counts are computed by one Spark job over a union of small
+    aggregates; not-NULL tests of one table share a single aggregation, so
+    the suite costs about one pass per table rather than one per test.
     """
     rows = []
     for c in checks:
+        if isinstance(c, NotNullChecks):
+            rows.append(c.report_rows())
+            continue
         if c.count_column:
             n = F.coalesce(F.sum(c.count_column), F.lit(0))
         else:

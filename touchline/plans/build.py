@@ -140,6 +140,10 @@ def person_features_incremental(
     else:
         bounds = features.spine_bounds(touches, date_lit(run_date))
     bounds = bounds.where(F.col("k_lo") <= F.col("k_hi"))
+    if bounds.isEmpty():
+        if stored is None:
+            return spark.createDataFrame([], PERSON_FEATURES)
+        return stored.select(*PERSON_FEATURES.fieldNames())
     batch = features.person_features(touches, persons, bounds, ts_lit(run_ts))
     batch = enforce_contract(batch, PERSON_FEATURES)
     if stored is not None and has_rows:

@@ -85,17 +85,10 @@ def declared_checks(m, features=None) -> list[Check]:
     t = {name: getattr(m, name) for name in names}
     if features is not None:
         t["person_scoring_features"] = features
-    checks: list[Check] = []
+    checks: list = []
     for table, cols in NOT_NULL.items():
-        for c in cols:
-            checks.append(
-                Check(f"not_null_{table}_{c}", table, "not_null", t[table].where(F.col(c).isNull()))
-            )
-    for table, cols in NOT_NULL_WARN.items():
-        for c in cols:
-            checks.append(
-                Check(f"not_null_{table}_{c}", table, "not_null", t[table].where(F.col(c).isNull()), "warn")
-            )
+        spec = [(c, "error") for c in cols] + [(c, "warn") for c in NOT_NULL_WARN.get(table, [])]
+        checks.append(q.NotNullChecks(table, t[table], spec))
     for table, cols in UNIQUE.items():
         for c in cols:
             checks.append(

@@ -105,7 +105,6 @@ def write_table(
     partition_by: list[str] | None = None,
 ) -> str:
     """Full refresh of a published table as a new committed version; returns its folder."""
-    spark = df.sparkSession
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     target = f"{path.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
     out = write_clustered(df, cluster_by) if cluster_by else df
@@ -113,7 +112,6 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    del spark
     return target
 
 
@@ -167,7 +165,13 @@ def upsert_partitions(
         merged = batch
     out = write_clustered(merged, cluster_by) if cluster_by else merged
     out.write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
-    staged = spark.read.parquet(stage).select(*batch.columns)
+    try:
+        staged = spark.read.parquet(stage).select(*batch.columns)
+    except Exception:
+        # Nothing was staged: the batch was empty, so there is nothing to replace.
+        fs, p = _fs(spark, stage)
+        fs.delete(p, True)
+        return
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
