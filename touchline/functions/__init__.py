@@ -107,3 +107,23 @@ def exact_sum(c: Column | str, scale: int = 10) -> Column:
     double again.
     """
     return F.sum(col_of(c).cast(f"decimal(38,{scale})")).cast("double")
+
+
+def spread_key(c: Column | str, *salt: Column | str) -> Column:
+    """Join key that keeps equality for non-NULL values and spreads NULLs.
+
+    In a shuffle join every NULL key hashes to the same partition, so a
+    column that is mostly NULL (an untagged touch, a member without a lead)
+    becomes one hot task.  Non-NULL values become ``k:<value>``; a NULL
+    becomes ``n:<hash of the salt columns>``, which spreads the rows and can
+    never equal a ``k:`` key, so NULLs still match nothing.  Use
+    ``lookup_key`` on the other side.
+    """
+    c = col_of(c)
+    spread = F.concat(F.lit("n:"), F.xxhash64(*[col_of(s) for s in salt]).cast("string"))
+    return F.when(c.isNull(), spread).otherwise(F.concat(F.lit("k:"), c.cast("string")))
+
+
+def lookup_key(c: Column | str) -> Column:
+    """The other side of ``spread_key``: ``k:<value>``, NULL for NULL."""
+    return F.concat(F.lit("k:"), col_of(c).cast("string"))

@@ -57,8 +57,14 @@ def _epoch_day(c: Column) -> Column:
 
 
 def channel_names(channels: DataFrame) -> DataFrame:
-    """One name per channel id (the smallest), since ids repeat across source case."""
-    return channels.groupBy("channel_id").agg(F.min("channel_name").alias("channel_name"))
+    """One name per channel id (the smallest), since ids repeat across source case.
+
+    The result is a dimension with one row per channel id, broadcast when a
+    row count shows it is small.
+    """
+    from touchline.operators.joins import maybe_broadcast
+
+    return maybe_broadcast(channels.groupBy("channel_id").agg(F.min("channel_name").alias("channel_name")))
 
 
 def pair_with_opportunities(

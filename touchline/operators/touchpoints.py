@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions import WEB_TOUCH_EVENTS, surrogate_key
+from touchline.functions import WEB_TOUCH_EVENTS, lookup_key, spread_key, surrogate_key
+from touchline.operators.joins import maybe_broadcast
 from touchline.operators.staging import CRM, WEB
 
 TOUCH_COLUMNS = [
@@ -61,10 +62,13 @@ def crm_touchpoints(members: DataFrame, campaigns: DataFrame, leads: DataFrame)
     The person is the member's contact, else its lead's converted contact,
     else the lead itself.  Members that never responded still give a touch.
     """
-    camp = campaigns.select(F.col("campaign_id").alias("_cid"), F.lower("campaign_type").alias("_type"))
-    lead = leads.select(F.col("lead_id").alias("_lid"), F.col("converted_contact_id").alias("_conv"))
-    m = members.join(camp, members["campaign_id"] == camp["_cid"], "left").join(
-        lead, members["lead_id"] == lead["_lid"], "left"
+    camp = maybe_broadcast(
+        campaigns.select(F.col("campaign_id").alias("_cid"), F.lower("campaign_type").alias("_type"))
+    )
+    lead = leads.select(lookup_key("lead_id").alias("_lid"), F.col("converted_contact_id").alias("_conv"))
+    keyed = members.withColumn("_lkey", spread_key("lead_id", "campaign_member_id", "created_at"))
+    m = keyed.join(camp, keyed["campaign_id"] == camp["_cid"], "left").join(
+        lead, keyed["_lkey"] == lead["_lid"], "left"
     )
     kind = (
         F.when(F.col("_type") == "webinar", F.lit("event_attended"))
@@ -151,19 +155,25 @@ def enrich_touchpoints(
     touches = web_known.select(*TOUCH_COLUMNS, "account_id").unionByName(
         crm_known.select(*TOUCH_COLUMNS, "account_id")
     )
-    ch = channel_lookup(channels)
+    ch = maybe_broadcast(channel_lookup(channels))
     with_channel = touches.join(
         ch,
         (F.coalesce(touches["utm_source"], F.lit("none")) == ch["_src"])
         & (F.coalesce(touches["utm_medium"], F.lit("none")) == ch["_med"]),
         "left",
     ).drop("_src", "_med")
-    cl = campaign_lookup(campaigns)
+    cl = campaign_lookup(campaigns).select(
+        "_kind", lookup_key("_match").alias("_match"), "campaign_key"
+    )
+    cl = maybe_broadcast(cl)
     kind = F.when(F.col("touchpoint_source") == F.lit(CRM), F.lit(CRM)).otherwise(F.lit(WEB))
     match = F.when(F.col("touchpoint_source") == F.lit(CRM), F.col("utm_campaign")).otherwise(
         F.lower(F.col("utm_campaign"))
     )
-    keyed = with_channel.withColumn("_kind_t", kind).withColumn("_match_t", match)
+    # Most web touches carry no campaign tag; their NULL key is spread so it never piles up in one task.
+    keyed = with_channel.withColumn("_kind_t", kind).withColumn(
+        "_match_t", spread_key(match, "person_id", "touchpoint_at", "page_url")
+    )
     return keyed.join(
         cl, (keyed["_kind_t"] == cl["_kind"]) & (keyed["_match_t"] == cl["_match"]), "left"
     ).drop("_kind_t", "_match_t", "_kind", "_match")

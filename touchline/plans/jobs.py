@@ -466,3 +466,11 @@ def lead_scoring_model(spark: SparkSession, root: str) -> DataFrame:
     known = None if newest is None else newest - datetime.timedelta(days=30)
     model = scoring.train_lead_scoring(feats, labels, known_until=F.lit(known) if known else None)
     return scoring.score_current_people(model, feats)
+
+
+def shapley_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Channel credit by Shapley value over journeys, scaled to the credited revenue."""
+    from touchline.operators.shapley import shapley_attribution as run
+
+    m = _m(spark, root)
+    return run(m.unified_touchpoints, m.unified_channels, m.linear_attribution)
