@@ -28,15 +28,12 @@ def test_shapley_matches_brute_force(spark):
     for p, c in touches:
         sets[p].add(c)
     label = {c.lower().replace(" ", "_"): c for c in names}
-    tally = defaultdict(lambda: [0, 0])
+    revenue = defaultdict(float)
     for p, s in sets.items():
-        key = frozenset(label[c] for c in s)
-        tally[key][0] += 1
-        tally[key][1] += p in converted
+        revenue[frozenset(label[c] for c in s)] += 100.0 if p in converted else 0.0
 
     def v(s):
-        n, k = tally[frozenset(s)]
-        return k / n if n else 0.0
+        return sum(r for t, r in revenue.items() if t <= set(s))
 
     total = 0.0
     for c in names:
@@ -47,6 +44,7 @@ def test_shapley_matches_brute_force(spark):
             for r in range(len(others) + 1)
             for s in itertools.combinations(others, r)
         )
-        assert abs(got[c].shapley_value - phi) < 1e-12
+        assert abs(got[c].attributed_revenue - phi) < 1e-6
+        assert got[c].attributed_revenue >= 0
         total += got[c].attributed_revenue
     assert abs(total - 100.0 * len(converted)) < 1e-6

@@ -1,18 +1,18 @@
 """Shapley-value channel attribution over journeys.
 
-A journey is one person's set of channel names across their touches; it
-converts when the person has a touch credited to an opportunity.  The value
-of a coalition S of channels is the conversion rate of journeys whose
-channel set is exactly S (0 if none).  A channel's Shapley value is its
+A journey is one person's set of channel names across their touches, worth
+the linear revenue credited to that person.  A coalition S of channels is
+worth the revenue of all journeys whose channel set lies inside S: the
+revenue those channels alone would have reached.  This value function is
+monotone, so every channel earns non-negative credit, and by efficiency the
+Shapley values sum to the total credited revenue.  A channel's value is its
 marginal contribution ``v(S + c) - v(S)`` averaged over all coalitions S
-without it, with weight ``|S|! (k - |S| - 1)! / k!``.  Values are scaled so
-they sum to the credited revenue.
+without it, with weight ``|S|! (k - |S| - 1)! / k!``.
 
-Journeys are built with one grouped aggregation per person (a set of at
-most as many names as the channel rules define).  Everything after that is
-indexed by bitmasks over the k channel names: the coalition table has at
-most ``2**k`` rows, so the Shapley sums are small Spark aggregates that do
-not grow with the data.
+Journeys come from one grouped aggregation per person (a set of at most as
+many names as the channel rules define).  Everything after that is indexed
+by bitmasks over the k channel names, so the coalition tables hold at most
+``2**k`` rows and do not grow with the data.
 """
 
 from __future__ import annotations
@@ -22,74 +22,70 @@ from pyspark.sql import functions as F
 
 from touchline.functions import exact_sum
 
-# Channel names beyond this count would make the coalition table too large.
-MAX_CHANNELS = 16
+# Channel names beyond this count would make the coalition tables too large.
+MAX_CHANNELS = 12
 
 
 def journeys(touches: DataFrame, channels: DataFrame, attribution: DataFrame) -> DataFrame:
-    """One row per person with touches: channel-name set and whether they converted."""
+    """One row per person with touches: channel-name set, conversion flag and credited revenue."""
     from touchline.operators.attribution import channel_names
 
     named = touches.select("person_id", "channel_id").join(channel_names(channels), "channel_id", "left")
     named = named.withColumn("channel_name", F.coalesce("channel_name", F.lit("(unknown)")))
-    converted = attribution.select("person_id").distinct().withColumn("_converted", F.lit(True))
+    credited = attribution.groupBy("person_id").agg(exact_sum("attributed_revenue_amount").alias("revenue"))
     return (
         named.groupBy("person_id")
         .agg(F.array_sort(F.collect_set("channel_name")).alias("channels"))
-        .join(converted, "person_id", "left")
-        .select("person_id", "channels", F.coalesce("_converted", F.lit(False)).alias("converted"))
+        .join(credited, "person_id", "left")
+        .select(
+            "person_id",
+            "channels",
+            F.col("revenue").isNotNull().alias("converted"),
+            F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        )
     )
 
 
 def shapley_attribution(touches: DataFrame, channels: DataFrame, attribution: DataFrame) -> DataFrame:
-    """Per channel name: Shapley value, share of the total and the revenue it earns."""
+    """Per channel name: Shapley revenue, share of the total, and journey counts."""
     spark = touches.sparkSession
     j = journeys(touches, channels, attribution)
     names = j.select(F.explode("channels").alias("channel_name")).distinct()
-    index = names.withColumn(
-        "bit", (F.row_number().over(Window.orderBy("channel_name")) - 1).cast("int")
-    )
+    index = names.withColumn("bit", (F.row_number().over(Window.orderBy("channel_name")) - 1).cast("int"))
     k = index.count()
     if k > MAX_CHANNELS:
         raise ValueError(f"{k} channel names exceed the coalition limit of {MAX_CHANNELS}")
     bits = F.broadcast(index)
-    member = j.select("person_id", "converted", F.explode("channels").alias("channel_name")).join(
+    member = j.select("person_id", "converted", "revenue", F.explode("channels").alias("channel_name")).join(
         bits, "channel_name"
     )
-    masks = member.groupBy("person_id", "converted").agg(
-        F.sum(F.expr("shiftleft(CAST(1 AS BIGINT), bit)")).cast("long").alias("mask")
-    )
-    value = masks.groupBy("mask").agg(
-        (F.count_if("converted") / F.count(F.lit(1))).alias("v"),
-        F.count(F.lit(1)).alias("journeys"),
+    masks = member.groupBy("person_id", "converted", "revenue").agg(
+        F.sum(F.expr("shiftleft(CAST(1 AS BIGINT), bit)")).cast("long").alias("_t")
     )
+    observed = masks.groupBy("_t").agg(exact_sum("revenue").alias("_r"))
     all_masks = spark.range(0, 1 << k).select(F.col("id").alias("mask"))
-    v = all_masks.join(F.broadcast(value.select("mask", "v")), "mask", "left").select(
-        "mask", F.coalesce("v", F.lit(0.0)).alias("v")
-    )
+    covered = all_masks.crossJoin(F.broadcast(observed)).where(F.expr("(_t & ~mask) = 0"))
+    v = all_masks.join(
+        covered.groupBy("mask").agg(F.sum("_r").alias("v")), "mask", "left"
+    ).select("mask", F.coalesce("v", F.lit(0.0)).alias("v"))
     size = F.bit_count("mask")
     weight = F.factorial(size) * F.factorial(F.lit(k) - size - 1) / F.factorial(F.lit(k))
-    pairs = v.crossJoin(bits.select("channel_name", "bit")).where(
-        F.expr("shiftright(mask, bit) & 1") == 0
-    )
+    pairs = v.crossJoin(bits.select("channel_name", "bit")).where(F.expr("shiftright(mask, bit) & 1") == 0)
     with_c = v.select(F.col("mask").alias("_m2"), F.col("v").alias("_v2"))
     contrib = pairs.join(
         F.broadcast(with_c), F.col("_m2") == F.expr("mask | shiftleft(CAST(1 AS BIGINT), bit)")
     ).select("channel_name", (weight * (F.col("_v2") - F.col("v"))).alias("_c"))
-    phi = contrib.groupBy("channel_name").agg(F.sum("_c").alias("shapley_value"))
+    phi = contrib.groupBy("channel_name").agg(F.sum("_c").alias("attributed_revenue"))
     counts = member.groupBy("channel_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("journey_count"),
         F.count_if("converted").cast("bigint").alias("converting_journey_count"),
     )
-    revenue = attribution.agg(exact_sum("attributed_revenue_amount").alias("_rev"))
-    total_phi = phi.agg(F.sum("shapley_value").alias("_total"))
-    out = phi.join(counts, "channel_name", "left").crossJoin(F.broadcast(total_phi)).crossJoin(F.broadcast(revenue))
-    share = F.when(F.col("_total") != 0, F.col("shapley_value") / F.col("_total"))
+    total = phi.agg(F.sum("attributed_revenue").alias("_total"))
+    out = phi.join(counts, "channel_name", "left").crossJoin(F.broadcast(total))
     return out.select(
         "channel_name",
-        F.col("shapley_value").cast("double").alias("shapley_value"),
-        share.cast("double").alias("credit_share"),
-        (share * F.col("_rev")).cast("double").alias("attributed_revenue"),
+        F.col("attributed_revenue").cast("double").alias("attributed_revenue"),
+        F.when(F.col("_total") != 0, F.col("attributed_revenue") / F.col("_total")).cast("double").alias("credit_share"),
         "journey_count",
         "converting_journey_count",
     )

@@ -14,7 +14,6 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.functions import date_lit, ts_lit
 from touchline.operators import attribution, entities, features, integration, staging, touchpoints
@@ -261,4 +260,4 @@ def model(spark: SparkSession, root: str, **kw) -> Model:
     return Model(spark, root, **kw)
 
 
-__all__ = ["DEFAULT_RUN_DATE", "DEFAULT_RUN_TS", "Model", "F", "model"]
+__all__ = ["DEFAULT_RUN_DATE", "DEFAULT_RUN_TS", "Model", "materialize", "model"]

@@ -13,7 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -182,18 +181,8 @@ def upsert_partitions(
     fs.delete(p, True)
 
 
-def column_types(df: DataFrame) -> dict[str, str]:
-    return {f.name: f.dataType.simpleString() for f in df.schema.fields}
-
-
-def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """A small DataFrame of report rows computed on the driver (schema checks only)."""
-    return spark.createDataFrame(rows, schema)
-
-
 __all__ = [
     "ContractError",
-    "F",
     "contract_problems",
     "enforce_contract",
     "guard_schema_change",
