@@ -360,3 +360,52 @@ def attribution_model_comparison(models: DataFrame) -> DataFrame:
         rev("last_touch").alias("last_touch_revenue"),
         rev("u_shaped").alias("u_shaped_revenue"),
     )
+
+
+def opportunity_touch_summary(attribution: DataFrame) -> DataFrame:
+    """Per credited opportunity: how many touches and people led to it, over which channels and span.
+
+    ``top_channel_name`` is the channel name with the most linear credit on
+    the deal (ties to the smallest name; NULL names are skipped).  Two
+    grouped aggregations, each combined partially before its shuffle.
+    """
+    per_deal = attribution.groupBy("opportunity_id").agg(
+        F.max("deal_amount").alias("deal_amount"),
+        F.count(F.lit(1)).cast("bigint").alias("touchpoint_count"),
+        F.count_distinct("person_id").cast("bigint").alias("person_count"),
+        F.count_distinct("channel_id").cast("bigint").alias("channel_count"),
+        F.min("touchpoint_at").alias("first_touchpoint_at"),
+        F.max("touchpoint_at").alias("last_touchpoint_at"),
+        F.max("days_to_opportunity").cast("bigint").alias("days_from_first_touch"),
+        F.min("days_to_opportunity").cast("bigint").alias("days_from_last_touch"),
+    )
+    by_channel = (
+        attribution.where(F.col("channel_name").isNotNull())
+        .groupBy("opportunity_id", "channel_name")
+        .agg(exact_sum("attributed_revenue_amount").alias("_rev"), F.sum("attribution_weight").alias("_w"))
+        .groupBy("opportunity_id")
+        .agg(F.min(F.struct((-F.col("_w")).alias("_neg"), "channel_name")).alias("_top"))
+        .select("opportunity_id", F.col("_top.channel_name").alias("top_channel_name"))
+    )
+    return per_deal.join(by_channel, "opportunity_id", "left").select(
+        "opportunity_id",
+        "deal_amount",
+        "touchpoint_count",
+        "person_count",
+        "channel_count",
+        "first_touchpoint_at",
+        "last_touchpoint_at",
+        "days_from_first_touch",
+        "days_from_last_touch",
+        "top_channel_name",
+    )
+
+
+def daily_channel_revenue(models: DataFrame) -> DataFrame:
+    """Attributed revenue per touch date, channel name and model, for trend dashboards."""
+    return models.groupBy(
+        F.to_date("touchpoint_at").alias("touch_date"), "channel_name", "attribution_model"
+    ).agg(
+        exact_sum("attributed_revenue_amount").alias("attributed_revenue"),
+        F.count_if(F.col("attribution_weight") != 0).cast("bigint").alias("credited_touch_count"),
+    )

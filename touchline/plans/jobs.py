@@ -474,3 +474,13 @@ def shapley_attribution(spark: SparkSession, root: str) -> DataFrame:
 
     m = _m(spark, root)
     return run(m.unified_touchpoints, m.unified_channels, m.linear_attribution)
+
+
+def opportunity_touch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per credited deal: touches, people, channels, span and the channel with most credit."""
+    return marts.opportunity_touch_summary(_m(spark, root).linear_attribution)
+
+
+def daily_channel_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per touch date, channel and attribution model."""
+    return marts.daily_channel_revenue(_m(spark, root).all_attribution_models)
