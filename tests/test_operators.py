@@ -194,3 +194,20 @@ def test_position_models_conserve_weight_and_revenue(spark):
             assert abs(s.r - float(s.amount)) < 1e-6
         if s.attribution_model in ("first_touch", "last_touch"):
             assert s.ones == 1
+
+
+def test_salted_join_equals_plain_join(spark):
+    from touchline.operators.joins import salted_join
+
+    rnd = random.Random(5)
+    big = spark.createDataFrame(
+        [("hot" if rnd.random() < 0.5 else f"k{rnd.randint(1, 30)}", i, None if i % 7 == 0 else f"u{i % 5}") for i in range(2000)],
+        "key string, n long, u string",
+    )
+    small = spark.createDataFrame(
+        [("hot", "a"), ("hot", "b"), ("k1", "c"), ("k2", None), ("k99", "z")], "key string, v string"
+    )
+    for how in ("left", "inner"):
+        got = sorted(map(tuple, salted_join(big, small, "key", how, ["n", "u"], hot_rows=100, salts=8).collect()))
+        exp = sorted(map(tuple, big.join(small, "key", how).collect()))
+        assert got == exp

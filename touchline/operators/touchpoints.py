@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import WEB_TOUCH_EVENTS, lookup_key, spread_key, surrogate_key
-from touchline.operators.joins import maybe_broadcast
+from touchline.operators.joins import HOT_KEY_ROWS, maybe_broadcast, salted_join
 from touchline.operators.staging import CRM, WEB
 
 TOUCH_COLUMNS = [
@@ -24,16 +24,21 @@ TOUCH_COLUMNS = [
 ]
 
 
-def web_touchpoints(events: DataFrame, identity: DataFrame, keep_anonymous: bool = True) -> DataFrame:
+def web_touchpoints(
+    events: DataFrame,
+    identity: DataFrame,
+    keep_anonymous: bool = True,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
     """Page views and conversion hits, each linked to the people of its cookie.
 
     The event filter is pushed into the scan.  The join is keyed on the
-    cookie, where one shared browser may hold a large share of all hits; the
-    identity side has only a few rows per cookie, so adaptive execution can
-    split the hot partition of the event side (skew join) or broadcast the
-    identity side when it is small.  ``keep_anonymous=False`` drops touches of
-    cookies without a person before the join instead of after it.  Extra
-    identity columns (such as ``account_id``) are carried through.
+    cookie, where one shared browser may hold a large share of all hits, so
+    cookies with more than ``hot_rows`` hits are salted across tasks (see
+    ``salted_join``); the identity side has only a few rows per cookie.
+    ``keep_anonymous=False`` drops touches of cookies without a person
+    before the join instead of after it.  Extra identity columns (such as
+    ``account_id``) are carried through.
     """
     hits = events.where(F.col("event_name").isin(*WEB_TOUCH_EVENTS)).select(
         "user_pseudo_id",
@@ -49,10 +54,12 @@ def web_touchpoints(events: DataFrame, identity: DataFrame, keep_anonymous: bool
     )
     extra = [c for c in identity.columns if c not in ("user_pseudo_id", "email", "first_identified_at", "person_id")]
     ident = identity.select("user_pseudo_id", "person_id", *extra)
+    salt = ["touchpoint_at", "touchpoint_type", "page_url"]
     if keep_anonymous:
-        joined = hits.join(ident, "user_pseudo_id", "left")
+        joined = salted_join(hits, ident, "user_pseudo_id", "left", salt, hot_rows)
     else:
-        joined = hits.join(ident.where(F.col("person_id").isNotNull()), "user_pseudo_id", "inner")
+        known = ident.where(F.col("person_id").isNotNull())
+        joined = salted_join(hits, known, "user_pseudo_id", "inner", salt, hot_rows)
     return joined.select(*TOUCH_COLUMNS, *extra)
 
 
