@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import salted_join
+
 DEFAULT_LOOKBACK_DAYS = 180
 
 PAIR_COLUMNS = [
@@ -129,9 +131,15 @@ def eligible_touchpoints(
         .where(F.col("_current_account").isNotNull())
         .distinct()
     )
-    t = touches.select(
-        "touchpoint_key", "person_id", "campaign_key", "channel_id", "touchpoint_at", "touchpoint_type"
-    ).join(current, "person_id", "inner")
+    t = salted_join(
+        touches.select(
+            "touchpoint_key", "person_id", "campaign_key", "channel_id", "touchpoint_at", "touchpoint_type"
+        ),
+        current,
+        "person_id",
+        "inner",
+        ["touchpoint_key"],
+    )
     pairs = pair_with_opportunities(t, "_current_account", opportunities, lookback_days)
     return pairs.join(channel_names(channels), "channel_id", "left").select(*PAIR_COLUMNS)
 
@@ -147,7 +155,7 @@ def opportunity_positions(eligible: DataFrame) -> DataFrame:
         F.min(order).alias("_first"),
         F.max(order).alias("_last"),
     )
-    joined = eligible.join(stats, "opportunity_id", "inner")
+    joined = salted_join(eligible, stats, "opportunity_id", "inner", ["touchpoint_key"])
     return (
         joined.withColumn("_is_first", F.col("_first.touchpoint_key") == F.col("touchpoint_key"))
         .withColumn("_is_last", F.col("_last.touchpoint_key") == F.col("touchpoint_key"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import surrogate_key
+from touchline.operators.joins import salted_join
 from touchline.schemas import PERSON_HISTORY
 
 TRACKED = ("person_status", "title", "account_id")
@@ -82,18 +83,16 @@ def as_of_person_lookup(touches: DataFrame, history: DataFrame) -> DataFrame:
     Half-open ranges; a touch exactly at ``valid_to`` belongs to the next
     version, and the latest ``valid_from`` wins if several contain it.  The
     join is keyed by person; the history side has only a few versions per
-    person, so adaptive execution can split a hot person's touches.
+    person, and a person with a large share of all touches is salted across
+    tasks.
     """
-    h = history.select(
-        F.col("person_id").alias("_pid"), "valid_from", "valid_to", "person_status", "account_id", "person_key"
-    )
+    h = history.select("person_id", "valid_from", "valid_to", "person_status", "account_id", "person_key")
     t = touches.select("touchpoint_key", "person_id", "touchpoint_at")
-    cond = (
-        (F.col("person_id") == F.col("_pid"))
-        & (F.col("valid_from") <= F.col("touchpoint_at"))
-        & (F.col("valid_to").isNull() | (F.col("touchpoint_at") < F.col("valid_to")))
+    valid = (F.col("valid_from") <= F.col("touchpoint_at")) & (
+        F.col("valid_to").isNull() | (F.col("touchpoint_at") < F.col("valid_to"))
     )
-    picked = t.join(h, cond, "inner").groupBy("touchpoint_key").agg(
+    candidates = salted_join(t, h, "person_id", "inner", ["touchpoint_key"]).where(valid)
+    picked = candidates.groupBy("touchpoint_key").agg(
         F.max(F.struct("valid_from", "person_status", "account_id", "person_key")).alias("_v")
     )
     return t.join(picked, "touchpoint_key", "left").select(

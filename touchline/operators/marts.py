@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import exact_sum
+from touchline.operators.joins import salted_join
 
 
 def revenue_by_channel(attribution: DataFrame) -> DataFrame:
@@ -262,8 +263,9 @@ def person_journey(
         .agg(F.min(F.struct("created_at", "opportunity_id", "deal_amount")).alias("_fo"))
     )
     acct = accounts.select(F.col("account_id").alias("_aid"), "account_name").join(first_opp, "_aid", "full_outer")
-    t = touches.join(who, "person_id", "left")
-    t = t.join(acct, t["account_id"] == acct["_aid"], "left")
+    acct = acct.withColumnRenamed("_aid", "account_id")
+    t = salted_join(touches, who, "person_id", "left", ["touchpoint_key"])
+    t = salted_join(t, acct, "account_id", "left", ["touchpoint_key"])
     t = t.join(campaigns.select("campaign_key", "campaign_name"), "campaign_key", "left")
     t = t.join(channel_names(channels), "channel_id", "left")
     opp_at = F.col("_fo.created_at")
