@@ -82,7 +82,9 @@ def daily_full_build(
     """Rebuild everything from the raw tables under ``root`` into ``out``.
 
     Returns the attribution mart as written and, when ``run_tests``, the test
-    report over the published tables.  Every row carries ``loaded_at = run_ts``.
+    report over the published tables (also written as ``quality_report``).
+    Failing tests are reported, not raised, so one bad source row does not
+    block the whole build.  Every row carries ``loaded_at = run_ts``.
     """
     m = Model(spark, root, run_ts=run_ts, materialize=False)
     pub: dict[str, DataFrame] = {}
@@ -104,8 +106,11 @@ def daily_full_build(
     mart = publish(mart, out, "linear_attribution")
     report = None
     if run_tests:
+        # The declared tests run over what was just published; their report is stored beside it.
         m.__dict__["linear_attribution"] = mart
-        report = quality.quality_report(suite.declared_checks(m))
+        path = f"{out}/quality_report"
+        write_table(quality.quality_report(suite.declared_checks(m)), path)
+        report = read_table(spark, path)
     return mart, report
 
 

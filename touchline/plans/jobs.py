@@ -425,11 +425,11 @@ def raw_source_load(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------- builds, stores
 def daily_full_build(spark: SparkSession, root: str) -> DataFrame:
-    """Full rebuild into a fresh folder under the checkpoint directory; returns the mart."""
+    """Full rebuild into a fresh folder under the checkpoint directory, then the declared tests; returns the mart."""
     from touchline.plans.build import daily_full_build as run
     from touchline.sources.sinks import scratch_dir
 
-    mart, _ = run(spark, root, scratch_dir(spark, "daily-full-build"), run_tests=False)
+    mart, _ = run(spark, root, scratch_dir(spark, "daily-full-build"), run_tests=True)
     return mart
 
 
