@@ -19,7 +19,7 @@ from touchline.functions import date_lit, ts_lit
 from touchline.operators import attribution, features, quality
 from touchline.plans.model import DEFAULT_RUN_DATE, DEFAULT_RUN_TS, Model
 from touchline.plans import suite
-from touchline.schemas import PERSON_FEATURES, PUBLISHED
+from touchline.schemas import LAYOUT, PERSON_FEATURES, PUBLISHED
 from touchline.sources.sinks import (
     ContractError,
     enforce_contract,
@@ -29,18 +29,7 @@ from touchline.sources.sinks import (
     write_table,
 )
 
-# Layout of each published table: the keys its files are range-clustered on.
-CLUSTER_KEYS = {
-    "unified_accounts": ["account_id"],
-    "unified_persons": ["account_id", "person_id"],
-    "unified_opportunities": ["account_id", "opportunity_id"],
-    "unified_campaigns": ["campaign_key"],
-    "unified_channels": ["channel_id"],
-    "daily_ad_spend": ["campaign_key", "spend_date"],
-    "stage_transitions": ["person_id", "transitioned_at"],
-    "unified_touchpoints": ["person_id", "touchpoint_at"],
-    "linear_attribution": ["opportunity_id", "campaign_key"],
-}
+CLUSTER_KEYS = {name: keys for name, (keys, _) in LAYOUT.items()}
 UNIFIED_TABLES = [
     "unified_accounts",
     "unified_persons",
@@ -65,11 +54,12 @@ class PublishedModel(Model):
 
 
 def publish(df: DataFrame, out: str, name: str) -> DataFrame:
-    """Check the declared schema, write a new version, and return the committed copy."""
+    """Check the declared schema, write a new version in the table's layout, and return the committed copy."""
     checked = enforce_contract(df, PUBLISHED[name])
     path = f"{out}/{name}"
-    write_table(checked, path, cluster_by=CLUSTER_KEYS.get(name))
-    return read_table(df.sparkSession, path)
+    keys, parts = LAYOUT.get(name, (None, []))
+    write_table(checked, path, cluster_by=keys, partition_by=parts or None)
+    return read_table(df.sparkSession, path).select(*PUBLISHED[name].fieldNames())
 
 
 def daily_full_build(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.functions import date_lit, ts_lit
 from touchline.operators import attribution, entities, features, integration, staging, touchpoints
 from touchline.sources.raw import read_source
+from touchline.schemas import PUBLISHED
 from touchline.sources.sinks import scratch_dir
 
 DEFAULT_RUN_TS = _dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -61,8 +62,16 @@ class Model:
         """
         if not self.materialize:
             return df
+        if label in PUBLISHED:
+            from touchline.plans.build import publish
+
+            return publish(df, self._published_root, label)
         return materialize(df, label)
 
+    @cached_property
+    def _published_root(self) -> str:
+        return scratch_dir(self.spark, "published")
+
     def raw(self, table: str) -> DataFrame:
         return read_source(self.spark, f"{self.root}/{table}.parquet", table)
 
@@ -131,15 +140,15 @@ class Model:
     # ------------------------------------------------------------ entities
     @cached_property
     def unified_accounts(self) -> DataFrame:
-        return entities.build_accounts(self.stage_accounts, self.run_ts)
+        return self._keep(entities.build_accounts(self.stage_accounts, self.run_ts), "unified_accounts")
 
     @cached_property
     def unified_opportunities(self) -> DataFrame:
-        return entities.build_opportunities(self.stage_opportunities, self.run_ts)
+        return self._keep(entities.build_opportunities(self.stage_opportunities, self.run_ts), "unified_opportunities")
 
     @cached_property
     def unified_persons(self) -> DataFrame:
-        return entities.build_persons(self.person_merge, self.run_ts)
+        return self._keep(entities.build_persons(self.person_merge, self.run_ts), "unified_persons")
 
     @cached_property
     def unified_campaigns(self) -> DataFrame:
@@ -151,11 +160,11 @@ class Model:
 
     @cached_property
     def daily_ad_spend(self) -> DataFrame:
-        return entities.build_daily_ad_spend(self.ad_platform_rollup, self.run_ts)
+        return self._keep(entities.build_daily_ad_spend(self.ad_platform_rollup, self.run_ts), "daily_ad_spend")
 
     @cached_property
     def stage_transitions(self) -> DataFrame:
-        return entities.derive_stage_transitions(self.unified_persons, self.run_ts)
+        return self._keep(entities.derive_stage_transitions(self.unified_persons, self.run_ts), "stage_transitions")
 
     # ---------------------------------------------------------- touchpoints
     @cached_property
@@ -197,9 +206,8 @@ class Model:
 
     @cached_property
     def linear_attribution(self) -> DataFrame:
-        return attribution.linear_attribution(self.eligible_touchpoints).withColumn(
-            "loaded_at", self.run_ts
-        )
+        mart = attribution.linear_attribution(self.eligible_touchpoints).withColumn("loaded_at", self.run_ts)
+        return self._keep(mart, "linear_attribution")
 
     @cached_property
     def first_touch_attribution(self) -> DataFrame:
@@ -235,13 +243,14 @@ class Model:
 
     @cached_property
     def account_signals(self) -> DataFrame:
-        return features.account_signals(
+        signals = features.account_signals(
             self.unified_persons,
             self.unified_touchpoints,
             self.unified_opportunities,
             self.spine_bounds,
             self.run_ts,
         )
+        return self._keep(signals, "account_signals")
 
     @cached_property
     def conversion_labels(self) -> DataFrame:

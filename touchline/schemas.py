@@ -195,3 +195,18 @@ PUBLISHED = {
     "person_scoring_features": PERSON_FEATURES,
     "account_signals": ACCOUNT_SIGNALS,
 }
+
+# Layout of each published table: range-clustering keys and partition columns.
+LAYOUT = {
+    "unified_accounts": (["account_id"], []),
+    "unified_persons": (["account_id", "person_id"], []),
+    "unified_opportunities": (["account_id", "opportunity_id"], []),
+    "unified_campaigns": (["campaign_key"], []),
+    "unified_channels": (["channel_id"], []),
+    "daily_ad_spend": (["campaign_key", "spend_date"], []),
+    "stage_transitions": (["person_id", "transitioned_at"], []),
+    "unified_touchpoints": (["person_id", "touchpoint_at"], []),
+    "linear_attribution": (["opportunity_id", "campaign_key"], []),
+    "person_scoring_features": (["as_of_date", "person_id"], ["as_of_date"]),
+    "account_signals": (["as_of_date", "account_id"], ["as_of_date"]),
+}
