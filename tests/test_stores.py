@@ -152,3 +152,34 @@ def test_stream_ingest_survives_a_restart_without_loss_or_duplicates(spark, smal
     q.awaitTermination()
     out = spark.read.parquet(f"{base}/table")
     assert_same_rows(out.select(*Model(spark, small).stage_web_events.columns), small, reference_query("stage_web_events"))
+
+
+def test_raw_load_rejects_a_file_with_an_extra_or_mistyped_column(spark, small):
+    from touchline.sources.raw import read_source
+
+    root = scratch_dir(spark, "raw-bad")
+    good = spark.read.parquet(f"{small}/crm_campaign.parquet")
+    good.withColumn("Extra", F.lit(1)).write.parquet(f"{root}/extra")
+    good.withColumn("IsActive", F.col("IsActive").cast("string")).write.parquet(f"{root}/typed")
+    for name in ("extra", "typed"):
+        with pytest.raises(ContractError):
+            read_source(spark, f"{root}/{name}", "crm_campaign")
+    assert read_source(spark, f"{small}/crm_campaign.parquet", "crm_campaign").count() == good.count()
+
+
+def test_csv_export_loads_with_declared_types_and_empty_fields_as_null(spark):
+    import os
+
+    from touchline.sources.raw import read_csv_source
+
+    root = scratch_dir(spark, "csv")
+    os.makedirs(root)
+    # Made-up export rows for the test.
+    with open(f"{root}/campaign.csv", "w") as fh:
+        fh.write("Id,Name,Type,Status,StartDate,EndDate,IsActive,BudgetedCost,ActualCost,CreatedDate,SystemModstamp,IsDeleted\n")
+        fh.write("701A,Spring Webinar,Webinar,Active,2025-03-01,,true,1000.50,,2025-02-01T10:00:00,2025-02-02T10:00:00,false\n")
+    rows = read_csv_source(spark, f"{root}/campaign.csv", "crm_campaign").collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r.EndDate is None and r.ActualCost is None and r.IsActive is True
+    assert str(r.BudgetedCost) == "1000.50" and r.CreatedDate == dt.datetime(2025, 2, 1, 10, 0)
