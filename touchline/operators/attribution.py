@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import salted_join
+from touchline.operators.joins import hot_keys, salted_join
 
 DEFAULT_LOOKBACK_DAYS = 180
 
@@ -74,6 +74,7 @@ def pair_with_opportunities(
     account_col: str,
     opportunities: DataFrame,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Pairs (touch, opportunity of the touch's account) with
     ``created_at - lookback_days days <= touchpoint_at < created_at``.
@@ -81,7 +82,11 @@ def pair_with_opportunities(
     The range join is an equi-join on (account, time bin) plus the exact
     predicate.  Bins are ``lookback_days`` wide, so a touch falls in one bin
     and an opportunity probes at most two; a large account is thereby split
-    by time across join keys instead of landing in one partition.
+    by time across join keys instead of landing in one partition, and an
+    (account, bin) key that still holds very many touches is salted across
+    tasks, its opportunities copied to each.  ``hot_source`` (columns
+    ``account_id`` and ``touchpoint_at``) is a cheap stand-in for finding
+    those keys, such as the written touch table.
     """
     width = max(int(lookback_days), 1)
     t = touches.where(F.col(account_col).isNotNull()).withColumn(
@@ -108,13 +113,20 @@ def pair_with_opportunities(
         )
         .where(F.col("opportunity_created_at").isNotNull())
     )
-    cond = (
-        (t[account_col] == o["_opp_account"])
-        & (t["_bin"] == o["_obin"])
-        & (F.col("touchpoint_at") >= F.timestamp_add("DAY", F.lit(-int(lookback_days)), F.col("opportunity_created_at")))
-        & (F.col("touchpoint_at") < F.col("opportunity_created_at"))
-    )
-    return t.join(o, cond, "inner").drop("_bin", "_obin", "_opp_account")
+    o = o.withColumnRenamed("_opp_account", "_acct_key").withColumnRenamed("_obin", "_bin")
+    t = t.withColumn("_acct_key", F.col(account_col))
+    hot = None
+    if hot_source is not None:
+        stand_in = hot_source.where(F.col("account_id").isNotNull()).select(
+            F.col("account_id").alias("_acct_key"),
+            F.floor(_epoch_day(F.col("touchpoint_at")) / F.lit(width)).alias("_bin"),
+        )
+        hot = hot_keys(stand_in, ["_acct_key", "_bin"])
+    joined = salted_join(t, o, ["_acct_key", "_bin"], "inner", ["touchpoint_key"], hot=hot)
+    in_window = (
+        F.col("touchpoint_at") >= F.timestamp_add("DAY", F.lit(-int(lookback_days)), F.col("opportunity_created_at"))
+    ) & (F.col("touchpoint_at") < F.col("opportunity_created_at"))
+    return joined.where(in_window).drop("_bin", "_acct_key")
 
 
 def eligible_touchpoints(
@@ -140,7 +152,7 @@ def eligible_touchpoints(
         "inner",
         ["touchpoint_key"],
     )
-    pairs = pair_with_opportunities(t, "_current_account", opportunities, lookback_days)
+    pairs = pair_with_opportunities(t, "_current_account", opportunities, lookback_days, hot_source=touches)
     return pairs.join(channel_names(channels), "channel_id", "left").select(*PAIR_COLUMNS)
 
 

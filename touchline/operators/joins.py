@@ -49,6 +49,7 @@ def salted_join(
     salt_cols: list[str],
     hot_rows: int = HOT_KEY_ROWS,
     salts: int = HOT_KEY_SALTS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join on ``key`` (a column name or a list) that splits hot keys of ``big`` over ``salts`` tasks.
 
@@ -58,10 +59,13 @@ def salted_join(
     are joined as usual, so only the few hot keys' rows of ``small`` are
     replicated.  ``how`` is ``inner`` or ``left`` (``big`` on the left).
     Finding hot keys reads ``big`` once more, so ``big`` should be a cheap
-    scan (for example of a table written earlier in the run).
+    scan (for example of a table written earlier in the run); otherwise pass
+    ``hot``, a key table from ``hot_keys`` over a cheaper stand-in.  Which
+    keys count as hot only changes how rows are spread, never the result.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    hot = hot_keys(big, keys, hot_rows)
+    if hot is None:
+        hot = hot_keys(big, keys, hot_rows)
     b = big.join(hot, keys, "left").withColumn(
         "_salt",
         F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts)))
