@@ -211,3 +211,30 @@ def test_salted_join_equals_plain_join(spark):
         got = sorted(map(tuple, salted_join(big, small, "key", how, ["n", "u"], hot_rows=100, salts=8).collect()))
         exp = sorted(map(tuple, big.join(small, "key", how).collect()))
         assert got == exp
+
+
+def test_pairing_with_every_key_salted_equals_a_direct_range_join(spark):
+    rnd = random.Random(9)
+    touches = [
+        (f"t{i}", rnd.choice(["a", "b", None]), dt.datetime(2025, 1, 1) + dt.timedelta(hours=rnd.randint(0, 24 * 400)))
+        for i in range(300)
+    ]
+    opps = [
+        (f"o{i}", rnd.choice(["a", "b", "c"]), dt.datetime(2025, 3, 1) + dt.timedelta(hours=rnd.randint(0, 24 * 300)), Decimal("5.00"))
+        for i in range(25)
+    ]
+    t = spark.createDataFrame(touches, "touchpoint_key string, account_id string, touchpoint_at timestamp_ntz")
+    o = spark.createDataFrame(opps, "opportunity_id string, account_id string, created_at timestamp_ntz, deal_amount decimal(18,2)")
+    for c, typ in [("opportunity_name", "string"), ("opportunity_stage", "string"), ("is_won", "boolean"), ("is_closed", "boolean")]:
+        o = o.withColumn(c, F.lit(None).cast(typ))
+    got = sorted(
+        (r.touchpoint_key, r.opportunity_id)
+        for r in attribution.pair_with_opportunities(t, "account_id", o, 180, hot_source=t, hot_rows=0).collect()
+    )
+    exp = sorted(
+        (tk, oid)
+        for tk, ta, tat in touches
+        for oid, oa, oc, _ in opps
+        if ta is not None and ta == oa and oc - dt.timedelta(days=180) <= tat < oc
+    )
+    assert got == exp and got

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import hot_keys, salted_join
+from touchline.operators.joins import HOT_KEY_ROWS, hot_keys, salted_join
 
 DEFAULT_LOOKBACK_DAYS = 180
 
@@ -75,6 +75,7 @@ def pair_with_opportunities(
     opportunities: DataFrame,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     hot_source: DataFrame | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Pairs (touch, opportunity of the touch's account) with
     ``created_at - lookback_days days <= touchpoint_at < created_at``.
@@ -121,8 +122,8 @@ def pair_with_opportunities(
             F.col("account_id").alias("_acct_key"),
             F.floor(_epoch_day(F.col("touchpoint_at")) / F.lit(width)).alias("_bin"),
         )
-        hot = hot_keys(stand_in, ["_acct_key", "_bin"])
-    joined = salted_join(t, o, ["_acct_key", "_bin"], "inner", ["touchpoint_key"], hot=hot)
+        hot = hot_keys(stand_in, ["_acct_key", "_bin"], hot_rows)
+    joined = salted_join(t, o, ["_acct_key", "_bin"], "inner", ["touchpoint_key"], hot_rows, hot=hot)
     in_window = (
         F.col("touchpoint_at") >= F.timestamp_add("DAY", F.lit(-int(lookback_days)), F.col("opportunity_created_at"))
     ) & (F.col("touchpoint_at") < F.col("opportunity_created_at"))
