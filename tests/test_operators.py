@@ -238,3 +238,36 @@ def test_pairing_with_every_key_salted_equals_a_direct_range_join(spark):
         if ta is not None and ta == oa and oc - dt.timedelta(days=180) <= tat < oc
     )
     assert got == exp and got
+
+
+def test_email_dedupe_never_merges_null_or_empty_and_prefers_contacts(spark):
+    persons = spark.createDataFrame(
+        [("c1", "a@x.com", "acct", "MQL", "web", None, dt.datetime(2025, 2, 1)),
+         ("l1", "a@x.com", None, "New", "ads", "l1", dt.datetime(2025, 1, 1)),
+         ("c2", None, None, None, "web", None, dt.datetime(2025, 1, 1)),
+         ("c3", None, None, None, "web", None, dt.datetime(2025, 1, 1)),
+         ("l2", "", None, "New", "event", "l2", dt.datetime(2025, 1, 1))],
+        "person_id string, email string, account_id string, person_status string, lead_source string, "
+        "original_lead_id string, created_at timestamp_ntz",
+    )
+    leads = spark.createDataFrame(
+        [("l0", "a@x.com", "partner", dt.datetime(2024, 12, 1))],
+        "lead_id string, email string, lead_source string, created_at timestamp_ntz",
+    )
+    got = {r.person_id: r for r in integration.persons_by_email(persons, leads).collect()}
+    assert set(got) == {"c1", "c2", "c3", "l2"}
+    assert got["c1"].merged_person_ids == ["c1", "l1"] and got["c1"].lead_source == "partner"
+    assert got["c2"].merged_person_count == 1 and got["l2"].merged_person_count == 1
+
+
+def test_campaign_linking_needs_both_sides_and_ignores_null_names(spark):
+    from touchline.operators.ads import link_campaigns
+
+    camps = spark.createDataFrame(
+        [("k3", "1", "salesforce", "Spring Launch"), ("k1", "2", "google_ads", "spring launch"),
+         ("k2", "3", "google_ads", "Solo Ad"), ("k4", "4", "google_ads", "solo ad"),
+         ("k5", "5", "salesforce", None), ("k6", "6", "google_ads", None)],
+        "campaign_key string, campaign_id string, platform string, campaign_name string",
+    )
+    got = {r.campaign_key: r.linked_campaign_key for r in link_campaigns(camps).collect()}
+    assert got == {"k3": "k1", "k1": "k1", "k2": "k2", "k4": "k4", "k5": "k5", "k6": "k6"}
