@@ -9,14 +9,16 @@ end and the one frame that holds it.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, Window
@@ -29,8 +31,8 @@ FRAME_BYTES = 1 << 20
 _SKIPPABLE = 0x184D2A5E
 _SEEKABLE = 0x8F92EAB1
 _INDEX = 0x184D2A50
-#: Distinct words whose ids a Python worker remembers.
-_REMEMBERED = 600_000
+#: Distinct words whose ids a Python worker remembers; twice as many parts of words.
+_REMEMBERED = 500_000
 
 
 class TokenFileWriter:
@@ -107,35 +109,67 @@ class TokenFileReader:
         return self._frame(k)[at : at + int(self.counts[i]) * 4]
 
 
-def word_encoder(path: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids as bytes, for a tokenizer file that never joins words across white space.
+class WordEncoder:
+    """Turn texts into ids as bytes, for a tokenizer file that never joins words across white space.
 
-    Words repeat, so each is encoded once and remembered.
+    Words repeat, so what stands between two spaces is encoded once and remembered. Most of it is a known word with
+    other marks around it. Where the file says how it splits such parts and marks their last token, parts that are
+    new are encoded many at a time, one space apart, and told apart by those marks.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known: dict[str, bytes] = {"": b""}
-
-    def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > _REMEMBERED:
-                known.clear()
-                known[""] = b""
-            new = list({w for w in words if w not in known})
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-            return b"".join([known[w] for w in words])
-
-    return encode
-
-
-_ENCODERS: dict[str, Callable[[str], bytes]] = {}
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        steps = (settings.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+        suffix = settings["model"].get("end_of_word_suffix")
+        lower = "Lowercase" in [n.get("type") for n in (settings.get("normalizer") or {}).get("normalizers", [])]
+        pattern = (steps[0].get("pattern") or {}).get("Regex")
+        self.split = regex.compile(pattern).findall if pattern and suffix and lower else None
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, k in self.tokenizer.get_vocab().items():
+            self.last[k] = bool(suffix) and token.endswith(suffix)
+        self.words: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {}
+
+    def _each(self, words: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        for i in range(0, len(parts), 1000):
+            some = parts[i : i + 1000]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self.last[ids]) + 1
+            found = self._each(some) if len(ends) != len(some) else [ids[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+            self.parts.update(zip(some, found, strict=True))
+
+    def _learn(self, words: list[str]) -> None:
+        if len(self.words) > _REMEMBERED:
+            self.words = {"": b""}
+        if len(self.parts) > 2 * _REMEMBERED:
+            self.parts = {}
+        # Lower case and composed forms are beyond doubt in the first 256 characters only.
+        plain = {w: self.split(w.lower()) for w in words if w.isascii() or max(w) < "\u0100"} if self.split else {}
+        self._learn_parts(list({p for parts in plain.values() for p in parts if p not in self.parts}))
+        for word, parts in plain.items():
+            self.words[word] = b"".join([self.parts[p] for p in parts])
+        others = [w for w in words if w not in plain]
+        self.words.update(zip(others, self._each(others), strict=True))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        new = {w for words in split for w in words if w not in self.words}
+        if new:
+            kept = len(self.words) + len(new) <= _REMEMBERED
+            self._learn(list(new) if kept else list({w for words in split for w in words}))
+        return [b"".join([self.words[w] for w in words]) for words in split]
+
+
+_ENCODERS: dict[str, WordEncoder] = {}
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -147,18 +181,19 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, word_encoder(tokenizer))
+        encoder = _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, WordEncoder(tokenizer))
         end, path = struct.pack("<I", end_id), f"{folder}/{uuid.uuid4().hex}.zst"
         files, place = open_path(path)
         out = first = None
         total = 0
         for batch in batches:
-            for own, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for own, ids in ((k, i) for at in range(0, len(keys), 256) for k, i in zip(keys[at : at + 256], encoder.encode(texts[at : at + 256]), strict=True)):
                 if out is None:
                     files.create_dir(place.rpartition("/")[0], recursive=True)
                     out, first = files.open_output_stream(place, compression=None), own
                     writer = TokenFileWriter(out)
-                ids = encode(words or "") + end
+                ids += end
                 total += len(ids) // 4
                 writer.add(own, ids)
         if out is not None:
@@ -201,4 +236,4 @@ def token_folder(docs: DataFrame) -> str:
     return scratch_dir(docs.sparkSession, "tokens")
 
 
-__all__ = ["TokenFileReader", "TokenFileWriter", "read_token_files", "token_folder", "word_encoder", "write_token_files"]
+__all__ = ["TokenFileReader", "TokenFileWriter", "WordEncoder", "read_token_files", "token_folder", "write_token_files"]
