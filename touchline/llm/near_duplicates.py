@@ -177,7 +177,7 @@ def near_duplicates(
     clusters = tied.toDF("id", "cluster").union(tied.select("component", "component").distinct())
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     blocks = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    sets = blocks.join(source, "id").select("id", "cluster", "block", "blocks", "text")
+    sets = blocks.hint("merge").join(source, "id").select("id", "cluster", "block", "blocks", "text")
     sets = sets.mapInArrow(_shingle_sets, f"id {kind}, cluster {kind}, block int, blocks int, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tiles = sets.withColumn("other", other).select(
