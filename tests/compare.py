@@ -11,11 +11,13 @@ import duckdb
 from touchline.sources.raw import RAW_TABLES
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(root: str, sql: str, given: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    for name, path in (given or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
@@ -56,9 +58,9 @@ def _same(a, b) -> bool:
     return va == vb
 
 
-def assert_same_rows(spark_df, root: str, sql: str, label: str = "") -> int:
+def assert_same_rows(spark_df, root: str, sql: str, label: str = "", given: dict[str, str] | None = None) -> int:
     """Spark rows equal the reference rows as a multiset, column by column."""
-    cols, ref = duckdb_rows(root, sql)
+    cols, ref = duckdb_rows(root, sql, given)
     got_cols = spark_df.columns
     assert got_cols == cols, f"{label}: columns differ\n spark {got_cols}\n ref   {cols}"
     got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_sort_key)

@@ -1,50 +1,31 @@
-"""Shapley attribution equals a brute-force enumeration over coalitions."""
+"""Shapley credit by hand and against its definition."""
 
 import itertools
 import math
 import random
-from collections import defaultdict
 
 from touchline.operators.shapley import shapley_attribution
 
+COLUMNS = "opportunity_id string, channel_name string, deal_amount double, is_won boolean"
 
-def test_shapley_matches_brute_force(spark):
-    rnd = random.Random(11)
-    names = ["Direct", "Email", "Paid Search", "Referral"]
-    touches, converted = [], set()
-    for p in range(120):
-        chosen = rnd.sample(names, rnd.randint(1, 3))
-        for c in chosen:
-            for _ in range(rnd.randint(1, 3)):
-                touches.append((f"p{p}", c.lower().replace(" ", "_")))
-        if rnd.random() < 0.2 + 0.15 * ("Email" in chosen):
-            converted.add(f"p{p}")
-    t = spark.createDataFrame(touches, "person_id string, channel_id string")
-    ch = spark.createDataFrame([(n.lower().replace(" ", "_"), n) for n in names], "channel_id string, channel_name string")
-    a = spark.createDataFrame([(p, 100.0) for p in sorted(converted)], "person_id string, attributed_revenue_amount double")
-    got = {r.channel_name: r for r in shapley_attribution(t, ch, a).collect()}
-
-    sets = defaultdict(set)
-    for p, c in touches:
-        sets[p].add(c)
-    label = {c.lower().replace(" ", "_"): c for c in names}
-    revenue = defaultdict(float)
-    for p, s in sets.items():
-        revenue[frozenset(label[c] for c in s)] += 100.0 if p in converted else 0.0
-
-    def v(s):
-        return sum(r for t, r in revenue.items() if t <= set(s))
-
-    total = 0.0
-    for c in names:
-        others = [n for n in names if n != c]
-        phi = sum(
-            math.factorial(len(s)) * math.factorial(len(names) - len(s) - 1) / math.factorial(len(names))
-            * (v(set(s) | {c}) - v(s))
-            for r in range(len(others) + 1)
-            for s in itertools.combinations(others, r)
-        )
-        assert abs(got[c].attributed_revenue - phi) < 1e-6
-        assert got[c].attributed_revenue >= 0
-        total += got[c].attributed_revenue
-    assert abs(total - 100.0 * len(converted)) < 1e-6
+
+def test_credit_of_two_deals(spark):
+    touches = [("o1", "Email", 300.0, True), ("o1", "Email", 300.0, True), ("o1", "Direct", 300.0, True), ("o1", None, 300.0, True), ("o2", "Email", 50.0, False)]
+    got = {r.channel_name: tuple(r)[1:] for r in shapley_attribution(spark.createDataFrame(touches, COLUMNS)).collect()}
+    assert got == {"Email": (150.0, 150 / 350, 2, 1), "Direct": (100.0, 100 / 350, 1, 1), "(unknown)": (100.0, 100 / 350, 1, 1)}
+
+
+def test_more_channels_than_coalitions_can_be_listed_for(spark):
+    touches = [("o1", f"channel {k}", 400.0, True) for k in range(40)]
+    assert {r.attributed_revenue for r in shapley_attribution(spark.createDataFrame(touches, COLUMNS)).collect()} == {10.0}
+
+
+def test_credit_is_the_mean_marginal_contribution(spark):
+    rng, names = random.Random(11), ["Direct", "Email", "Paid Search", "Referral"]
+    deals = {f"o{k}": (set(rng.sample(names, rng.randint(1, 4))), float(rng.randint(1, 900))) for k in range(60)}
+    touches = [(o, c, amount, True) for o, (channels, amount) in deals.items() for c in channels]
+    got = {r.channel_name: r.attributed_revenue for r in shapley_attribution(spark.createDataFrame(touches, COLUMNS)).collect()}
+    worth = lambda covered: sum(amount for channels, amount in deals.values() if channels <= set(covered))
+    for name in names:
+        gains = [worth(order[: order.index(name) + 1]) - worth(order[: order.index(name)]) for order in itertools.permutations(names)]
+        assert math.isclose(got[name], sum(gains) / len(gains))

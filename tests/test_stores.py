@@ -1,6 +1,8 @@
 """Sinks, incremental runs, versioned history, streaming restarts and planted faults."""
 
 import datetime as dt
+import glob
+import os
 import shutil
 
 import pytest
@@ -10,7 +12,8 @@ from tests.compare import assert_same_rows
 from touchline.functions import ts_lit
 from touchline.operators import history, quality
 from touchline.operators.reference_sql import reference_query
-from touchline.plans.build import person_features_incremental
+from touchline.plans import jobs
+from touchline.plans.build import person_features_incremental, snapshot_person_history
 from touchline.plans.model import Model
 from touchline.schemas import PERSON_FEATURES, UNIFIED_ACCOUNTS
 from touchline.sources.sinks import (
@@ -51,13 +54,67 @@ def test_incremental_runs_equal_one_full_run_and_rerun_is_idempotent(spark, smal
     full_dates = person_features_incremental(spark, store, persons, touches, run_date=dt.date(2026, 1, 1))
     again = person_features_incremental(spark, store, persons, touches, run_date=dt.date(2026, 1, 1))
     assert again.count() == full_dates.count()
-    assert_same_rows(again.select(*PERSON_FEATURES.fieldNames()), small, reference_query("person_scoring_features"))
+    whole = m.person_scoring_features.select(*PERSON_FEATURES.fieldNames())
+    assert again.exceptAll(whole).isEmpty() and whole.exceptAll(again).isEmpty()
+
+
+def test_a_stopped_feature_run_is_made_good_by_the_next(spark, small):
+    m = Model(spark, small)
+    store = scratch_dir(spark, "features-stopped")
+    run = lambda day: person_features_incremental(spark, store, m.unified_persons, m.unified_touchpoints, run_date=day)
+
+    def stop(number: int) -> None:
+        """Leave the newest batch as a run that ended between two partitions does."""
+        batch = sorted(os.listdir(store))[number]
+        os.remove(f"{store}/{batch}/_SUCCESS")
+        shutil.rmtree(sorted(glob.glob(f"{store}/{batch}/as_of_date=*"))[0])
+
+    run(dt.date(2025, 9, 1))
+    stop(0)
+    first = run(dt.date(2025, 9, 1)).select("as_of_date").distinct().count()
+    run(dt.date(2026, 1, 1))
+    stop(-1)
+    got, whole = run(dt.date(2026, 1, 1)), m.person_scoring_features
+    assert 0 < first < got.select("as_of_date").distinct().count()
+    assert got.exceptAll(whole).isEmpty() and whole.exceptAll(got).isEmpty()
+
+
+def test_unreadable_feature_store_stops_the_run(spark, small):
+    store = scratch_dir(spark, "features-unreadable")
+    os.makedirs(f"{store}/batch=1/as_of_date=2025-01-01")
+    for name in ("_SUCCESS", "as_of_date=2025-01-01/part-0.parquet"):
+        with open(f"{store}/batch=1/{name}", "w") as file:
+            file.write("" if name == "_SUCCESS" else "not a Parquet file")
+    m = Model(spark, small)
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        person_features_incremental(spark, store, m.unified_persons, m.unified_touchpoints)
+    assert os.listdir(store) == ["batch=1"]
+
+
+def test_person_history_is_stored_and_survives_a_stopped_run(spark):
+    store = scratch_dir(spark, "history")
+    people = lambda status: _current(spark, [("p1", "a", "e", "A", "B", "CEO", status, "web", False, None, "salesforce")])
+    snapshot_person_history(spark, store, people("New"), dt.datetime(2025, 1, 1))
+    with pytest.raises(Exception, match="stopped"):
+        broken = people("MQL").withColumn("title", F.expr("raise_error('stopped')").cast("string"))
+        snapshot_person_history(spark, store, broken, dt.datetime(2025, 1, 2))
+    assert [(r.person_status, r.is_current) for r in read_table(spark, store).collect()] == [("New", True)]
+    after = snapshot_person_history(spark, store, people("MQL"), dt.datetime(2025, 1, 2))
+    assert sorted((r.person_status, r.is_current) for r in after.collect()) == [("MQL", True), ("New", False)]
+
+
+def test_contract_differences_of_published_tables(spark, small):
+    m = Model(spark, small, materialize=False)
+    assert jobs.published_differences(m).columns == ["column_name", "problem", "expected_type", "actual_type"]
+    assert jobs.published_differences(m).isEmpty()
+    m.__dict__["unified_accounts"] = m.unified_accounts.drop("account_id").withColumn("extra", F.lit(1))
+    assert sorted((r.column_name, r.problem) for r in jobs.published_differences(m).collect()) == [("account_id", "missing"), ("extra", "extra")]
 
 
 def test_incremental_refuses_a_changed_schema(spark, small):
     store = scratch_dir(spark, "features-bad")
     spark.createDataFrame([("p", dt.date(2025, 1, 1), 1)], "person_id string, as_of_date date, other int") \
-        .write.partitionBy("as_of_date").parquet(store)
+        .write.partitionBy("as_of_date").parquet(f"{store}/batch=1")
     m = Model(spark, small)
     with pytest.raises(ContractError):
         person_features_incremental(spark, store, m.unified_persons, m.unified_touchpoints)
@@ -161,7 +218,9 @@ def test_raw_load_rejects_a_file_with_an_extra_or_mistyped_column(spark, small):
     good = spark.read.parquet(f"{small}/crm_campaign.parquet")
     good.withColumn("Extra", F.lit(1)).write.parquet(f"{root}/extra")
     good.withColumn("IsActive", F.col("IsActive").cast("string")).write.parquet(f"{root}/typed")
-    for name in ("extra", "typed"):
+    good.write.parquet(f"{root}/lacking")
+    good.drop("Type").write.mode("append").parquet(f"{root}/lacking")
+    for name in ("extra", "typed", "lacking"):
         with pytest.raises(ContractError):
             read_source(spark, f"{root}/{name}", "crm_campaign")
     assert read_source(spark, f"{small}/crm_campaign.parquet", "crm_campaign").count() == good.count()

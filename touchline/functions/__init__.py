@@ -99,7 +99,7 @@ def midnight(c: Column | str) -> Column:
     return col_of(c).cast("timestamp_ntz")
 
 
-def exact_sum(c: Column | str, scale: int = 10) -> Column:
+def exact_sum(c: Column | str, scale: int = 18) -> Column:
     """Order-independent sum of a double column.
 
     Each value is first fixed to ``scale`` decimal places, so the sum does not

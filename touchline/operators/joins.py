@@ -1,25 +1,11 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Joins that split hot keys over several tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The count is one small job over the dimension (usually a table written
-    earlier in the run).  Above the limit the join stays a shuffle join,
-    where adaptive execution can still split skewed partitions.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # A key with more rows than this on the big side of a join is split across tasks.
 HOT_KEY_ROWS = 1_000_000
@@ -58,6 +44,7 @@ def salted_join(
     rows of ``small`` are copied once per salt.  Cold keys keep salt 0 and
     are joined as usual, so only the few hot keys' rows of ``small`` are
     replicated.  ``how`` is ``inner`` or ``left`` (``big`` on the left).
+    Rows with a NULL key match nothing and are spread in the same way.
     Finding hot keys reads ``big`` once more, so ``big`` should be a cheap
     scan (for example of a table written earlier in the run); otherwise pass
     ``hot``, a key table from ``hot_keys`` over a cheaper stand-in.  Which
@@ -68,7 +55,7 @@ def salted_join(
         hot = hot_keys(big, keys, hot_rows)
     b = big.join(hot, keys, "left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts)))
+        F.when(F.col("_hot") | reduce(Column.__or__, [F.col(k).isNull() for k in keys]), F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts)))
         .otherwise(F.lit(0))
         .cast("long"),
     ).drop("_hot")

@@ -43,6 +43,18 @@ def _vectorisable(df: DataFrame) -> DataFrame:
     )
 
 
+def still_open(features: DataFrame, transitions: DataFrame, stage: str = "MQL") -> tuple[DataFrame, DataFrame]:
+    """Feature rows dated before the person reached ``stage``, and all rows of people who never have.
+
+    Someone who has converted already can't convert in the horizon, so their later rows would teach that
+    conversion looks like its opposite.
+    """
+    reached = transitions.where(F.col("to_stage") == stage).groupBy("person_id").agg(F.min("transitioned_at").alias("_reached"))
+    rows = features.join(reached, "person_id", "left")
+    before = F.col("_reached").isNull() | (F.col("_reached") > F.col("as_of_date").cast("timestamp_ntz"))
+    return rows.where(before).drop("_reached"), rows.where(F.col("_reached").isNull()).drop("_reached")
+
+
 def train_lead_scoring(features: DataFrame, labels: DataFrame, known_until=None, max_iter: int = 50):
     """Fit the scaler and logistic regression on labelled feature rows."""
     rows = features.join(labels, ["person_id", "as_of_date"], "inner")

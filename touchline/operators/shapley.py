@@ -1,91 +1,37 @@
-"""Shapley-value channel attribution over journeys.
+"""Shapley-value channel attribution.
 
-A journey is one person's set of channel names across their touches, worth
-the linear revenue credited to that person.  A coalition S of channels is
-worth the revenue of all journeys whose channel set lies inside S: the
-revenue those channels alone would have reached.  This value function is
-monotone, so every channel earns non-negative credit, and by efficiency the
-Shapley values sum to the total credited revenue.  A channel's value is its
-marginal contribution ``v(S + c) - v(S)`` averaged over all coalitions S
-without it, with weight ``|S|! (k - |S| - 1)! / k!``.
-
-Journeys come from one grouped aggregation per person (a set of at most as
-many names as the channel rules define).  Everything after that is indexed
-by bitmasks over the k channel names, so the coalition tables hold at most
-``2**k`` rows and do not grow with the data.
+A deal is won by the channels that had an eligible touch before it: a set of channels is worth the amount of
+all deals whose channels it covers. With that value each deal's Shapley credit is an equal share of
+its amount for each of its distinct channels, however many touches each had, so one grouped
+aggregation gives the exact values for any number of channels.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import exact_sum
 
-# Channel names beyond this count would make the coalition tables too large.
-MAX_CHANNELS = 12
-
-
-def journeys(touches: DataFrame, channels: DataFrame, attribution: DataFrame) -> DataFrame:
-    """One row per person with touches: channel-name set, conversion flag and credited revenue."""
-    from touchline.operators.attribution import channel_names
-
-    named = touches.select("person_id", "channel_id").join(channel_names(channels), "channel_id", "left")
-    named = named.withColumn("channel_name", F.coalesce("channel_name", F.lit("(unknown)")))
-    credited = attribution.groupBy("person_id").agg(exact_sum("attributed_revenue_amount").alias("revenue"))
-    return (
-        named.groupBy("person_id")
-        .agg(F.array_sort(F.collect_set("channel_name")).alias("channels"))
-        .join(credited, "person_id", "left")
-        .select(
-            "person_id",
-            "channels",
-            F.col("revenue").isNotNull().alias("converted"),
-            F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
-        )
-    )
 
+def shapley_attribution(eligible: DataFrame) -> DataFrame:
+    """Per channel name: Shapley revenue, its share of the total, and the deals the channel took part in.
 
-def shapley_attribution(touches: DataFrame, channels: DataFrame, attribution: DataFrame) -> DataFrame:
-    """Per channel name: Shapley revenue, share of the total, and journey counts."""
-    spark = touches.sparkSession
-    j = journeys(touches, channels, attribution)
-    names = j.select(F.explode("channels").alias("channel_name")).distinct()
-    index = names.withColumn("bit", (F.row_number().over(Window.orderBy("channel_name")) - 1).cast("int"))
-    k = index.count()
-    if k > MAX_CHANNELS:
-        raise ValueError(f"{k} channel names exceed the coalition limit of {MAX_CHANNELS}")
-    bits = F.broadcast(index)
-    member = j.select("person_id", "converted", "revenue", F.explode("channels").alias("channel_name")).join(
-        bits, "channel_name"
-    )
-    masks = member.groupBy("person_id", "converted", "revenue").agg(
-        F.sum(F.expr("shiftleft(CAST(1 AS BIGINT), bit)")).cast("long").alias("_t")
+    ``eligible`` has the touches that count for each deal, so a touch after the deal or outside the lookback
+    earns nothing. Touches without a channel name count as the channel "(unknown)".
+    """
+    channel = F.coalesce("channel_name", F.lit("(unknown)")).alias("channel_name")
+    members = eligible.groupBy("opportunity_id", channel).agg(
+        F.max(F.col("deal_amount").cast("double")).alias("amount"), F.max(F.coalesce("is_won", F.lit(False))).alias("won")
     )
-    observed = masks.groupBy("_t").agg(exact_sum("revenue").alias("_r"))
-    all_masks = spark.range(0, 1 << k).select(F.col("id").alias("mask"))
-    covered = all_masks.crossJoin(F.broadcast(observed)).where(F.expr("(_t & ~mask) = 0"))
-    v = all_masks.join(
-        covered.groupBy("mask").agg(F.sum("_r").alias("v")), "mask", "left"
-    ).select("mask", F.coalesce("v", F.lit(0.0)).alias("v"))
-    size = F.bit_count("mask")
-    weight = F.factorial(size) * F.factorial(F.lit(k) - size - 1) / F.factorial(F.lit(k))
-    pairs = v.crossJoin(bits.select("channel_name", "bit")).where(F.expr("shiftright(mask, bit) & 1") == 0)
-    with_c = v.select(F.col("mask").alias("_m2"), F.col("v").alias("_v2"))
-    contrib = pairs.join(
-        F.broadcast(with_c), F.col("_m2") == F.expr("mask | shiftleft(CAST(1 AS BIGINT), bit)")
-    ).select("channel_name", (weight * (F.col("_v2") - F.col("v"))).alias("_c"))
-    phi = contrib.groupBy("channel_name").agg(F.sum("_c").alias("attributed_revenue"))
-    counts = member.groupBy("channel_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("journey_count"),
-        F.count_if("converted").cast("bigint").alias("converting_journey_count"),
+    sizes = members.groupBy("opportunity_id").agg(F.count(F.lit(1)).alias("channels"))
+    credit = members.join(sizes, "opportunity_id").groupBy("channel_name").agg(
+        F.coalesce(exact_sum(F.col("amount") / F.col("channels")), F.lit(0.0)).alias("attributed_revenue"),
+        F.count(F.lit(1)).alias("journey_count"),
+        F.count_if("won").alias("converting_journey_count"),
     )
-    total = phi.agg(F.sum("attributed_revenue").alias("_total"))
-    out = phi.join(counts, "channel_name", "left").crossJoin(F.broadcast(total))
-    return out.select(
-        "channel_name",
-        F.col("attributed_revenue").cast("double").alias("attributed_revenue"),
-        F.when(F.col("_total") != 0, F.col("attributed_revenue") / F.col("_total")).cast("double").alias("credit_share"),
-        "journey_count",
-        "converting_journey_count",
+    total = credit.agg(exact_sum("attributed_revenue").alias("total"))
+    share = F.when(F.col("total") != 0, F.col("attributed_revenue") / F.col("total"))
+    return credit.crossJoin(F.broadcast(total)).select(
+        "channel_name", "attributed_revenue", share.alias("credit_share"), "journey_count", "converting_journey_count"
     )

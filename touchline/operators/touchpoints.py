@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import WEB_TOUCH_EVENTS, lookup_key, spread_key, surrogate_key
-from touchline.operators.joins import HOT_KEY_ROWS, maybe_broadcast, salted_join
+from touchline.operators.joins import HOT_KEY_ROWS, salted_join
 from touchline.operators.staging import CRM, WEB
 
 TOUCH_COLUMNS = [
@@ -69,7 +69,7 @@ def crm_touchpoints(members: DataFrame, campaigns: DataFrame, leads: DataFrame)
     The person is the member's contact, else its lead's converted contact,
     else the lead itself.  Members that never responded still give a touch.
     """
-    camp = maybe_broadcast(
+    camp = (
         campaigns.select(F.col("campaign_id").alias("_cid"), F.lower("campaign_type").alias("_type"))
     )
     lead = leads.select(lookup_key("lead_id").alias("_lid"), F.col("converted_contact_id").alias("_conv"))
@@ -162,7 +162,7 @@ def enrich_touchpoints(
     touches = web_known.select(*TOUCH_COLUMNS, "account_id").unionByName(
         crm_known.select(*TOUCH_COLUMNS, "account_id")
     )
-    ch = maybe_broadcast(channel_lookup(channels))
+    ch = channel_lookup(channels)
     with_channel = touches.join(
         ch,
         (F.coalesce(touches["utm_source"], F.lit("none")) == ch["_src"])
@@ -172,7 +172,6 @@ def enrich_touchpoints(
     cl = campaign_lookup(campaigns).select(
         "_kind", lookup_key("_match").alias("_match"), "campaign_key"
     )
-    cl = maybe_broadcast(cl)
     kind = F.when(F.col("touchpoint_source") == F.lit(CRM), F.lit(CRM)).otherwise(F.lit(WEB))
     match = F.when(F.col("touchpoint_source") == F.lit(CRM), F.col("utm_campaign")).otherwise(
         F.lower(F.col("utm_campaign"))

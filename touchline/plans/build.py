@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import date_lit, ts_lit
-from touchline.operators import attribution, features, quality
-from touchline.plans.model import DEFAULT_RUN_DATE, DEFAULT_RUN_TS, Model
+from touchline.operators import attribution, features, history, quality
+from touchline.plans.model import DEFAULT_RUN_DATE, DEFAULT_RUN_TS, Model, materialize
 from touchline.plans import suite
 from touchline.schemas import LAYOUT, PERSON_FEATURES, PUBLISHED
 from touchline.sources.sinks import (
     ContractError,
+    append_batch,
     enforce_contract,
     guard_schema_change,
+    read_batches,
     read_table,
-    upsert_partitions,
     write_table,
 )
 
@@ -77,6 +78,9 @@ def daily_full_build(
     block the whole build.  Every row carries ``loaded_at = run_ts``.
     """
     m = Model(spark, root, run_ts=run_ts, materialize=False)
+    # Several tables read these, so each is computed once.
+    m.__dict__["person_merge"] = materialize(m.person_merge, "person_merge")
+    m.__dict__["identity_with_account"] = materialize(m.identity_with_account, "identity_with_account")
     pub: dict[str, DataFrame] = {}
     pub["unified_accounts"] = publish(m.unified_accounts, out, "unified_accounts")
     pub["unified_persons"] = publish(m.unified_persons, out, "unified_persons")
@@ -92,7 +96,7 @@ def daily_full_build(
     eligible = attribution.eligible_touchpoints(
         pub["unified_touchpoints"], pub["unified_persons"], pub["unified_opportunities"], pub["unified_channels"]
     )
-    mart = attribution.linear_attribution(eligible).withColumn("loaded_at", ts_lit(run_ts))
+    mart = attribution.linear_attribution(materialize(eligible, "eligible_touchpoints")).withColumn("loaded_at", ts_lit(run_ts))
     mart = publish(mart, out, "linear_attribution")
     report = None
     if run_tests:
@@ -112,46 +116,44 @@ def person_features_incremental(
     run_date: _dt.date = DEFAULT_RUN_DATE,
     run_ts: _dt.datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
-    """Extend the feature table at ``store`` with the weekly dates after its maximum.
+    """Extend the feature table at ``store`` with the weekly dates after its maximum; return the whole table.
 
     The stored minimum ``as_of_date`` stays the anchor of the spine.  Only
-    the new dates are computed (all earlier history folded into the first of
-    them), and only their ``as_of_date`` partitions are rewritten, replacing
-    rows by (person_id, as_of_date).  An absent or empty store means a full
-    build.  A batch whose columns differ from the stored table is refused.
-    Reruns, including after a stop part-way through, leave the same table:
-    a date whose partition was already written is past the stored maximum
-    and is not recomputed, and an unwritten one is computed from the same
-    inputs as before.
+    the new dates are computed, with all earlier history folded into the
+    first of them, and added as one batch that counts when it is complete.
+    So a run that stops part-way leaves the table as it was, and the next
+    one computes the same dates again.  No stored row is ever rewritten.  An
+    absent or empty store means a full build; one that cannot be read, or
+    whose columns differ from the batch, stops the run.
     """
-    try:
-        stored = spark.read.parquet(store)
-        has_rows = not stored.isEmpty()
-    except Exception:
-        stored, has_rows = None, False
-    if has_rows:
-        guard_schema_change(stored.schema, PERSON_FEATURES) if set(stored.columns) != set(PERSON_FEATURES.fieldNames()) else None
+    stored = read_batches(spark, store)
+    if stored is not None:
+        guard_schema_change(stored.schema, PERSON_FEATURES)
         bounds = features.incremental_bounds(stored, date_lit(run_date))
     else:
         bounds = features.spine_bounds(touches, date_lit(run_date))
     bounds = bounds.where(F.col("k_lo") <= F.col("k_hi"))
-    if bounds.isEmpty():
-        if stored is None:
-            return spark.createDataFrame([], PERSON_FEATURES)
-        return stored.select(*PERSON_FEATURES.fieldNames())
-    batch = features.person_features(touches, persons, bounds, ts_lit(run_ts))
-    batch = enforce_contract(batch, PERSON_FEATURES)
-    if stored is not None and has_rows:
-        guard_schema_change(stored.select(*batch.columns).schema, batch.schema)
-    upsert_partitions(
-        spark,
-        store,
-        batch,
-        ["person_id", "as_of_date"],
-        "as_of_date",
-        cluster_by=["as_of_date", "person_id"],
-    )
-    return spark.read.parquet(store).select(*PERSON_FEATURES.fieldNames())
+    if not bounds.isEmpty():
+        batch = enforce_contract(features.person_features(touches, persons, bounds, ts_lit(run_ts)), PERSON_FEATURES)
+        append_batch(batch, store, "as_of_date", ["as_of_date", "person_id"])
+        stored = read_batches(spark, store)
+    if stored is None:
+        return spark.createDataFrame([], PERSON_FEATURES)
+    return stored.select(*PERSON_FEATURES.fieldNames())
+
+
+def snapshot_person_history(spark: SparkSession, store: str, current: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Bring the person history at ``store`` up to date with ``current`` and return it.
+
+    The new history is a new version of the table. Readers see it when it is completely written, and the one before
+    it until then.
+    """
+    try:
+        stored = read_table(spark, store)
+    except FileNotFoundError:
+        stored = history.empty_history(spark)
+    write_table(history.snapshot_scd2(stored, current, ts_lit(run_ts)), store)
+    return read_table(spark, store)
 
 
-__all__ = ["ContractError", "PublishedModel", "UNIFIED_TABLES", "daily_full_build", "person_features_incremental"]
+__all__ = ["ContractError", "PublishedModel", "UNIFIED_TABLES", "daily_full_build", "person_features_incremental", "snapshot_person_history"]

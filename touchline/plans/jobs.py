@@ -245,9 +245,11 @@ def time_decay_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ history
 def person_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """First daily snapshot into an empty history: one open version per merged person."""
-    m = _m(spark, root)
-    return history.snapshot_scd2(history.empty_history(spark), m.person_merge, m.run_ts)
+    """First daily snapshot into a new stored history: one open version per merged person."""
+    from touchline.plans.build import snapshot_person_history
+    from touchline.sources.sinks import scratch_dir
+
+    return snapshot_person_history(spark, scratch_dir(spark, "person-history"), _m(spark, root).person_merge)
 
 
 def _first_history(m: Model) -> DataFrame:
@@ -359,14 +361,12 @@ def scd2_history_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_conformance(spark: SparkSession, root: str) -> DataFrame:
-    """Every published table of the build checked against its declared schema."""
-    from pyspark.sql import functions as F
+    """Every difference between the tables about to be published and their declared schemas; no rows are read."""
+    return published_differences(Model(spark, root, materialize=False))
 
-    m = _m(spark, root)
-    parts = []
-    for name, declared in PUBLISHED.items():
-        df = quality.contract_conformance(spark, getattr(m, name), declared)
-        parts.append(df.select(F.lit(name).alias("table_name"), "*"))
+
+def published_differences(m: Model) -> DataFrame:
+    parts = [quality.contract_conformance(m.spark, getattr(m, name), declared) for name, declared in PUBLISHED.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -454,26 +454,24 @@ def stream_web_event_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lead_scoring_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train on labelled point-in-time features, then score each current person."""
+    """Train on people who had not yet converted at each date, then score those who still have not."""
     from pyspark.sql import functions as F
 
     from touchline.operators import scoring
 
     m = _m(spark, root)
-    feats = m.person_scoring_features
-    labels = m.conversion_labels
     newest = m.stage_transitions.agg(F.max(F.to_date("transitioned_at")).alias("_t")).collect()[0]["_t"]
     known = None if newest is None else newest - datetime.timedelta(days=30)
-    model = scoring.train_lead_scoring(feats, labels, known_until=F.lit(known) if known else None)
-    return scoring.score_current_people(model, feats)
+    open_rows, open_people = scoring.still_open(m.person_scoring_features, m.stage_transitions)
+    model = scoring.train_lead_scoring(open_rows, m.conversion_labels, known_until=F.lit(known) if known else None)
+    return scoring.score_current_people(model, open_people)
 
 
 def shapley_attribution(spark: SparkSession, root: str) -> DataFrame:
-    """Channel credit by Shapley value over journeys, scaled to the credited revenue."""
+    """Channel credit by Shapley value over the deals that eligible touches lead to."""
     from touchline.operators.shapley import shapley_attribution as run
 
-    m = _m(spark, root)
-    return run(m.unified_touchpoints, m.unified_channels, m.linear_attribution)
+    return run(_m(spark, root).eligible_touchpoints)
 
 
 def opportunity_touch_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -48,6 +48,7 @@ NOT_NULL = {
     "stage_transitions": ["transition_key", "person_id"],
     "daily_ad_spend": ["campaign_key", "spend_date"],
     "linear_attribution": ["touchpoint_key", "opportunity_id", "attribution_weight"],
+    "person_scoring_features": ["person_id", "as_of_date", "touchpoint_count_all"],
 }
 # The contact account check only warns.
 NOT_NULL_WARN = {"stage_contacts": ["account_id"]}
@@ -87,6 +88,8 @@ def declared_checks(m, features=None) -> list[Check]:
         t["person_scoring_features"] = features
     checks: list = []
     for table, cols in NOT_NULL.items():
+        if table not in t:
+            continue
         spec = [(c, "error") for c in cols] + [(c, "warn") for c in NOT_NULL_WARN.get(table, [])]
         checks.append(q.NotNullChecks(table, t[table], spec))
     for table, cols in UNIQUE.items():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,19 @@ def _check(table: str, actual: T.StructType, declared: T.StructType) -> None:
 def read_source(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Scan one landed Parquet table and fail on a missing, extra or mistyped column.
 
-    The file's own schema is compared with the declared one before anything is
+    The schema of every file is compared with the declared one before anything is
     read, so nothing is coerced or silently filled with NULLs.  The scan stays
     lazy: Catalyst still prunes columns and pushes filters into it.
     """
     declared = RAW[table]
     df = spark.read.parquet(path)
     _check(table, df.schema, declared)
+    files = df.inputFiles()
+    if len(files) > 1:
+        # Spark takes one file's schema for all and fills what another lacks with NULLs, so look at each footer.
+        with ThreadPoolExecutor(32) as pool:
+            for schema in pool.map(lambda file: spark.read.parquet(file).schema, files):
+                _check(table, schema, declared)
     return df.select(*declared.fieldNames())
 
 

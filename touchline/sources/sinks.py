@@ -9,7 +9,6 @@ version readable and a rerun simply adds an equal version.
 from __future__ import annotations
 
 import datetime as _dt
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,15 +67,13 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the session's shared checkpoint directory.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage that survives
-    executor loss.  Only a session that names none (a local test session)
-    gets a private temporary folder, which is then also set as its checkpoint
-    directory.
+    ``spark.checkpoint.dir`` must name storage that the driver and all
+    executors share; without it the call fails, since a local folder would
+    leave each executor's part on its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="touchline-")
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{root.rstrip('/')}/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
 
@@ -149,10 +146,9 @@ def upsert_partitions(
     converges to the same table.
     """
     stage = scratch_dir(spark, "upsert-stage")
-    try:
-        stored = spark.read.parquet(target)
-    except Exception:
-        stored = None
+    fs, p = _fs(spark, target)
+    # Only a missing folder is an empty table; any other failure to read it must stop the run.
+    stored = spark.read.parquet(target) if fs.exists(p) else None
     if stored is not None:
         guard_schema_change(stored.select(*batch.columns).schema, batch.schema)
         parts = batch.select(partition_col).distinct()
@@ -164,24 +160,38 @@ def upsert_partitions(
         merged = batch
     out = write_clustered(merged, cluster_by) if cluster_by else merged
     out.write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
-    try:
+    if not batch.isEmpty():
         staged = spark.read.parquet(stage).select(*batch.columns)
-    except Exception:
-        # Nothing was staged: the batch was empty, so there is nothing to replace.
-        fs, p = _fs(spark, stage)
-        fs.delete(p, True)
-        return
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(partition_col).parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target)
     fs, p = _fs(spark, stage)
     fs.delete(p, True)
 
 
+def append_batch(df: DataFrame, path: str, partition_by: str, cluster_by: list[str]) -> None:
+    """Add rows to a table of batches; they count all at once, when Spark has committed the batch, or not at all."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    target = f"{path.rstrip('/')}/batch={stamp}-{uuid.uuid4().hex[:8]}"
+    write_clustered(df, cluster_by).write.mode("errorifexists").partitionBy(partition_by).parquet(target)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """All committed batches of a table written by ``append_batch``; None if there are none with rows.
+
+    A batch that a stopped run left behind has no ``_SUCCESS`` and is passed over. Failing to read what is
+    there raises an error.
+    """
+    fs, p = _fs(spark, path)
+    found = []
+    for entry in fs.listStatus(p) if fs.exists(p) else []:
+        names = [x.getPath().getName() for x in fs.listStatus(entry.getPath())] if entry.isDirectory() else []
+        if entry.getPath().getName().startswith("batch=") and "_SUCCESS" in names and len(names) > 1:
+            found.append(entry.getPath().toString())
+    return spark.read.option("basePath", path).parquet(*found).drop("batch") if found else None
+
+
 __all__ = [
+    "append_batch",
+    "read_batches",
     "ContractError",
     "contract_problems",
     "enforce_contract",
