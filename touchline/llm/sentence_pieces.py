@@ -32,6 +32,8 @@ from touchline.llm.storage import staged
 
 SPACE = "▁"
 BLOCK_BYTES = 16 << 20
+#: Words, before repeats are dropped, whose lattices one task builds.
+PART_WORDS = 250_000
 #: Characters of a word that the fold's 64-bit state can hold; longer words are merged one by one in tasks.
 LONGEST = 61
 #: Numbers from here on stand for a character without a piece, which is spelled in bytes.
@@ -239,7 +241,8 @@ def encode(docs: DataFrame, pieces: Pieces, fold=merges, key: str = "doc_id", te
     schema = f"block string, keys array<{kind}>, counts binary, numbers binary, words array<string>"
     blocks = staged(source.mapInArrow(_blocks, schema), "word-blocks")
     uses = blocks.select("block", F.posexplode("words").alias("number", "word")).withColumn("word", F.concat(F.lit(SPACE), "word"))
-    short = uses.select("word").distinct().where(F.char_length("word").between(1, LONGEST))
+    parts = 1 + (blocks.agg(F.sum(F.size("words"))).first()[0] or 0) // PART_WORDS
+    short = uses.select("word").where(F.char_length("word") <= LONGEST).repartition(parts, "word").distinct()
     words = fold(short, pieces.table(spark), max(map(len, pieces.texts)))
     found = uses.join(words, "word", "left").withColumn("word", F.when(F.col("ids").isNull(), F.col("word")))
     together = found.unionByName(blocks.drop("words"), allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("number").asc_nulls_last())
