@@ -1,9 +1,8 @@
 """One job per report or table: each takes a session and the folder of raw tables.
 
 Every job reads the landed tables under ``root`` (as ``<table>.parquet``),
-builds what it needs through ``Model`` and returns the resulting DataFrame
-without running it, so the caller decides whether to collect, write or
-explain it.
+builds what it needs through ``Model`` and returns the resulting DataFrame.
+Most write the tables that several steps share before they return.
 """
 
 from __future__ import annotations
