@@ -1,11 +1,11 @@
-"""Versioned (SCD2) person history: snapshots and as-of lookups."""
+"""Versioned (SCD2) person history: snapshots, dated exports, as-of lookups and stage times."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions import surrogate_key
+from touchline.functions import epoch_micros, surrogate_key
 from touchline.operators.joins import salted_join
 from touchline.schemas import PERSON_HISTORY
 
@@ -103,3 +103,59 @@ def as_of_person_lookup(touches: DataFrame, history: DataFrame) -> DataFrame:
         F.col("_v.account_id").alias("account_id_at_touch"),
         F.col("_v.person_key").alias("person_key_at_touch"),
     )
+
+
+def versions_from_exports(exports: DataFrame) -> DataFrame:
+    """Versioned history of contacts from all their dated exports.
+
+    A version begins at a contact's first export and wherever status, title or
+    account differ from the export before (NULL equals NULL), and lasts until the
+    next one begins.  Deleted rows and rows without a deletion flag don't count.
+    A window holds one row per export date of one contact.
+    """
+    rows = exports.where(F.col("IsDeleted") == F.lit(False)).select(
+        F.col("Id").alias("person_id"),
+        F.col("AccountId").alias("account_id"),
+        F.col("Title").alias("title"),
+        F.col("Status").alias("person_status"),
+        F.col("SnapshotAt").alias("valid_from"),
+    ).distinct()
+    in_time = Window.partitionBy("person_id").orderBy("valid_from")
+    values = F.struct(*TRACKED)
+    begins = rows.withColumn("_before", F.lag(values).over(in_time)).where(~values.eqNullSafe(F.col("_before")))
+    valid_to = F.lead("valid_from").over(in_time)
+    return begins.withColumn("valid_to", valid_to).select(
+        surrogate_key("person_id", ("valid_from", "timestamp")).alias("person_key"),
+        "person_id",
+        "account_id",
+        "title",
+        "person_status",
+        "valid_from",
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
+def stage_times(history: DataFrame) -> DataFrame:
+    """How long people stay in each lifecycle stage, by the stage they move to next.
+
+    Neighbouring versions of one stage are one stay; versions without a stage
+    don't end it.  ``to_stage`` is NULL for stays that still last, which have no
+    length.  The exact median keeps one count per distinct length, of which
+    dated exports give few.
+    """
+    in_time = Window.partitionBy("person_id").orderBy("valid_from")
+    seen = history.select("person_id", "valid_from", F.lower(F.trim("person_status")).alias("from_stage")).where(F.col("from_stage") != "")
+    stays = (
+        seen.withColumn("_before", F.lag("from_stage").over(in_time))
+        .where(~F.col("from_stage").eqNullSafe(F.col("_before")))
+        .withColumn("to_stage", F.lead("from_stage").over(in_time))
+        .withColumn("_micros", epoch_micros(F.lead("valid_from").over(in_time)) - epoch_micros("valid_from"))
+    )
+    day = F.lit(86_400_000_000.0)
+    return stays.groupBy("from_stage", "to_stage").agg(
+        F.count(F.lit(1)).alias("stay_count"),
+        F.count_distinct("person_id").alias("person_count"),
+        (F.avg("_micros") / day).alias("mean_days"),
+        (F.median("_micros") / day).alias("median_days"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import CONVERSION_EVENTS, normalise_email, whole_seconds_between
+from touchline.operators.joins import salted_join
 from touchline.operators.staging import CRM, SEARCH_ADS
 
 
@@ -259,3 +260,28 @@ def identity_conflicts(events: DataFrame) -> DataFrame:
         "kept_email",
         (normalise_email("email") == normalise_email("kept_email")).alias("same_address"),
     )
+
+
+def match_accounts_by_domain(persons: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The account of each person who has none, where email domain and company website agree.
+
+    A domain that several accounts share leaves the choice open.  Accounts are
+    reduced to one row per domain; the domain of a large mail provider, which many
+    people share, is split over tasks.
+    """
+    site = F.regexp_replace(F.lower(F.trim("website")), "^https?://", "")
+    domain = F.regexp_replace(F.regexp_extract(site, "^[^/?#:]*", 0), r"^www\.", "")
+    domains = (
+        accounts.select(domain.alias("email_domain"), "account_id")
+        .where(F.col("email_domain") != "")
+        .groupBy("email_domain")
+        .agg(F.count(F.lit(1)).alias("_accounts"), F.min("account_id").alias("_account"))
+    )
+    after_at = F.when(F.contains("email", F.lit("@")), F.nullif(F.substring_index("email", "@", -1), F.lit("")))
+    people = persons.where(F.col("account_id").isNull()).select("person_id", after_at.alias("email_domain"))
+    return salted_join(people, domains, "email_domain", "left", ["person_id"]).select(
+        "person_id",
+        "email_domain",
+        F.coalesce("_accounts", F.lit(0)).cast("bigint").alias("candidate_count"),
+        F.when(F.col("_accounts") == 1, F.col("_account")).alias("matched_account_id"),
+    )

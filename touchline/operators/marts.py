@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions import exact_sum
+from touchline.functions import epoch_micros, exact_sum
 from touchline.operators.joins import salted_join
 
 
@@ -411,3 +411,33 @@ def daily_channel_revenue(models: DataFrame) -> DataFrame:
         exact_sum("attributed_revenue_amount").alias("attributed_revenue"),
         F.count_if(F.col("attribution_weight") != 0).cast("bigint").alias("credited_touch_count"),
     )
+
+
+def conversion_paths(eligible: DataFrame) -> DataFrame:
+    """One row per sequence of channels that led to deals: how often, for how much and how long.
+
+    Touches are put in order within (deal, day), so no task sorts a busy deal as a
+    whole; what is gathered per deal are its changes of channel, which make up the path,
+    and one step per day.
+    """
+    in_day = Window.partitionBy("opportunity_id", F.to_date("touchpoint_at")).orderBy("touchpoint_at", "touchpoint_key")
+    steps = eligible.withColumn("_channel", F.coalesce("channel_name", F.lit("Unknown"))).withColumn("_before", F.lag("_channel").over(in_day))
+    change = F.when(~F.col("_channel").eqNullSafe(F.col("_before")), F.struct("touchpoint_at", "touchpoint_key", "_channel"))
+    deals = steps.groupBy("opportunity_id").agg(
+        F.array_sort(F.collect_list(change)).getField("_channel").alias("_names"),
+        F.count(F.lit(1)).alias("_touches"),
+        (epoch_micros(F.min("opportunity_created_at")) - epoch_micros(F.min("touchpoint_at"))).alias("_micros"),
+        F.min("deal_amount").alias("_amount"),
+        F.coalesce(F.bool_or("is_won"), F.lit(False)).alias("_won"),
+    )
+    joined = F.expr("filter(_names, (name, i) -> i = 0 or name != _names[i - 1])")
+    zero = F.lit(0).cast("decimal(28,2)")
+    n = F.count(F.lit(1))
+    return deals.withColumn("_steps", joined).groupBy(F.array_join("_steps", " > ").alias("path"), F.size("_steps").cast("bigint").alias("step_count")).agg(
+        n.alias("opportunity_count"),
+        F.count_if("_won").alias("won_count"),
+        F.coalesce(F.sum("_amount"), zero).alias("deal_amount"),
+        F.coalesce(F.sum(F.when(F.col("_won"), F.col("_amount"))), zero).alias("won_deal_amount"),
+        (F.sum("_touches") / n).alias("mean_touchpoint_count"),
+        (F.sum("_micros") / n / F.lit(86_400_000_000.0)).alias("mean_days"),
+    )

@@ -190,7 +190,35 @@ def cross_platform_ad_spend(spark: SparkSession, root: str) -> DataFrame:
     return ads.union_ad_platforms(m.ad_platform_rollup, m.raw("linkedin_ad_analytics"), m.raw("meta_basic_ad"))
 
 
+def lead_account_match(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts for people who have none, by email domain and company website."""
+    m = _m(spark, root)
+    return integration.match_accounts_by_domain(m.person_merge, m.stage_accounts)
+
+
+def _social_versions(m: Model) -> DataFrame:
+    return ads.social_campaign_versions(m.raw("linkedin_campaign_history"), m.raw("meta_campaign_history"))
+
+
+def ad_budget_pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Daily and running spend of each social campaign against the budget in force that day."""
+    m = _m(spark, root)
+    return ads.budget_pacing(m.raw("linkedin_ad_analytics"), m.raw("meta_basic_ad"), _social_versions(m))
+
+
+def initiative_roi(spark: SparkSession, root: str) -> DataFrame:
+    """Return on spend per initiative over all platforms."""
+    m = _m(spark, root)
+    spend = ads.union_ad_platforms(m.ad_platform_rollup, m.raw("linkedin_ad_analytics"), m.raw("meta_basic_ad"))
+    return ads.initiative_roi(m.unified_campaigns, m.stage_crm_campaigns, _social_versions(m), spend, m.touch_tags, m.linear_attribution)
+
+
 # -------------------------------------------------------------------- marts
+def conversion_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Channel sequences that lead to deals, and what they earn."""
+    return marts.conversion_paths(_m(spark, root).eligible_touchpoints)
+
+
 def campaign_roi(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
     return marts.campaign_roi(
@@ -251,6 +279,20 @@ def person_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_person_history(spark, scratch_dir(spark, "person-history"), _m(spark, root).person_merge)
 
 
+def person_history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the history of contacts from all dated exports."""
+    from touchline.sources.sinks import read_table, scratch_dir, write_table
+
+    store = scratch_dir(spark, "contact-history")
+    write_table(history.versions_from_exports(_m(spark, root).raw("crm_contact_history")), store, cluster_by=["person_id", "valid_from"])
+    return read_table(spark, store)
+
+
+def funnel_stage_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long people stay in each lifecycle stage, and where they go next."""
+    return history.stage_times(history.versions_from_exports(_m(spark, root).raw("crm_contact_history")))
+
+
 def _first_history(m: Model) -> DataFrame:
     """History whose only version of each person opens at its creation time."""
     return m.unified_persons.drop("loaded_at")

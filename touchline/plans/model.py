@@ -14,6 +14,7 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions import date_lit, ts_lit
 from touchline.operators import attribution, entities, features, integration, staging, touchpoints
@@ -192,6 +193,13 @@ class Model:
         )
         return self._keep(t, "unified_touchpoints")
 
+    @cached_property
+    def touch_tags(self) -> DataFrame:
+        """Campaign tag of each tagged web touch, which the published touches hold only inside their keys."""
+        tagged = self.stage_web_events.where(F.col("utm_campaign") != "")
+        touches = touchpoints.web_touchpoints(tagged, self.identity_with_account, keep_anonymous=False)
+        return touches.select(touchpoints.touchpoint_key().alias("touchpoint_key"), "utm_campaign")
+
     # ---------------------------------------------------------- attribution
     @cached_property
     def eligible_touchpoints(self) -> DataFrame:

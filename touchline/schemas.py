@@ -103,6 +103,23 @@ RAW = {
     ),
 }
 
+# Exports that keep every dated version of a record.
+RAW_VERSIONS = {
+    "crm_contact_history": columns(
+        "Id string, SnapshotAt timestamp_ntz, AccountId string, Status string, Title string, IsDeleted boolean"
+    ),
+    "linkedin_campaign_history": columns(
+        "id bigint, last_modified_time timestamp_ntz, account_id bigint, name string, status string, "
+        "objective_type string, daily_budget_amount decimal(18,2), daily_budget_currency_code string, "
+        "cost_type string"
+    ),
+    "meta_campaign_history": columns(
+        "id bigint, updated_time timestamp_ntz, account_id bigint, name string, status string, "
+        "daily_budget decimal(18,2), lifetime_budget decimal(18,2), start_time timestamp_ntz, "
+        "stop_time timestamp_ntz, created_time timestamp_ntz"
+    ),
+}
+
 # ------------------------------------------------------------ staged tables
 STAGE_WEB_EVENTS = columns(
     "event_date date, event_at timestamp_ntz, event_name string, user_pseudo_id string, "

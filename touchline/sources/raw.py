@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.schemas import RAW
+from touchline.schemas import RAW, RAW_VERSIONS
 from touchline.sources.sinks import ContractError, contract_problems
 
 RAW_TABLES = tuple(RAW)
@@ -28,7 +28,7 @@ def read_source(spark: SparkSession, path: str, table: str) -> DataFrame:
     read, so nothing is coerced or silently filled with NULLs.  The scan stays
     lazy: Catalyst still prunes columns and pushes filters into it.
     """
-    declared = RAW[table]
+    declared = (RAW | RAW_VERSIONS)[table]
     df = spark.read.parquet(path)
     _check(table, df.schema, declared)
     files = df.inputFiles()

@@ -111,8 +111,7 @@ def write_table(
     return target
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of a table written by ``write_table``."""
+def _newest_version(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     versions = []
     if fs.exists(p):
@@ -122,9 +121,31 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
                 spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
             ):
                 versions.append(name)
-    if not versions:
+    return f"{path.rstrip('/')}/{max(versions)}" if versions else None
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed version of a table written by ``write_table``."""
+    newest = _newest_version(spark, path)
+    if newest is None:
         raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/{max(versions)}")
+    return spark.read.parquet(newest)
+
+
+def write_release(tables: dict[str, DataFrame], path: str, cluster_by: dict[str, list[str]]) -> None:
+    """Write tables that belong together; readers see all of them from the moment the last one is complete."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    target = f"{path.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
+    for name, df in tables.items():
+        write_clustered(df, cluster_by[name]).write.mode("errorifexists").parquet(f"{target}/{name}")
+    fs, marker = _fs(next(iter(tables.values())).sparkSession, f"{target}/_SUCCESS")
+    fs.create(marker).close()
+
+
+def read_release(spark: SparkSession, path: str, *names: str) -> list[DataFrame] | None:
+    """The named tables of the newest complete release, or None where there is none yet."""
+    newest = _newest_version(spark, path)
+    return newest and [spark.read.parquet(f"{newest}/{name}") for name in names]
 
 
 def upsert_partitions(
@@ -197,9 +218,11 @@ __all__ = [
     "enforce_contract",
     "guard_schema_change",
     "publish_view",
+    "read_release",
     "read_table",
     "scratch_dir",
     "upsert_partitions",
     "write_clustered",
+    "write_release",
     "write_table",
 ]
