@@ -141,6 +141,17 @@ def viterbi(words: DataFrame, pieces: DataFrame, longest: int, spelled: float =
     return edges.select("word", F.element_at(paths, -1)["ids"].alias("ids"))
 
 
+def _frugal(task):
+    """``task`` for workers that wait for others afterwards: at its end, memory that is free again goes back to the machine."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compressed 32-bit numbers, equal bytes of all of them side by side."""
     return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes())
@@ -239,7 +250,7 @@ def encode(docs: DataFrame, pieces: Pieces, fold=merges, key: str = "doc_id", te
     spark, kind = docs.sparkSession, docs.schema[key].dataType.simpleString()
     source = docs.select(F.col(key), F.col(text))
     schema = f"block string, keys array<{kind}>, counts binary, numbers binary, words array<string>"
-    blocks = staged(source.mapInArrow(_blocks, schema), "word-blocks")
+    blocks = staged(source.mapInArrow(_frugal(_blocks), schema), "word-blocks")
     uses = blocks.select("block", F.posexplode("words").alias("number", "word")).withColumn("word", F.concat(F.lit(SPACE), "word"))
     parts = 1 + (blocks.agg(F.sum(F.size("words"))).first()[0] or 0) // PART_WORDS
     short = uses.select("word").where(F.char_length("word") <= LONGEST).repartition(parts, "word").distinct()
@@ -247,7 +258,7 @@ def encode(docs: DataFrame, pieces: Pieces, fold=merges, key: str = "doc_id", te
     found = uses.join(words, "word", "left").withColumn("word", F.when(F.col("ids").isNull(), F.col("word")))
     together = found.unionByName(blocks.drop("words"), allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("number").asc_nulls_last())
     table = spark.sparkContext.broadcast(pieces)
-    out = together.mapInArrow(_assemble(table), f"id {kind}, ids array<int>")
+    out = together.mapInArrow(_frugal(_assemble(table)), f"id {kind}, ids array<int>")
     return out.withColumnRenamed("id", key)
 
 
