@@ -43,17 +43,18 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def test_shared_lines_keep_the_first_and_cut_the_rest(docs):
+@pytest.mark.parametrize(("least", "options"), [(1, {}), (5, {"least_words": 5})])
+def test_shared_lines_keep_the_first_and_cut_the_rest(docs, least, options):
     seen, want = set(), {}
     for key, text in sorted(texts(docs).items()):
         kept = []
         for line in re.findall(r"[^\n]*\n|[^\n]+$", text or ""):
             unit = tuple(words(line))
-            if len(unit) < 5 or unit not in seen:
+            if len(unit) < least or unit not in seen:
                 kept.append(line)
             seen.add(unit)
         want[key] = text and "".join(kept)
-    out = line_dedup.remove_repeated_lines(docs, spans="cut")
+    out = line_dedup.remove_repeated_lines(docs, spans="cut", **options)
     assert out.columns == [*docs.columns, "cut"]
     assert texts(out) == want
     original = texts(docs)
@@ -68,6 +69,13 @@ def test_shared_lines_with_repeated_rows_and_null_keys(spark):
     assert sorted((r.doc_id or 0, r.text) for r in out if r.text is not None) == [(0, line), (1, ""), (1, ""), (2, "")]
 
 
+def test_short_shared_lines_are_cut_too(spark):
+    # Made-up texts; the second line has no spaces, so it is one word.
+    shared = "All rights reserved.\n今日はとても良い天気です\n"
+    rows = spark.createDataFrame([(1, f"{shared}--\nfirst"), (2, f"{shared}--\nsecond")], "doc_id long, text string")
+    assert texts(line_dedup.remove_repeated_lines(rows)) == {1: f"{shared}--\nfirst", 2: "--\nsecond"}
+
+
 @pytest.fixture(scope="module")
 def benchmark(spark, docs):
     known = texts(docs)

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from touchline.llm.storage import staged
 from touchline.llm.texts import Words, byte_view, slices
 
-#: Lines of fewer words are headings and the like; they stay however common they are.
-LEAST_WORDS = 5
-
 
 def _lines(least_words: int, unit: bytes):
     """A task that lists the lines of texts: row, place and digest."""
@@ -50,11 +47,12 @@ def _lines(least_words: int, unit: bytes):
     return run
 
 
-def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, unit: str = "line", key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, least_words: int = 1, unit: str = "line", key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id``, ``text_hash`` and the sorted ``spans`` (begin, end) to cut, for each document that has any.
 
     Rows are told apart by id and text, so rows that repeat both count as one document. A null id ranks first.
-    ``unit`` is "line" or "paragraph" (up to an empty line).
+    ``unit`` is "line" or "paragraph" (up to an empty line). Those of fewer than ``least_words`` words stay however
+    common they are; by default only those without a word.
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
@@ -83,7 +81,7 @@ def _cut(column: int, spans: int):
 
 
 def remove_repeated_lines(
-    docs: DataFrame, least_words: int = LEAST_WORDS, unit: str = "line", key: str = "doc_id", text: str = "text", spans: str | None = None
+    docs: DataFrame, least_words: int = 1, unit: str = "line", key: str = "doc_id", text: str = "text", spans: str | None = None
 ) -> DataFrame:
     """``docs`` with every line cut from ``text`` that stands earlier in the corpus; other columns stay as they are.
 
