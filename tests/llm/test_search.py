@@ -108,6 +108,12 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_language(odd, {}).collect()} == {"und"}
 
 
+def test_texts_stay_if_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 ?!", None), (3, None, None)], "doc_id long, text string, lang string")
+    kept = language_id.keep_languages(docs, language_id.learn_languages(docs))
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(6)
     words = lambda n: [("".join(rng.choices("aeioulmnrst", k=rng.randint(2, 8)))) for _ in range(n)]

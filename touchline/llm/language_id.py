@@ -157,13 +157,18 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], key: str
 
 
 def keep_languages(docs: DataFrame, profiles: dict[str, np.ndarray], least: float = 0.2, text: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is in a learned language with a cosine of at least ``least``."""
+    """The rows of ``docs``, unchanged, whose text is in a learned language with a cosine of at least ``least``.
+
+    If no language was learned, nothing speaks against a text, so all that have a letter stay.
+    """
     names, matrix = list(profiles), np.array(list(profiles.values()), np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang, score = _judge(batch.column(text).to_pylist(), names, matrix) if names else ([UNKNOWN] * len(batch), np.zeros(len(batch)))
-            yield batch.filter(pa.array((np.array(lang, object) != UNKNOWN) & (score >= least)))
+            texts = batch.column(text).to_pylist()
+            lettered = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
+            known = _judge(texts, names, matrix)[1] >= least if names else True
+            yield batch.filter(pa.array(lettered & known))
 
     return docs.mapInArrow(run, docs.schema)
 
