@@ -55,6 +55,17 @@ def test_near_duplicates_equal_comparison_of_all_pairs(copies, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {k for k, r in found.items() if r.class_id == k}
 
 
+def test_near_copies_in_scripts_without_spaces(spark):
+    # Random characters made up for the test, and copies of them with one character changed.
+    rng = random.Random(9)
+    rows = []
+    for first, last in [(0x4E00, 0x9FFF), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x20000, 0x2A6DF)]:
+        text = "".join(chr(rng.randint(first, last)) for _ in range(120))
+        rows += [text, text[:60] + chr(first) + text[61:]]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {k: k - k % 2 for k in range(8)}
+
+
 def test_prefixes_are_shortened_to_the_target_recall():
     assert near_duplicates.prefix_depth(0.8, 0.999) == 6
     assert near_duplicates.prefix_depth(0.95, 0.99) > near_duplicates.prefix_depth(0.7, 0.99)

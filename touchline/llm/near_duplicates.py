@@ -1,5 +1,7 @@
 """Documents whose sets of five-word shingles are alike, found with a forest of MinHash prefix tries.
 
+In scripts without spaces between words, each character counts as a word.
+
 Each of TREES tries sorts documents by a string of MinHash values. Two documents can meet in a trie if
 their strings share a prefix. The full length finds near-identical texts only, so the prefix is shortened until
 a pair at the wanted similarity meets in some trie with the target probability. What meets is then compared
@@ -71,7 +73,7 @@ def _sketch(trees: int, depth: int):
         for batch in batches:
             data, offsets = byte_view(batch.column(1))
             for i, j in slices(offsets):
-                found, ends = shingles(Words(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]))
+                found, ends = shingles(Words(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], characters=True))
                 some = np.flatnonzero(np.diff(ends))
                 prefixes = _prefixes(found, ends[some], trees, depth) if len(some) else np.zeros((0, trees), np.uint64)
                 sums = [np.add.reduceat(mix(found + np.uint64(k)), ends[some]) if len(some) else found for k in (1, 2)]
@@ -90,7 +92,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         data, offsets = byte_view(batch.columns[-1])
         for i, j in slices(offsets):
-            found, ends = shingles(Words(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]))
+            found, ends = shingles(Words(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], characters=True))
             sets = pa.array([found[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([*(c.slice(i, j - i) for c in batch.columns[:-1]), sets], names=[*batch.schema.names[:-1], "shingles"])
 

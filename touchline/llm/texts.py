@@ -16,6 +16,13 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 _PIECE = 1 << 18
 _STEP = 0x9E3779B97F4A7C15
+#: First and last code points of scripts without spaces between words: Thai and Lao, Tibetan, Burmese, Khmer, Tai and
+#: New Tai Lue, Khmer signs, Tai Tham, Japanese and Chinese with their punctuation, Yi, and further Chinese characters.
+UNSPACED = (
+    (0x0E00, 0x0EFF), (0x0F00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x19E0, 0x19FF), (0x1A20, 0x1AAF),
+    (0x2E80, 0x312F), (0x31A0, 0x4DBF), (0x4E00, 0x9FFF), (0xA000, 0xA4CF), (0xF900, 0xFAFF), (0xFF01, 0xFF0F), (0xFF61, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF),
+)
+_BORDERS = np.array([border for first, last in UNSPACED for border in (first, last + 1)])
 
 
 def byte_view(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,15 +76,37 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(factors, 1, np.uint64))
 
 
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each character of the scripts in UNSPACED."""
+    begins, ends = [], []
+    for size, least in ((3, 0xE0), (4, 0xF0)):
+        at = np.flatnonzero((data >= least) & (data < least + (16 if size == 3 else 8)))
+        at = at[at + size <= len(data)]
+        point = data[at].astype(np.int32) & (0x7F >> size)
+        for k in range(1, size):
+            point = point << 6 | data[at + k] & 0x3F
+        # A point lies in a range if it is past an odd number of borders.
+        at = at[np.searchsorted(_BORDERS, point, "right") % 2 == 1]
+        begins.append(at)
+        ends.append(at + size)
+    return np.concatenate(begins), np.concatenate(ends)
+
+
 class Words:
-    """The words of some texts: hash, first byte and end of each, and where each text's words begin."""
+    """The words of some texts: hash, first byte and end of each, and where each text's words begin.
+
+    With ``characters``, each character of a script that puts no spaces between words is a word of its own.
+    """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, characters: bool = False):
         self.folded = _folding()[data]
         inside = self.folded != 0
         cut = np.zeros(len(data) + 1, bool)
         cut[offsets] = True
         cut[1:-1] |= inside[1:] != inside[:-1]
+        if characters:
+            for edges in _unspaced(data):
+                cut[edges] = True
         marks = np.flatnonzero(cut)
         self.starts = marks[:-1][inside[marks[:-1]]] if len(data) else np.zeros(0, np.int64)
         self.ends = marks[1:][inside[marks[:-1]]] if len(data) else np.zeros(0, np.int64)
