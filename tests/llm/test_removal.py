@@ -2,6 +2,8 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,17 @@ def test_repeated_bytes_of_no_documents(docs):
     assert repeated_bytes.remove_repeated_bytes(docs.limit(0)).count() == 0
 
 
+def test_open_cases_have_the_same_anchors_at_any_place_of_a_long_text():
+    tail = np.random.default_rng(1).integers(97, 123, 2000, np.uint8).tobytes()
+    long = b"-" * (1 << 24) + tail
+    rows = [(0, 0, False, 1, 0, b"+" * 200), (0, 0, True, 2, 0, long), (0, 0, True, 3, 1 << 24, tail)]
+    names = ["shard", "part", "query", "id", "begin", "text"]
+    found = pa.Table.from_batches(repeated_bytes._search(100)([pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows])]))
+    own = {k: {(r["end"], r["anchor"]) for r in found.to_pylist() if r["id"] == k and r["begin"] > 1 << 24} for k in (2, 3)}
+    assert len(own[3]) > 20
+    assert own[2] == own[3]
+
+
 def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 

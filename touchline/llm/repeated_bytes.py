@@ -39,7 +39,10 @@ _LANES = 8192
 
 
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of ``length`` bytes, the place and the hash of its anchor, the leftmost of equal ones."""
+    """For each window of ``length`` bytes, the place and the hash of its anchor, the leftmost of equal ones.
+
+    Places have 24 bits, so ``data`` must be under 16 MiB; longer text is taken in slices.
+    """
     count = len(data) - _PIECE + 1
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -58,6 +61,12 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at]
 
 
+def _anchor_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each window's anchor, for text of any size."""
+    parts = [anchors(data[at : at + _SLICE + length - 1], length)[1] for at in range(0, len(data) - length + 1, _SLICE)]
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+
+
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of neighbouring windows with one anchor: row, first window's place in its text, number of windows, hash."""
     for begin in range(0, max(0, len(data) - length + 1), _SLICE):
@@ -149,7 +158,7 @@ def _search(length: int):
             for (own, begin, text), data, found in zip(queries, texts, _found(index, texts, length) if texts else [], strict=True):
                 rows += [(own, begin + int(a), begin + int(b) + length - 1, None, None) for a, b in zip(*_spans(found), strict=True)]
                 if not found.all():
-                    _, hashes = anchors(data, length)
+                    hashes = _anchor_hashes(data, length)
                     change = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (found[1:] != found[:-1]), [True]]))
                     for a, b in zip(change[:-1].tolist(), change[1:].tolist(), strict=True):
                         if not found[a]:
