@@ -14,7 +14,7 @@ from touchline.llm.storage import staged
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; texts without letters go."""
-    return language_id.keep_languages(docs, language_id.learn_languages(docs), least=0.0)
+    return language_id.keep_languages(docs, language_id.learn_languages(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

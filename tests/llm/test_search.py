@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from touchline.llm import components, language_id, near_duplicates, nearest_vectors, quality
 
 
@@ -125,6 +126,15 @@ def test_texts_stay_if_no_language_is_labelled(spark):
     assert [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_corpus_keeps_short_texts_and_drops_languages_not_learned(spark):
+    # Made-up texts of syllables; the last one shares no letter with the labelled ones.
+    rng = random.Random(8)
+    make = lambda syllables: " ".join("".join(rng.choices(syllables, k=3)) for _ in range(40))
+    rows = [(i, make(["ba", "ko", "ti", "nu"]), "xx") for i in range(50)] + [(50, "Zgw.", None), (51, make(["же", "щу", "ды"]), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == set(range(51))
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(6)
     words = lambda n: [("".join(rng.choices("aeioulmnrst", k=rng.randint(2, 8)))) for _ in range(n)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 DIMENSIONS = 512
 #: About how many labelled documents each language is learned from.
 SAMPLE_PER_LANGUAGE = 400
+#: Texts of fewer letters can have any cosine, whatever their language.
+LEAST_LETTERS = 64
 _SLICE_CHARS = 1 << 20
 _SEEDS = 4096
 UNKNOWN = "und"
@@ -159,16 +162,17 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], key: str
 def keep_languages(docs: DataFrame, profiles: dict[str, np.ndarray], least: float = 0.2, text: str = "text") -> DataFrame:
     """The rows of ``docs``, unchanged, whose text is in a learned language with a cosine of at least ``least``.
 
-    If no language was learned, nothing speaks against a text, so all that have a letter stay.
+    Texts of less than LEAST_LETTERS letters are too short to judge and stay if they have any. If no language was
+    learned, nothing speaks against a text, so all that have a letter stay.
     """
     names, matrix = list(profiles), np.array(list(profiles.values()), np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(text).to_pylist()
-            lettered = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
+            letters = np.array([sum(1 for _ in islice(filter(str.isalpha, t or ""), LEAST_LETTERS)) for t in texts])
             known = _judge(texts, names, matrix)[1] >= least if names else True
-            yield batch.filter(pa.array(lettered & known))
+            yield batch.filter(pa.array((letters > 0) & (known | (letters < LEAST_LETTERS))))
 
     return docs.mapInArrow(run, docs.schema)
 
