@@ -149,3 +149,13 @@ def test_quality_of_held_out_texts(spark):
     assert np.mean([(found[i] >= 0.5) == y for i, _, y in rows[400:]]) > 0.97
     assert found[1000] == found[1001] and all(0 <= s <= 1 for s in found.values())
     assert quality.train([]).score(np.zeros(0, np.uint8), np.array([0, 0])).tolist() == [0.5]
+
+
+def test_quality_learns_from_whole_texts(spark, monkeypatch):
+    text = " ".join(map(str, range(5000)))
+    docs = spark.createDataFrame([(i, text[i:]) for i in range(200)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as label")
+    examples = quality.training_examples(docs, labels)
+    assert ["".join(c[: quality.CHUNK].decode() for c in chunks) for _, chunks in examples] == [text[i:] for i in range(200)]
+    monkeypatch.setattr(quality, "TRAINING_BYTES", 100 * len(text))
+    assert 60 < len(quality.training_examples(docs, labels)) < 140

@@ -23,9 +23,9 @@ from touchline.llm.texts import byte_view
 WIDTH = 7
 FILTERS = 8
 CHUNK = 256
-#: Labelled documents to learn from (on average), and chunks of each that training looks at.
+#: Labelled documents to learn from, and bytes of all their texts, on average; long texts make them fewer.
 TRAINING_DOCUMENTS = 3000
-TRAINING_CHUNKS = 12
+TRAINING_BYTES = 32 << 20
 _CHUNKS_AT_ONCE = 64
 
 
@@ -45,6 +45,14 @@ class QualityModel:
             total += self.tables[k].take(chunks[:, k : k + CHUNK], 0)
         return total
 
+    def strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place and the value of each filter's strongest answer in each row of ``chunks``."""
+        at, best = np.empty((len(chunks), FILTERS), np.intp), np.empty((len(chunks), FILTERS), np.float32)
+        for i in range(0, len(chunks), _CHUNKS_AT_ONCE):
+            answers = self.answers(chunks[i : i + _CHUNKS_AT_ONCE])
+            at[i : i + _CHUNKS_AT_ONCE], best[i : i + _CHUNKS_AT_ONCE] = answers.argmax(1), answers.max(1)
+        return at, best
+
     def combine(self, pooled: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(pooled @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
@@ -99,9 +107,8 @@ def train(examples: list[tuple[int, list[bytes]]], epochs: int = 14, seed: int =
             rows = np.concatenate([np.arange(begins[i], begins[i + 1]) for i in batch])
             of, share = np.repeat(np.arange(len(batch)), counts[batch]), 1 / counts[batch]
             data = chunks[rows]
-            answers = model.answers(data)
-            at = answers.argmax(1)
-            raw = np.take_along_axis(answers, at[:, None], 1)[:, 0] + model.bias
+            at, raw = model.strongest(data)
+            raw += model.bias
             pooled = np.zeros((len(batch), FILTERS))
             np.add.at(pooled, of, np.maximum(raw, 0) * share[of, None])
             wrong = (model.combine(pooled) - labels[batch]) / len(batch)
@@ -119,26 +126,30 @@ def train(examples: list[tuple[int, list[bytes]]], epochs: int = 14, seed: int =
 
 
 def training_examples(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> list[tuple[int, list[bytes]]]:
-    """About ``documents`` labelled texts, chosen by a hash of their ids, as evenly spread chunks.
+    """About ``documents`` labelled texts, chosen by a hash of their ids, as all the chunks that scoring would read.
 
-    ``labels`` has doc_id and label (0 or 1). The ids chosen are few, so they are broadcast; a text sends at most
-    TRAINING_CHUNKS chunks to the driver, whatever its length.
+    ``labels`` has doc_id and label (0 or 1). The ids chosen are few, so they are broadcast. Where their texts
+    hold more than TRAINING_BYTES, fewer of them are taken, each still whole.
     """
     total = labels.where("label is not null").count()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = labels.where("label is not null").where(place < documents / max(total, 1)).select("doc_id", F.col("label").cast("int"))
+    share = min(1.0, documents / max(total, 1))
+    chosen = labels.where("label is not null").where(place < share).select("doc_id", F.col("label").cast("int"), place.alias("place"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > TRAINING_BYTES:
+        texts = texts.where(F.col("place") < share * TRAINING_BYTES / size)
 
     def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = byte_view(batch.column(1))
             out = []
             for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-                starts = np.unique(np.linspace(0, max(0, b - a - CHUNK), min(TRAINING_CHUNKS, max(1, -(-(b - a) // CHUNK)))).astype(int))
-                out.append([data[a + s : min(b, a + s + CHUNK + WIDTH - 1)].tobytes() for s in starts])
+                out.append([data[s : min(b, s + CHUNK + WIDTH - 1)].tobytes() for s in range(a, max(b, a + 1), CHUNK)])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(out, pa.list_(pa.binary()))], names=["doc_id", "label", "chunks"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(chunked, f"doc_id {kind}, label int, chunks array<binary>")
+    rows = texts.mapInArrow(chunked, f"doc_id {kind}, label int, chunks array<binary>")
     return [(r.label, [bytes(c) for c in r.chunks]) for r in sorted(rows.collect(), key=lambda r: (r.doc_id, r.label))]
 
 
