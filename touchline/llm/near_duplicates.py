@@ -1,11 +1,11 @@
-"""Documents whose sets of five-word shingles are alike, found with a forest of MinHash prefix tries.
+"""Documents whose sets of five-word shingles are alike, found with bands of MinHash values.
 
 In scripts without spaces between words, each character counts as a word.
 
-Each of TREES tries sorts documents by a string of MinHash values. Two documents can meet in a trie if
-their strings share a prefix. The full length finds near-identical texts only, so the prefix is shortened until
-a pair at the wanted similarity meets in some trie with the target probability. What meets is then compared
-exactly, shingle by shingle.
+Each of TREES bands has a string of MinHash values for each document, and two documents meet in a band if their
+strings are equal. The strings have one length for all documents: the longest, up to FULL_DEPTH, with which a pair at
+the wanted similarity meets in some band with the target probability. What meets is then compared exactly, shingle by
+shingle.
 
 No step lists the pairs of a group. Documents with one set of shingles count as one text. Those that share a prefix
 are tied to the smallest of them; tied documents form clusters, and clusters are compared in tiles of at most
@@ -36,7 +36,7 @@ BLOCK = 512
 
 
 def prefix_depth(similarity: float, recall: float, trees: int = TREES, depth: int = FULL_DEPTH) -> int:
-    """The longest prefix with which a pair of this similarity meets in one of the tries as often as ``recall``."""
+    """The greatest length of bands with which a pair of this similarity meets in one of them as often as ``recall``."""
     while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
         depth -= 1
     return depth
@@ -58,7 +58,7 @@ def shingles(words: Words, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefixes(hashes: np.ndarray, begins: np.ndarray, trees: int, depth: int) -> np.ndarray:
-    """One hash of the first ``depth`` MinHash values of each trie, for each text."""
+    """One hash of the ``depth`` MinHash values of each band, for each text."""
     seeds = mix(np.arange(1, 2 * trees * depth + 1, dtype=np.uint64)).reshape(2, trees, depth)
     out = np.zeros((len(begins), trees), np.uint64)
     for tree in range(trees):
