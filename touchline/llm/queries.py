@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontamination, language_id, line_dedup, near_duplicates, nearest_vectors, quality, repeated_bytes, sentence_pieces, token_files, web_archives
+from touchline.llm import (
+    decontamination, fingerprints, language_id, line_dedup, near_duplicates, nearest_vectors, quality, ranked_search, repeated_bytes, sentence_pieces,
+    token_files, vector_codes, web_archives,
+)
 from touchline.llm.storage import send_code
+from touchline.operators.joins import HOT_KEY_ROWS, salted_join
 from touchline.sources.sinks import scratch_dir
 
 #: Lowest score at which a document counts as good.
@@ -97,7 +102,30 @@ def highest_vector_products(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_vectors.highest_products(table(spark, folder, "embeddings"), F.col("id") % 100 == 0)
 
 
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code, its error, the error of all vectors with its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(table(spark, folder, "embeddings"), keep=["vec_id", "label"])
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    # Unlabelled vectors are one group.
+    codes = codes.withColumn("_label", F.coalesce(F.col("label").cast("string"), F.lit("")))
+    totals = codes.groupBy("_label").agg(F.sum("error").alias("label_error"), F.count("*").alias("_n"))
+    hot = F.broadcast(totals.where(F.col("_n") > HOT_KEY_ROWS).select("_label", F.lit(True).alias("_hot")))
+    found = salted_join(codes, totals.drop("_n"), "_label", "inner", ["vec_id"], hot=hot)
+    return found.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def copies_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and the first document that near copies tie it to."""
+    found = fingerprints.fingerprint_components(table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item best by shared words."""
+    return ranked_search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 __all__ = [
-    "benchmark_contamination", "highest_vector_products", "languages", "near_duplicate_classes", "quality_scores", "repeated_byte_removal",
-    "sentence_piece_round_trip", "shared_line_removal", "token_file_round_trip", "web_archive_round_trip",
+    "benchmark_contamination", "copies_by_fingerprint", "documents_for_benchmark", "highest_vector_products", "languages", "near_duplicate_classes", "quality_scores", "repeated_byte_removal",
+    "sentence_piece_round_trip", "shared_line_removal", "token_file_round_trip", "vector_compression", "web_archive_round_trip",
 ]
