@@ -4,11 +4,13 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from touchline.functions import ts_lit
-from touchline.operators import attribution, entities, integration, staging, touchpoints
+from touchline.operators import attribution, entities, history, integration, staging, touchpoints
+from touchline.operators.ordered import in_ranges
 from touchline.schemas import RAW
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
@@ -104,7 +106,8 @@ def test_transitions_round_half_days_away_from_zero(spark):
     persons = spark.createDataFrame(
         [("p1", True, "Converted", dt.date(2025, 3, 4), T0, True),
          ("p2", False, "Qualified", None, T0, True),
-         ("p3", True, "MQL", dt.date(2025, 2, 26), T0, True)],
+         ("p3", True, "MQL", dt.date(2025, 2, 26), T0, True),
+         ("p4", False, "MQL", None, T0, True), ("p5", False, "New", None, None, True), ("p6", True, "MQL", dt.date(2025, 3, 4), T0, False)],
         "person_id string, is_converted boolean, person_status string, converted_at date, valid_from timestamp_ntz, is_current boolean",
     )
     got = sorted(
@@ -114,10 +117,49 @@ def test_transitions_round_half_days_away_from_zero(spark):
     assert ("p1", "New", "MQL", T0 + dt.timedelta(days=2)) in got  # 3 days -> round(1.5) = 2
     assert ("p3", "New", "MQL", T0 - dt.timedelta(days=2)) in got  # -3 days -> round(-1.5) = -2
     assert ("p1", "MQL", "Qualified", dt.datetime(2025, 3, 4)) in got
-    assert [g[1:3] for g in got if g[0] == "p2"] == [("MQL", "Qualified"), ("New", "MQL"), ("None", "New")]
+    assert [g[1:] for g in got if g[0] == "p2"] == [("MQL", "Qualified", T0), ("New", "MQL", T0), ("None", "New", T0)]
+    assert [g[1:] for g in got if g[0] == "p4"] == [("New", "MQL", T0), ("None", "New", T0)]
+    assert not [g for g in got if g[0] in ("p5", "p6")]
 
 
-def test_sequencing_matches_a_plain_window(spark):
+@pytest.fixture
+def many_ranges(spark):
+    """Small tables in as many ranges as there are shuffle partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_web_touches_keep_anonymous_hits_and_fan_out_over_people(spark):
+    hit = {"user_pseudo_id": "c1", "event_timestamp": T0, "event_date": 20250301, "ga_session_id": 7, "page_location": "/a", "utm_source": "x"}
+    events = staging.stage_web_events(raw(spark, "ga4_event", [
+        hit | {"event_name": "page_view"}, hit | {"event_name": "scroll"}, hit | {"event_name": "demo_request", "user_pseudo_id": "c2"},
+        hit | {"event_name": "form_submit", "user_pseudo_id": None},
+    ]))
+    people = spark.createDataFrame([("c1", "p1"), ("c1", "p2"), ("c2", None), (None, "p3")], "user_pseudo_id string, person_id string")
+    columns = ["user_pseudo_id", "person_id", "touchpoint_at", "touchpoint_type", "touchpoint_source", "session_id", "page_url", "utm_source", "utm_medium", "is_conversion"]
+    rest = (T0, "page_view", "ga4", "7", "/a", "x", None, False)
+    want = [("c1", "p1", *rest), ("c1", "p2", *rest), ("c2", None, T0, "demo_request", "ga4", "7", "/a", "x", None, True), (None, None, T0, "form_submit", "ga4", "7", "/a", "x", None, True)]
+    for hot_rows in (1_000_000, 0):
+        got = touchpoints.web_touchpoints(events, people, hot_rows=hot_rows).select(*columns)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_as_of_values_follow_versions(spark, many_ranges):
+    day = lambda d, h=0: dt.datetime(2025, 3, d, h)
+    versions = [("p", day(3), day(5), "New"), ("p", day(5), day(9), "MQL"), ("p", day(12), None, "Won"), ("q", day(1), None, "Old"), ("q", day(4), day(6), "Mid"), (None, day(1), None, "x"), ("r", None, None, "x")]
+    known = spark.createDataFrame(versions, "person_id string, valid_from timestamp_ntz, valid_to timestamp_ntz, person_status string")
+    seen = [("p", day(2)), ("p", day(3)), ("p", day(4, 23)), ("p", day(5)), ("p", day(9)), ("p", day(20)), ("p", day(20)), ("p", None), ("q", day(5)), ("q", day(7)), ("r", day(7)), ("s", day(7)), (None, day(7))]
+    want = [None, "New", "New", "MQL", None, "Won", "Won", None, "Mid", "Old", None, None, None]
+    # A busy person whose rows fill several ranges.
+    seen += [("p", day(6) + dt.timedelta(minutes=i)) for i in range(2000)]
+    want += ["MQL"] * 2000
+    rows = spark.createDataFrame([(i, *r) for i, r in enumerate(seen)], "n int, person_id string, at timestamp_ntz")
+    got = history.as_of(rows, F.col("at"), known, ["person_status"])
+    assert {r.n: r.status for r in got.select("n", F.col("_version.person_status").alias("status")).collect()} == dict(enumerate(want))
+
+
+def test_sequencing_matches_a_plain_window(spark, many_ranges):
     rnd = random.Random(7)
     rows = []
     for i in range(600):
@@ -132,8 +174,10 @@ def test_sequencing_matches_a_plain_window(spark):
         df = df.withColumn(c, F.lit(None).cast("string"))
     df = df.withColumn("is_conversion", F.lit(False))
     deduped = touchpoints.dedupe_touchpoints(df)
+    keyed = in_ranges(touchpoints.keyed_touchpoints(deduped), "person_id", touchpoints.TOUCH_ORDER)
+    assert keyed.where("person_id = 'hot'").select("_range").distinct().count() > 1
     got = {r.touchpoint_key: (r.touchpoint_sequence, r.days_since_previous_touchpoint)
-           for r in touchpoints.sequence_touchpoints(deduped, ts_lit(RUN_TEXT)).collect()}
+           for r in touchpoints.sequence_touchpoints(keyed, ts_lit(RUN_TEXT)).collect()}
     w = Window.partitionBy("person_id").orderBy("touchpoint_at", "touchpoint_key")
     ref = deduped.withColumn("touchpoint_key", touchpoints.touchpoint_key()).select(
         "touchpoint_key", F.row_number().over(w).alias("n"),

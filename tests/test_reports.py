@@ -10,7 +10,7 @@ from touchline.operators import ads, history, integration, marts
 from touchline.plans.incremental import extend_attribution
 from touchline.plans.model import Model
 from touchline.schemas import RAW, RAW_VERSIONS
-from touchline.sources.sinks import read_release, scratch_dir, write_release
+from touchline.sources.sinks import Release, read_release, scratch_dir
 
 
 def at(day, hour=0, month=3):
@@ -99,26 +99,50 @@ def test_return_by_initiative(spark):
     assert rows(got, *got.columns) == [("other", 1, ["google_ads"], 0.0, 0.0, 0.0, 0, None), ("spring-sale", 3, ["google_ads", "meta_ads", "salesforce"], 40.0, 80.0, 50.0, 2, 1.0)]
 
 
+def test_lifecycle_continues_from_lead_to_contact(spark, exports):
+    # Made-up lead exports: the lead that became p1, one that never did, and one without a person.
+    leads = [("l1", at(20, month=2), "New", "CTO", False), ("l1", at(28, month=2), "New", "CTO", False), ("l1", at(1), "Converted", "CTO", False), ("l9", at(2), "Working", None, False), ("l7", at(2), "New", None, False)]
+    people = spark.createDataFrame([("p1", "l1", at(19, month=2), "web"), ("l9", "l9", at(3), None), ("p3", None, at(4), "ads")], "person_id string, original_lead_id string, created_at timestamp_ntz, lead_source string")
+    got = history.lifecycle_history(people, exports, spark.createDataFrame(leads, RAW_VERSIONS["crm_lead_history"]))
+    versions = rows(got, "person_id", "account_id", "person_status", "valid_from", "valid_to", "is_current")
+    assert versions == sorted([
+        ("l9", None, "Working", at(2), None, True), ("p1", None, "New", at(20, month=2), at(1), False), ("p1", "a1", "New", at(1), at(3), False),
+        ("p1", "a1", " new", at(3), at(5), False), ("p1", "a1", None, at(5), at(6), False), ("p1", "a1", "MQL", at(6), at(8), False), ("p1", "a1", "New", at(8), None, True),
+    ], key=repr)
+    people = people.withColumns({"person_status": F.lit("today"), "account_id": F.lit("a5"), "title": F.lit(None).cast("string")})
+    known = [r for r in rows(history.known_history(people, got), "person_id", "person_status", "lead_source", "valid_from", "valid_to") if r[0] != "p1" or r[4] == at(1)]
+    assert known == [("l9", "Working", None, at(2), None), ("p1", "New", "web", at(19, month=2), at(1)), ("p3", "today", "ads", at(4), None)]
+
+
 def test_release_counts_when_its_last_table_is_complete(spark):
-    path, keys = scratch_dir(spark, "release"), {"a": ["id"], "b": ["id"]}
+    path = scratch_dir(spark, "release")
+    assert read_release(spark, path, "a", "b") is None
+    release = Release(spark, path)
+    release.write("a", spark.range(2)), release.write("b", spark.range(3), ["id"])
     assert read_release(spark, path, "a", "b") is None
-    write_release({"a": spark.range(2), "b": spark.range(3)}, path, keys)
-    with pytest.raises(Exception):  # the second table fails while it is written
-        write_release({"a": spark.range(9), "b": spark.range(9).withColumn("x", F.raise_error(F.lit("stopped")))}, path, keys)
+    release.commit()
+    release = Release(spark, path)
+    release.write("a", spark.range(9))
+    with pytest.raises(Exception, match="stopped"):  # the second table fails while it is written
+        release.write("b", spark.range(9).withColumn("x", F.raise_error(F.lit("stopped"))))
     assert [t.count() for t in read_release(spark, path, "a", "b")] == [2, 3]
 
 
-class FewerDeals(Model):
-    """The raw tables before the newest deals landed."""
+class Changed(Model):
+    """The raw tables, some of them with other rows."""
+
+    def __init__(self, *args, changes, **kw):
+        super().__init__(*args, **kw)
+        self.changes = changes
 
     def raw(self, table):
-        found = super().raw(table)
-        return found.where(F.col("CreatedDate") < F.lit("2025-07-01").cast("timestamp_ntz")) if table == "crm_opportunity" else found
+        return self.changes.get(table, lambda rows: rows)(super().raw(table))
 
 
 def test_second_run_rewrites_only_changed_deals(spark, small):
     store, early = scratch_dir(spark, "attribution"), dt.datetime(2025, 12, 1)
-    first = extend_attribution(FewerDeals(spark, small, run_ts=early), store)
+    fewer = {"crm_opportunity": lambda deals: deals.where(F.col("CreatedDate") < F.lit("2025-07-01").cast("timestamp_ntz"))}
+    first = extend_attribution(Changed(spark, small, run_ts=early, changes=fewer), store)
     old = {r.opportunity_id for r in first.select("opportunity_id").distinct().collect()}
     whole = Model(spark, small)
     second = extend_attribution(whole, store)
@@ -127,3 +151,37 @@ def test_second_run_rewrites_only_changed_deals(spark, small):
     assert {(r.opportunity_id in old, r.loaded_at) for r in second.collect()} == {(True, early), (False, whole.run_ts_value)}
     again = extend_attribution(Model(spark, small, run_ts=dt.datetime(2026, 2, 1)), store)
     assert again.inputFiles() == second.inputFiles()
+
+
+def test_changes_spread_to_the_deals_they_affect(spark, small):
+    store, day = scratch_dir(spark, "attribution"), [0]
+
+    def run(**changes):
+        """The deals that a run with these changed tables writes; its rows equal those of a full build."""
+        day[0] += 1
+        m = Changed(spark, small, run_ts=dt.datetime(2026, 1, day[0]), changes=changes)
+        found, touches = extend_attribution(m, store), read_release(spark, store, "unified_touchpoints")[0]
+        for got, whole in ((found, m.linear_attribution), (touches, m.unified_touchpoints)):
+            assert got.count() == whole.count() and got.drop("loaded_at").exceptAll(whole.drop("loaded_at")).isEmpty()
+        return {r.opportunity_id for r in found.where(F.col("loaded_at") == m.run_ts).select("opportunity_id").distinct().collect()}
+
+    everything = run()
+    # One more login: a made-up cookie with a single visit turns out to be a contact of an account with deals.
+    credited = read_release(spark, store, "linear_attribution")[0].orderBy("opportunity_id").first()
+    email = Model(spark, small).person_merge.where(F.col("person_id") == credited.person_id).first().email
+    visit = {"user_pseudo_id": "new-cookie", "user_id": email, "event_name": "page_view", "event_timestamp": credited.touchpoint_at, "event_date": 20250101, "page_location": "/new"}
+    names = RAW["ga4_event"].fieldNames()
+    login = {"ga4_event": lambda hits: hits.unionByName(spark.createDataFrame([tuple(visit.get(n) for n in names)], RAW["ga4_event"]))}
+    before = set(read_release(spark, store, "linear_attribution")[0].inputFiles())
+    wrote = run(**login)
+    account = Model(spark, small).unified_opportunities.where(F.col("opportunity_id") == credited.opportunity_id).first().account_id
+    theirs = {r.opportunity_id for r in Model(spark, small).unified_opportunities.where(F.col("account_id") == account).collect()}
+    assert credited.opportunity_id in wrote and wrote <= theirs and len(wrote) < len(everything)
+    after = set(read_release(spark, store, "linear_attribution")[0].inputFiles())
+    assert len(after - before) <= len(wrote) and len(after & before) > len(before) / 2
+    # A contact moves to another account, a campaign gets another name, and a source is first seen in capitals.
+    moved = {"crm_contact": lambda rows: rows.withColumn("AccountId", F.when(F.col("Id") == credited.person_id, F.lit(None)).otherwise(F.col("AccountId")))}
+    assert run(**login, **moved)
+    assert run(**login, **moved, gads_campaign_history=lambda rows: rows.withColumn("name", F.concat("name", F.lit(" x")))) < everything | wrote
+    capitals = {"ga4_event": lambda hits: login["ga4_event"](hits).withColumn("utm_medium", F.when(F.col("utm_medium") == "cpc", F.when(F.col("event_timestamp") < F.lit("2025-03-01").cast("timestamp_ntz"), "CPC").otherwise("cpc")).otherwise(F.col("utm_medium")))}
+    assert run(**capitals)

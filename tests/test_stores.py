@@ -19,8 +19,11 @@ from touchline.schemas import PERSON_FEATURES, UNIFIED_ACCOUNTS
 from touchline.sources.sinks import (
     ContractError,
     enforce_contract,
+    read_release,
     read_table,
     scratch_dir,
+    superseded_versions,
+    upsert_by_key,
     write_table,
 )
 from touchline.streaming import ingest_web_events
@@ -44,6 +47,45 @@ def test_full_refresh_keeps_the_previous_version_readable(spark):
     assert read_table(spark, path).count() == 5
 
 
+def test_upsert_replaces_rows_by_key_and_counts_all_at_once(spark):
+    path = scratch_dir(spark, "upsert")
+    schema, day = "id int, v string, day string", ["2025-01-01", "2025-01-02", None]
+    rows = lambda *found: spark.createDataFrame([(i, v, day[i % 3]) for i, v in found], schema)
+    got = lambda: sorted((r.id, r.v) for r in read_release(spark, path, "rows")[0].collect())
+    upsert_by_key(spark, path, rows(*((i, "old") for i in range(9))), ["id"], "day")
+    first = set(read_release(spark, path, "rows")[0].inputFiles())
+    upsert_by_key(spark, path, rows((3, "new"), (12, "new")), ["id"], "day", ["id"])
+    want = sorted([(i, "new" if i == 3 else "old") for i in range(9)] + [(12, "new")])
+    assert got() == want and len(first & set(read_release(spark, path, "rows")[0].inputFiles())) == len(first) * 2 // 3
+    # One partition is written and the next fails.
+    stops = rows((4, "newer"), (5, "newer")).withColumn("v", F.when(F.col("id") == 5, F.raise_error(F.lit("stopped"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="stopped"):
+        upsert_by_key(spark, path, stops, ["id"], "day")
+    assert got() == want
+    with pytest.raises(ContractError):
+        upsert_by_key(spark, path, rows((1, "x")).withColumn("more", F.lit(1)), ["id"], "day")
+    upsert_by_key(spark, path, rows((5, "newest")), ["id"], "day")
+    assert got() == sorted([(i, v) for i, v in want if i != 5] + [(5, "newest")])
+    # The first version is needed until all of its partitions are replaced.
+    version = f"{path}/{min(os.listdir(path))}"
+    assert version not in superseded_versions(spark, path, keep=1)
+    upsert_by_key(spark, path, rows((4, "newest")), ["id"], "day")
+    assert version in superseded_versions(spark, path, keep=1)
+
+
+def test_superseded_versions_leave_out_the_newest_and_unfinished(spark):
+    path = scratch_dir(spark, "versions")
+    made = [write_table(spark.range(3), path) for _ in range(4)]
+    os.makedirs(f"{path}/v=99999999999999999999-unfinished")
+    assert superseded_versions(spark, path, keep=2) == made[:2]
+    assert superseded_versions(spark, f"{path}/none") == []
+
+
+def test_scratch_lies_in_one_folder_of_the_session(spark):
+    a, b = scratch_dir(spark, "a"), scratch_dir(spark, "b")
+    assert a != b and os.path.dirname(a) == os.path.dirname(b) and os.path.isdir(os.path.dirname(a)) and not os.path.exists(a)
+
+
 def test_incremental_runs_equal_one_full_run_and_rerun_is_idempotent(spark, small):
     m = Model(spark, small)
     touches, persons = m.unified_touchpoints, m.unified_persons

@@ -295,10 +295,14 @@ def as_of_account_attribution(
     channels: DataFrame,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Linear credit to deals of the account the person belonged to at touch time."""
+    """Linear credit to deals of the account the person belonged to at touch time.
+
+    ``lookup`` is the written result of ``as_of_person_lookup``; it is read twice.
+    """
     t = touches.select(
         "touchpoint_key", "person_id", "campaign_key", "channel_id", "touchpoint_at", "touchpoint_type"
     ).join(lookup.select("touchpoint_key", "account_id_at_touch"), "touchpoint_key", "inner")
-    pairs = pair_with_opportunities(t, "account_id_at_touch", opportunities, lookback_days)
+    stand_in = lookup.select(F.col("account_id_at_touch").alias("account_id"), "touchpoint_at")
+    pairs = pair_with_opportunities(t, "account_id_at_touch", opportunities, lookback_days, hot_source=stand_in)
     eligible = pairs.join(channel_names(channels), "channel_id", "left").select(*PAIR_COLUMNS)
     return linear_attribution(eligible, model="linear_as_of")

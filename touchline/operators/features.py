@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.history import as_of
+
 STEP_DAYS = 7
 MAX_POINTS = 1000
 
@@ -376,32 +378,6 @@ def conversion_labels(
 
 
 def features_as_of_status(features: DataFrame, history: DataFrame) -> DataFrame:
-    """Replace current status and lead source with the version valid at each as-of midnight.
-
-    Half-open ranges ``[valid_from, valid_to)`` with an open end for NULL; the
-    latest ``valid_from`` wins when several contain the instant.
-    """
-    a = F.col("as_of_date").cast("timestamp_ntz")
-    h = history.select(
-        F.col("person_id").alias("_pid"), "valid_from", "valid_to",
-        F.col("person_status").alias("_status"), F.col("lead_source").alias("_source"),
-    )
-    keys = features.select("person_id", "as_of_date")
-    cond = (
-        (F.col("person_id") == F.col("_pid"))
-        & (F.col("valid_from") <= a)
-        & (F.col("valid_to").isNull() | (a < F.col("valid_to")))
-    )
-    picked = keys.join(h, cond, "inner").groupBy("person_id", "as_of_date").agg(
-        F.max(F.struct("valid_from", "_status", "_source")).alias("_v")
-    )
-    cols = [c for c in features.columns]
-    out = features.drop("person_status", "lead_source").join(picked, ["person_id", "as_of_date"], "left")
-    return out.select(
-        *[
-            F.col("_v._status").alias("person_status") if c == "person_status"
-            else F.col("_v._source").alias("lead_source") if c == "lead_source"
-            else F.col(c)
-            for c in cols
-        ]
-    )
+    """Replace current status and lead source with those of the version that holds at each as-of midnight."""
+    found = as_of(features, F.col("as_of_date").cast("timestamp_ntz"), history, ["person_status", "lead_source"])
+    return found.select(*(F.col(f"_version.{c}").alias(c) if c in ("person_status", "lead_source") else F.col(c) for c in features.columns))

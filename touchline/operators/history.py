@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import epoch_micros, surrogate_key
-from touchline.operators.joins import salted_join
+from touchline.operators.ordered import carried_forward, in_ranges
 from touchline.schemas import PERSON_HISTORY
 
 TRACKED = ("person_status", "title", "account_id")
@@ -77,49 +77,114 @@ def snapshot_scd2(history: DataFrame, current: DataFrame, run_ts: Column) -> Dat
     return closed.select(*cols).unionByName(kept.select(*cols)).unionByName(closed_now.select(*cols)).unionByName(opened.select(*cols))
 
 
-def as_of_person_lookup(touches: DataFrame, history: DataFrame) -> DataFrame:
-    """Status, account and version key of each touch's person at the touch time.
+def _changes(history: DataFrame, values: list[str]) -> DataFrame:
+    """What holds for a person from each moment at which a version begins or ends.
 
-    Half-open ranges; a touch exactly at ``valid_to`` belongs to the next
-    version, and the latest ``valid_from`` wins if several contain it.  The
-    join is keyed by person; the history side has only a few versions per
-    person, and a person with a large share of all touches is salted across
-    tasks.
+    ``_version`` has NULL fields where none holds. Of overlapping versions the one that began last wins. Only versions of one
+    person meet here, of which there are few.
     """
-    h = history.select("person_id", "valid_from", "valid_to", "person_status", "account_id", "person_key")
-    t = touches.select("touchpoint_key", "person_id", "touchpoint_at")
-    valid = (F.col("valid_from") <= F.col("touchpoint_at")) & (
-        F.col("valid_to").isNull() | (F.col("touchpoint_at") < F.col("valid_to"))
-    )
-    candidates = salted_join(t, h, "person_id", "inner", ["touchpoint_key"]).where(valid)
-    picked = candidates.groupBy("touchpoint_key").agg(
-        F.max(F.struct("valid_from", "person_status", "account_id", "person_key")).alias("_v")
+    h = history.where(F.col("person_id").isNotNull() & F.col("valid_from").isNotNull())
+    ends = h.select("person_id", F.explode(F.array("valid_from", "valid_to")).alias("_at")).where(F.col("_at").isNotNull()).distinct()
+    versions = h.select(F.col("person_id").alias("_pid"), "valid_from", "valid_to", *(F.col(v).alias(f"_{v}") for v in values))
+    holds = (F.col("valid_from") <= F.col("_at")) & (F.col("valid_to").isNull() | (F.col("_at") < F.col("valid_to")))
+    last = F.max(F.when(F.col("_pid").isNotNull(), F.struct("valid_from", *(F.col(f"_{v}").alias(v) for v in values)))).alias("_v")
+    found = ends.join(versions, (F.col("person_id") == F.col("_pid")) & holds, "left").groupBy("person_id", "_at").agg(last)
+    return found.select("person_id", "_at", F.struct(*(F.col(f"_v.{v}").alias(v) for v in values)).alias("_version"))
+
+
+def as_of(rows: DataFrame, time: Column, history: DataFrame, values: list[str]) -> DataFrame:
+    """``rows`` with ``_version``: ``values`` of their person's version at ``time``, NULL where none holds.
+
+    Rows and changes of versions become one timeline, along which the last version is carried forward. So no row
+    ever meets more than one version, and a person with very many rows spreads over tasks (see ``ordered``).
+    Versions hold from ``valid_from`` until just before ``valid_to``, for ever if that is NULL.
+    """
+    changes = _changes(history, values)
+    row = F.struct(*rows.columns)
+    row_type, version_type = rows.select(row.alias("_row")).schema["_row"].dataType, changes.schema["_version"].dataType
+    # A change sorts before rows of the same moment.
+    timeline = rows.select("person_id", time.alias("_at"), F.lit(1).alias("_kind"), row.alias("_row"), F.lit(None).cast(version_type).alias("_version")).unionByName(
+        changes.select("person_id", "_at", F.lit(0).alias("_kind"), F.lit(None).cast(row_type).alias("_row"), "_version")
     )
-    return t.join(picked, "touchpoint_key", "left").select(
+    order = ["_at", "_kind"]
+    found = carried_forward(in_ranges(timeline, "person_id", order), "person_id", order, "_version")
+    return found.where(F.col("_kind") == 1).select("_row.*", "_version")
+
+
+def as_of_person_lookup(touches: DataFrame, history: DataFrame) -> DataFrame:
+    """Status, account and version key of each touch's person at the touch time."""
+    found = as_of(touches.select("touchpoint_key", "person_id", "touchpoint_at"), F.col("touchpoint_at"), history, ["person_status", "account_id", "person_key"])
+    return found.select(
         "touchpoint_key",
         "person_id",
         "touchpoint_at",
-        F.col("_v.person_status").alias("person_status_at_touch"),
-        F.col("_v.account_id").alias("account_id_at_touch"),
-        F.col("_v.person_key").alias("person_key_at_touch"),
+        F.col("_version.person_status").alias("person_status_at_touch"),
+        F.col("_version.account_id").alias("account_id_at_touch"),
+        F.col("_version.person_key").alias("person_key_at_touch"),
     )
 
 
-def versions_from_exports(exports: DataFrame) -> DataFrame:
-    """Versioned history of contacts from all their dated exports.
-
-    A version begins at a contact's first export and wherever status, title or
-    account differ from the export before (NULL equals NULL), and lasts until the
-    next one begins.  Deleted rows and rows without a deletion flag don't count.
-    A window holds one row per export date of one contact.
-    """
-    rows = exports.where(F.col("IsDeleted") == F.lit(False)).select(
+def _dated(exports: DataFrame) -> DataFrame:
+    """Exported values of records that aren't deleted; leads have no account."""
+    account = F.col("AccountId") if "AccountId" in exports.columns else F.lit(None).cast("string")
+    return exports.where(F.col("IsDeleted") == F.lit(False)).select(
         F.col("Id").alias("person_id"),
-        F.col("AccountId").alias("account_id"),
+        account.alias("account_id"),
         F.col("Title").alias("title"),
         F.col("Status").alias("person_status"),
         F.col("SnapshotAt").alias("valid_from"),
     ).distinct()
+
+
+def versions_from_exports(exports: DataFrame) -> DataFrame:
+    """Versioned history of contacts from all their dated exports; deleted rows and rows without a deletion flag don't count."""
+    return _versions(_dated(exports))
+
+
+def lifecycle_history(persons: DataFrame, contact_exports: DataFrame, lead_exports: DataFrame) -> DataFrame:
+    """Versioned history of people from their first export as a lead to their last as a contact.
+
+    Exports of a contact's original lead count until the contact's own begin, so a conversion continues a history.
+    People without any export have none.
+    """
+    people = persons.select("person_id", "original_lead_id").distinct()
+    contacts = _dated(contact_exports).join(people.select("person_id").distinct(), "person_id", "left_semi")
+    began = contacts.groupBy("person_id").agg(F.min("valid_from").alias("_began"))
+    leads = _dated(lead_exports).withColumnRenamed("person_id", "original_lead_id").join(people.where(F.col("original_lead_id").isNotNull()), "original_lead_id")
+    earlier = leads.join(began, "person_id", "left").where(F.col("_began").isNull() | (F.col("valid_from") < F.col("_began")))
+    return _versions(contacts.unionByName(earlier.select(*contacts.columns)).distinct())
+
+
+def known_history(persons: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """The history that as-of lookups read: ``lifecycle`` with each person's lead source, from the person's creation on.
+
+    Exports are nightly, so the first version counts from the creation if that is earlier. People without exports
+    have one version with today's values.
+    """
+    people = persons.groupBy("person_id").agg(F.min(F.struct("created_at", "lead_source", "person_status", "account_id", "title")).alias("_p"))
+    first = F.min("valid_from").over(Window.partitionBy("person_id")) == F.col("valid_from")
+    versions = lifecycle.withColumn("_first", first)
+    joined = people.join(versions, "person_id", "left")
+    exported = F.col("person_key").isNotNull()
+    begins = F.when(F.col("_first"), F.least("valid_from", "_p.created_at")).when(exported, F.col("valid_from")).otherwise(F.col("_p.created_at"))
+    return joined.select(
+        F.coalesce("person_key", surrogate_key("person_id", ("_p.created_at", "timestamp"))).alias("person_key"),
+        "person_id",
+        *(F.when(exported, F.col(c)).otherwise(F.col(f"_p.{c}")).alias(c) for c in ("account_id", "title", "person_status")),
+        F.col("_p.lead_source").alias("lead_source"),
+        begins.alias("valid_from"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """Versions of dated values.
+
+    A version begins at a person's first row and wherever status, title or account
+    differ from the row before (NULL equals NULL), and lasts until the
+    next one begins.  A window holds one row per export date of one person.
+    """
     in_time = Window.partitionBy("person_id").orderBy("valid_from")
     values = F.struct(*TRACKED)
     begins = rows.withColumn("_before", F.lag(values).over(in_time)).where(~values.eqNullSafe(F.col("_before")))

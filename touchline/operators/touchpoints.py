@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import WEB_TOUCH_EVENTS, lookup_key, spread_key, surrogate_key
 from touchline.operators.joins import HOT_KEY_ROWS, salted_join
+from touchline.operators.ordered import numbered
 from touchline.operators.staging import CRM, WEB
 
 TOUCH_COLUMNS = [
@@ -244,40 +245,22 @@ def touchpoint_key() -> Column:
     )
 
 
-def sequence_touchpoints(deduped: DataFrame, run_ts: Column) -> DataFrame:
-    """Add the key, a 1-based sequence per person and calendar days since the previous touch.
+#: What orders the touches of a person.
+TOUCH_ORDER = ["touchpoint_at", "touchpoint_key"]
 
-    A plain ``row_number`` over each person would sort all of one person's
-    touches in one task, and one shared browser can hold a large share of all
-    touches.  Instead the touches are numbered inside (person, day) groups,
-    and a per-person running sum over the small (person, day) count table
-    gives each day's offset; the previous touch of a day's first touch is the
-    last touch of the person's previous active day.  The bulky sort is
-    therefore split by day, and only the compact day table is windowed per
-    person.
+
+def keyed_touchpoints(deduped: DataFrame) -> DataFrame:
+    """Touches of known people with their keys."""
+    return deduped.where(F.col("person_id").isNotNull()).withColumn("touchpoint_key", touchpoint_key())
+
+
+def sequence_touchpoints(keyed: DataFrame, run_ts: Column) -> DataFrame:
+    """Add a 1-based sequence per person and calendar days since the previous touch.
+
+    ``keyed`` is the written result of ``in_ranges`` by person and TOUCH_ORDER, so the joins that
+    make the touches run once, and no task sorts all touches of a busy person or day.
     """
-    t = (
-        deduped.where(F.col("person_id").isNotNull())
-        .withColumn("touchpoint_key", touchpoint_key())
-        .withColumn("_day", F.to_date("touchpoint_at"))
-    )
-    days = t.groupBy("person_id", "_day").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("touchpoint_at").alias("_last_at")
-    )
-    per_person = Window.partitionBy("person_id").orderBy("_day")
-    offsets = days.select(
-        "person_id",
-        "_day",
-        (F.sum("_n").over(per_person.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-        F.lag("_last_at").over(per_person).alias("_prev_day_last_at"),
-    )
-    in_day = Window.partitionBy("person_id", "_day").orderBy("touchpoint_at", "touchpoint_key")
-    local = t.withColumn("_rn", F.row_number().over(in_day)).withColumn(
-        "_prev_at", F.lag("touchpoint_at").over(in_day)
-    )
-    joined = local.join(offsets, ["person_id", "_day"], "inner")
-    prev_at = F.coalesce(F.col("_prev_at"), F.col("_prev_day_last_at"))
-    return joined.select(
+    return numbered(keyed, "person_id", TOUCH_ORDER, "touchpoint_at").select(
         "touchpoint_key",
         "person_id",
         "campaign_key",
@@ -289,8 +272,8 @@ def sequence_touchpoints(deduped: DataFrame, run_ts: Column) -> DataFrame:
         "is_conversion",
         "session_id",
         "page_url",
-        (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_rn")).cast("bigint").alias("touchpoint_sequence"),
-        F.datediff(F.to_date("touchpoint_at"), F.to_date(prev_at)).cast("bigint").alias(
+        F.col("_number").alias("touchpoint_sequence"),
+        F.datediff(F.to_date("touchpoint_at"), F.to_date("_previous")).cast("bigint").alias(
             "days_since_previous_touchpoint"
         ),
         run_ts.alias("loaded_at"),
@@ -306,9 +289,8 @@ def build_touchpoints(
     persons: DataFrame,
     channels: DataFrame,
     campaigns: DataFrame,
-    run_ts: Column,
 ) -> DataFrame:
-    """The published timeline: web and CRM touches, enriched, deduplicated and sequenced.
+    """Web and CRM touches, enriched, deduplicated and keyed: all that the published timeline needs but its order.
 
     ``identity`` may carry ``account_id`` (see ``resolve_identity``), which
     spares web touches a join on the person key.
@@ -316,4 +298,4 @@ def build_touchpoints(
     web = web_touchpoints(events, identity, keep_anonymous=False)
     crm = crm_touchpoints(members, crm_campaigns, leads)
     enriched = enrich_touchpoints(web, crm, persons, channels, campaigns)
-    return sequence_touchpoints(dedupe_touchpoints(enriched), run_ts)
+    return keyed_touchpoints(dedupe_touchpoints(enriched))

@@ -1,11 +1,10 @@
-"""The daily full build and the incremental feature job.
-
-``daily_full_build`` stages the raw tables, publishes the eight unified
-tables and the attribution mart, each checked against its declared schema
-and written as a new committed version (so a failed run leaves the previous
-version readable), then runs the declared data tests on what it wrote.
-Downstream steps read the published copies, which cuts lineage and lets
-their scans prune columns.
+"""The daily full build, and jobs that extend stored features and history.
+
+``daily_full_build`` stages the raw tables, writes the eight unified tables and the
+attribution mart, each checked against its declared schema, and runs the declared data tests
+on what it wrote.  All of it is one release: readers see the previous build until the
+last table and the test report are complete.  Later steps read the written
+copies, which cuts lineage and lets their scans prune columns.
 """
 
 from __future__ import annotations
@@ -16,21 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import date_lit, ts_lit
-from touchline.operators import attribution, features, history, quality
-from touchline.plans.model import DEFAULT_RUN_DATE, DEFAULT_RUN_TS, Model, materialize
+from touchline.operators import features, history, quality
 from touchline.plans import suite
-from touchline.schemas import LAYOUT, PERSON_FEATURES, PUBLISHED
+from touchline.plans.model import DEFAULT_RUN_DATE, DEFAULT_RUN_TS, Model
+from touchline.schemas import PERSON_FEATURES
 from touchline.sources.sinks import (
-    ContractError,
+    Release,
     append_batch,
     enforce_contract,
     guard_schema_change,
     read_batches,
+    read_release,
     read_table,
     write_table,
 )
 
-CLUSTER_KEYS = {name: keys for name, (keys, _) in LAYOUT.items()}
 UNIFIED_TABLES = [
     "unified_accounts",
     "unified_persons",
@@ -43,24 +42,23 @@ UNIFIED_TABLES = [
 ]
 
 
-class PublishedModel(Model):
-    """A model whose unified tables come from a build's published copies."""
+def read_build(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A table of the newest complete build at ``out``."""
+    found = read_release(spark, out, name)
+    if found is None:
+        raise FileNotFoundError(f"no complete build under {out}")
+    return found[0]
 
-    def __init__(self, spark: SparkSession, root: str, out: str, **kw):
-        super().__init__(spark, root, materialize=False, **kw)
-        self.out = out.rstrip("/")
 
-    def published(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.out}/{name}")
+class BuildModel(Model):
+    """A model that publishes into one release at ``out``."""
 
+    def __init__(self, spark: SparkSession, root: str, out: str, **kw):
+        super().__init__(spark, root, **kw)
+        self.__dict__["_release"] = Release(spark, out)
 
-def publish(df: DataFrame, out: str, name: str) -> DataFrame:
-    """Check the declared schema, write a new version in the table's layout, and return the committed copy."""
-    checked = enforce_contract(df, PUBLISHED[name])
-    path = f"{out}/{name}"
-    keys, parts = LAYOUT.get(name, (None, []))
-    write_table(checked, path, cluster_by=keys, partition_by=parts or None)
-    return read_table(df.sparkSession, path).select(*PUBLISHED[name].fieldNames())
+    def commit(self) -> None:
+        self._release.commit()
 
 
 def daily_full_build(
@@ -77,34 +75,13 @@ def daily_full_build(
     Failing tests are reported, not raised, so one bad source row does not
     block the whole build.  Every row carries ``loaded_at = run_ts``.
     """
-    m = Model(spark, root, run_ts=run_ts, materialize=False)
-    # Several tables read these, so each is computed once.
-    m.__dict__["person_merge"] = materialize(m.person_merge, "person_merge")
-    m.__dict__["identity_with_account"] = materialize(m.identity_with_account, "identity_with_account")
-    pub: dict[str, DataFrame] = {}
-    pub["unified_accounts"] = publish(m.unified_accounts, out, "unified_accounts")
-    pub["unified_persons"] = publish(m.unified_persons, out, "unified_persons")
-    pub["unified_opportunities"] = publish(m.unified_opportunities, out, "unified_opportunities")
-    pub["unified_campaigns"] = publish(m.unified_campaigns, out, "unified_campaigns")
-    pub["unified_channels"] = publish(m.unified_channels, out, "unified_channels")
-    pub["daily_ad_spend"] = publish(m.daily_ad_spend, out, "daily_ad_spend")
-    # Downstream steps read the published copies.
-    m.__dict__.update({k: v for k, v in pub.items()})
-    pub["stage_transitions"] = publish(m.stage_transitions, out, "stage_transitions")
-    pub["unified_touchpoints"] = publish(m.unified_touchpoints, out, "unified_touchpoints")
-    m.__dict__.update({k: v for k, v in pub.items()})
-    eligible = attribution.eligible_touchpoints(
-        pub["unified_touchpoints"], pub["unified_persons"], pub["unified_opportunities"], pub["unified_channels"]
-    )
-    mart = attribution.linear_attribution(materialize(eligible, "eligible_touchpoints")).withColumn("loaded_at", ts_lit(run_ts))
-    mart = publish(mart, out, "linear_attribution")
-    report = None
+    m = BuildModel(spark, root, out, run_ts=run_ts)
+    for name in UNIFIED_TABLES:
+        getattr(m, name)
+    mart, report = m.linear_attribution, None
     if run_tests:
-        # The declared tests run over what was just published; their report is stored beside it.
-        m.__dict__["linear_attribution"] = mart
-        path = f"{out}/quality_report"
-        write_table(quality.quality_report(suite.declared_checks(m)), path)
-        report = read_table(spark, path)
+        report = m._release.write("quality_report", quality.quality_report(suite.declared_checks(m)))
+    m.commit()
     return mart, report
 
 
@@ -156,4 +133,4 @@ def snapshot_person_history(spark: SparkSession, store: str, current: DataFrame,
     return read_table(spark, store)
 
 
-__all__ = ["ContractError", "PublishedModel", "UNIFIED_TABLES", "daily_full_build", "person_features_incremental", "snapshot_person_history"]
+__all__ = ["BuildModel", "UNIFIED_TABLES", "daily_full_build", "person_features_incremental", "read_build", "snapshot_person_history"]

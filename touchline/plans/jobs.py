@@ -293,27 +293,25 @@ def funnel_stage_times(spark: SparkSession, root: str) -> DataFrame:
     return history.stage_times(history.versions_from_exports(_m(spark, root).raw("crm_contact_history")))
 
 
-def _first_history(m: Model) -> DataFrame:
-    """History whose only version of each person opens at its creation time."""
-    return m.unified_persons.drop("loaded_at")
+def person_lifecycle_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of people across lead and contact life, from all dated exports."""
+    return _m(spark, root).person_lifecycle
 
 
 def person_as_of_lookup(spark: SparkSession, root: str) -> DataFrame:
-    m = _m(spark, root)
-    return history.as_of_person_lookup(m.unified_touchpoints, _first_history(m))
+    return _m(spark, root).person_as_of_lookup
 
 
 def as_of_account_attribution(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    lookup = history.as_of_person_lookup(m.unified_touchpoints, _first_history(m))
     return attribution.as_of_account_attribution(
-        lookup, m.unified_touchpoints, m.unified_opportunities, m.unified_channels, m.lookback_days
+        m.person_as_of_lookup, m.unified_touchpoints, m.unified_opportunities, m.unified_channels, m.lookback_days
     )
 
 
 def person_features_as_of_status(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return features.features_as_of_status(m.person_scoring_features, _first_history(m))
+    return features.features_as_of_status(m.person_scoring_features, m.person_history)
 
 
 # ------------------------------------------------------------------ quality

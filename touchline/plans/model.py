@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import date_lit, ts_lit
-from touchline.operators import attribution, entities, features, integration, staging, touchpoints
+from touchline.operators import attribution, entities, features, history, integration, staging, touchpoints
+from touchline.operators.ordered import in_ranges
+from touchline.schemas import LAYOUT, PUBLISHED
 from touchline.sources.raw import read_source
-from touchline.schemas import PUBLISHED
-from touchline.sources.sinks import scratch_dir
+from touchline.sources.sinks import Release, enforce_contract, materialize, scratch_dir
 
 DEFAULT_RUN_TS = _dt.datetime(2026, 1, 1, 0, 0, 0)
 DEFAULT_RUN_DATE = _dt.date(2026, 1, 1)
@@ -64,14 +65,13 @@ class Model:
         if not self.materialize:
             return df
         if label in PUBLISHED:
-            from touchline.plans.build import publish
-
-            return publish(df, self._published_root, label)
+            return publish(df, self._release, label)
         return materialize(df, label)
 
     @cached_property
-    def _published_root(self) -> str:
-        return scratch_dir(self.spark, "published")
+    def _release(self) -> Release:
+        """Holds published tables in their layout for this run alone, so it is never completed."""
+        return Release(self.spark, scratch_dir(self.spark, "published"))
 
     def raw(self, table: str) -> DataFrame:
         return read_source(self.spark, f"{self.root}/{table}.parquet", table)
@@ -179,8 +179,8 @@ class Model:
         )
 
     @cached_property
-    def unified_touchpoints(self) -> DataFrame:
-        t = touchpoints.build_touchpoints(
+    def unordered_touchpoints(self) -> DataFrame:
+        return touchpoints.build_touchpoints(
             self.stage_web_events,
             self.identity_with_account,
             self.stage_campaign_members,
@@ -189,16 +189,37 @@ class Model:
             self.person_merge,
             self.unified_channels,
             self.unified_campaigns,
-            self.run_ts,
         )
-        return self._keep(t, "unified_touchpoints")
+
+    @cached_property
+    def keyed_touchpoints(self) -> DataFrame:
+        """All touches with their keys and campaign tags, written once in the order of each person's timeline."""
+        return in_ranges(self.unordered_touchpoints, "person_id", touchpoints.TOUCH_ORDER, write=self.materialize)
+
+    @cached_property
+    def unified_touchpoints(self) -> DataFrame:
+        return self._keep(touchpoints.sequence_touchpoints(self.keyed_touchpoints, self.run_ts), "unified_touchpoints")
 
     @cached_property
     def touch_tags(self) -> DataFrame:
         """Campaign tag of each tagged web touch, which the published touches hold only inside their keys."""
-        tagged = self.stage_web_events.where(F.col("utm_campaign") != "")
-        touches = touchpoints.web_touchpoints(tagged, self.identity_with_account, keep_anonymous=False)
-        return touches.select(touchpoints.touchpoint_key().alias("touchpoint_key"), "utm_campaign")
+        tagged = (F.col("touchpoint_source") == F.lit(staging.WEB)) & (F.col("utm_campaign") != "")
+        return self.keyed_touchpoints.where(tagged).select("touchpoint_key", "utm_campaign")
+
+    # -------------------------------------------------------------- history
+    @cached_property
+    def person_lifecycle(self) -> DataFrame:
+        exports = self.raw("crm_contact_history"), self.raw("crm_lead_history")
+        return self._keep(history.lifecycle_history(self.person_merge, *exports), "person_lifecycle")
+
+    @cached_property
+    def person_history(self) -> DataFrame:
+        """What as-of lookups read: real versions of people, from their creation on."""
+        return self._keep(history.known_history(self.person_merge, self.person_lifecycle), "person_history")
+
+    @cached_property
+    def person_as_of_lookup(self) -> DataFrame:
+        return self._keep(history.as_of_person_lookup(self.unified_touchpoints, self.person_history), "person_as_of_lookup")
 
     # ---------------------------------------------------------- attribution
     @cached_property
@@ -265,16 +286,13 @@ class Model:
         return features.conversion_labels(self.person_scoring_features, self.stage_transitions)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh folder under the checkpoint directory and read it back."""
-    spark = df.sparkSession
-    path = scratch_dir(spark, label)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def publish(df: DataFrame, release: Release, name: str) -> DataFrame:
+    """Check the declared schema of a published table, write it in its layout, and return it as written."""
+    return release.write(name, enforce_contract(df, PUBLISHED[name]), *LAYOUT.get(name, ()))
 
 
 def model(spark: SparkSession, root: str, **kw) -> Model:
     return Model(spark, root, **kw)
 
 
-__all__ = ["DEFAULT_RUN_DATE", "DEFAULT_RUN_TS", "Model", "materialize", "model"]
+__all__ = ["DEFAULT_RUN_DATE", "DEFAULT_RUN_TS", "Model", "materialize", "model", "publish"]

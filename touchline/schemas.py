@@ -108,6 +108,7 @@ RAW_VERSIONS = {
     "crm_contact_history": columns(
         "Id string, SnapshotAt timestamp_ntz, AccountId string, Status string, Title string, IsDeleted boolean"
     ),
+    "crm_lead_history": columns("Id string, SnapshotAt timestamp_ntz, Status string, Title string, IsDeleted boolean"),
     "linkedin_campaign_history": columns(
         "id bigint, last_modified_time timestamp_ntz, account_id bigint, name string, status string, "
         "objective_type string, daily_budget_amount decimal(18,2), daily_budget_currency_code string, "
@@ -213,17 +214,17 @@ PUBLISHED = {
     "account_signals": ACCOUNT_SIGNALS,
 }
 
-# Layout of each published table: range-clustering keys and partition columns.
+# Layout of each published table: range-clustering keys, and the column by whose values it is stored in parts.
 LAYOUT = {
-    "unified_accounts": (["account_id"], []),
-    "unified_persons": (["account_id", "person_id"], []),
-    "unified_opportunities": (["account_id", "opportunity_id"], []),
-    "unified_campaigns": (["campaign_key"], []),
-    "unified_channels": (["channel_id"], []),
-    "daily_ad_spend": (["campaign_key", "spend_date"], []),
-    "stage_transitions": (["person_id", "transitioned_at"], []),
-    "unified_touchpoints": (["person_id", "touchpoint_at"], []),
-    "linear_attribution": (["opportunity_id", "campaign_key"], []),
-    "person_scoring_features": (["as_of_date", "person_id"], ["as_of_date"]),
-    "account_signals": (["as_of_date", "account_id"], ["as_of_date"]),
+    "unified_accounts": (["account_id"], None),
+    "unified_persons": (["account_id", "person_id"], None),
+    "unified_opportunities": (["account_id", "opportunity_id"], None),
+    "unified_campaigns": (["campaign_key"], None),
+    "unified_channels": (["channel_id"], None),
+    "daily_ad_spend": (["campaign_key", "spend_date"], None),
+    "stage_transitions": (["person_id", "transitioned_at"], None),
+    "unified_touchpoints": (["person_id", "touchpoint_at"], None),
+    "linear_attribution": (["opportunity_id", "campaign_key"], None),
+    "person_scoring_features": (["as_of_date", "person_id"], "as_of_date"),
+    "account_signals": (["as_of_date", "account_id"], "as_of_date"),
 }

@@ -15,7 +15,7 @@ from touchline.sources.sinks import (
     publish_view,
     read_table,
     scratch_dir,
-    upsert_partitions,
+    upsert_by_key,
     write_clustered,
     write_table,
 )
@@ -33,7 +33,7 @@ __all__ = [
     "read_source",
     "read_table",
     "scratch_dir",
-    "upsert_partitions",
+    "upsert_by_key",
     "write_clustered",
     "write_table",
 ]

@@ -3,17 +3,27 @@
 Full refreshes never replace a table in place.  Each run writes a new version
 folder ``<path>/v=<token>`` and readers take the newest version that Spark
 committed (it holds ``_SUCCESS``), so a failed run leaves the previous
-version readable and a rerun simply adds an equal version.
+version readable and a rerun simply adds an equal version.  Tables that must
+change together, or in part, are written as a ``Release``.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.functions import col_of
+
+
+_SESSION = uuid.uuid4().hex[:12]
+_made: set[str] = set()
+
 
 class ContractError(ValueError):
     """A table does not match its declared columns."""
@@ -65,17 +75,30 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the session's shared checkpoint directory.
+    """A fresh folder name under the session's shared checkpoint directory.
 
     ``spark.checkpoint.dir`` must name storage that the driver and all
     executors share; without it the call fails, since a local folder would
-    leave each executor's part on its own disk.
+    leave each executor's part on its own disk.  All of a session's scratch lies in one
+    folder, made here, which the file system deletes when the session's JVM ends.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    own = f"{root.rstrip('/')}/scratch-{spark.sparkContext.applicationId}-{_SESSION}"
+    fs, p = _fs(spark, own)
+    if own not in _made and fs.mkdirs(p):
+        fs.deleteOnExit(p)
+        _made.add(own)
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{root.rstrip('/')}/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
+    return f"{own}/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh scratch folder and read it back, which cuts its lineage."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -94,31 +117,22 @@ def write_clustered(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    cluster_by: list[str] | None = None,
-    partition_by: list[str] | None = None,
-) -> str:
-    """Full refresh of a published table as a new committed version; returns its folder."""
+def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> str:
+    """Full refresh of a table as a new committed version; returns its folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     target = f"{path.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
-    out = write_clustered(df, cluster_by) if cluster_by else df
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    (write_clustered(df, cluster_by) if cluster_by else df).write.mode("errorifexists").parquet(target)
     return target
 
 
-def _newest_version(spark: SparkSession, path: str) -> str | None:
+def _newest_version(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:
     fs, p = _fs(spark, path)
     versions = []
     if fs.exists(p):
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith("v=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), marker)
             ):
                 versions.append(name)
     return f"{path.rstrip('/')}/{max(versions)}" if versions else None
@@ -132,60 +146,120 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(newest)
 
 
-def write_release(tables: dict[str, DataFrame], path: str, cluster_by: dict[str, list[str]]) -> None:
-    """Write tables that belong together; readers see all of them from the moment the last one is complete."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    target = f"{path.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
-    for name, df in tables.items():
-        write_clustered(df, cluster_by[name]).write.mode("errorifexists").parquet(f"{target}/{name}")
-    fs, marker = _fs(next(iter(tables.values())).sparkSession, f"{target}/_SUCCESS")
-    fs.create(marker).close()
+class Release:
+    """Tables of one folder that change together: readers see all of them from ``commit`` on, and none before.
 
+    A release is a version folder. Its marker, written last, says which folders hold each table, so a table can be
+    replaced in part: partitions that a release doesn't write stay where an earlier one put them.
+    """
 
-def read_release(spark: SparkSession, path: str, *names: str) -> list[DataFrame] | None:
-    """The named tables of the newest complete release, or None where there is none yet."""
-    newest = _newest_version(spark, path)
-    return newest and [spark.read.parquet(f"{newest}/{name}") for name in names]
-
-
-def upsert_partitions(
-    spark: SparkSession,
-    target: str,
-    batch: DataFrame,
-    keys: list[str],
-    partition_col: str,
-    cluster_by: list[str] | None = None,
-) -> None:
-    """Replace rows of ``batch`` by key and rewrite only the partitions it touches.
-
-    For every partition value in the batch the new content is the stored rows
-    of that partition whose key is not in the batch, plus the batch.  The
-    result is staged in a fresh folder first, because it is computed from the
-    very partitions it replaces; then a dynamic partition overwrite swaps in
-    only those partitions.  Other partitions and their audit columns are not
-    touched.  Each partition is replaced as a whole, so rerunning after a stop
-    converges to the same table.
+    def __init__(self, spark: SparkSession, path: str):
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        self.spark, self.path, self.version = spark, path.rstrip("/"), f"v={stamp}-{uuid.uuid4().hex[:8]}"
+        self.tables = _released(spark, path) or {}
+
+    def write(self, name: str, df: DataFrame, cluster_by: list[str] | None = None, part_by: Column | str | None = None, parts: list[str] | None = None) -> DataFrame:
+        """Write a table and return it as written.
+
+        With ``part_by`` it is stored by the values of that column or expression, and ``parts`` limits what it replaces to these values: rows
+        of ``df`` take the place of theirs, also where there are none.
+        """
+        folder = f"{self.version}/{name}"
+        if part_by is not None:
+            # Rows of a part lie together, so each part gets few files.
+            out = write_clustered(df.withColumn("_part", col_of(part_by).cast("string")), ["_part", *(cluster_by or [])])
+            out.write.mode("errorifexists").partitionBy("_part").parquet(f"{self.path}/{folder}")
+            fs, p = _fs(self.spark, f"{self.path}/{folder}")
+            found = [x.getPath().getName() for x in fs.listStatus(p)]
+            written = {unquote(x.partition("=")[2]): f"{folder}/{x}" for x in found if x.startswith("_part=")}
+            stored = self.tables.get(name, {"parts": {}})["parts"] if parts is not None else {}
+            written |= {k: v for k, v in stored.items() if k not in set(parts or ())}
+        else:
+            out = write_clustered(df, cluster_by) if cluster_by else df
+            out.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+            written = {"": folder}
+        self.tables[name] = {"schema": df.schema.json(), "parts": written}
+        return _read_parts(self.spark, self.path, self.tables[name])
+
+    def commit(self) -> None:
+        fs, marker = _fs(self.spark, f"{self.path}/{self.version}/{_MARKER}")
+        _, draft = _fs(self.spark, f"{self.path}/{self.version}/.draft")
+        out = fs.create(draft)
+        out.write(json.dumps(self.tables).encode())
+        out.close()
+        if not fs.rename(draft, marker):
+            raise OSError(f"can't complete the release {self.version}")
+
+
+_MARKER = "_RELEASE"
+
+
+def _released(spark: SparkSession, path: str) -> dict | None:
+    """What the newest complete release says of its tables."""
+    newest = _newest_version(spark, path, _MARKER)
+    return newest and _marker(spark, newest)
+
+
+def _marker(spark: SparkSession, version: str) -> dict:
+    fs, marker = _fs(spark, f"{version}/{_MARKER}")
+    stream = fs.open(marker)
+    try:
+        return json.loads(bytes(spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)))
+    finally:
+        stream.close()
+
+
+def _read_parts(spark: SparkSession, path: str, table: dict, parts: list[str] | None = None) -> DataFrame:
+    folders = [f"{path.rstrip('/')}/{v}" for k, v in table["parts"].items() if parts is None or k in set(parts)]
+    schema = T.StructType.fromJson(json.loads(table["schema"]))
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def read_release(spark: SparkSession, path: str, *names: str, parts: list[str] | None = None) -> list[DataFrame] | None:
+    """The named tables of the newest complete release, or None where there is none yet; ``parts`` limits them to these partitions."""
+    tables = _released(spark, path)
+    return tables and [_read_parts(spark, path, tables[name], parts) for name in names]
+
+
+def upsert_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], part_by: str, cluster_by: list[str] | None = None) -> DataFrame:
+    """Replace the rows of ``batch`` by key in the table at ``path``, and return the table.
+
+    Stored rows whose key is in the batch go; all others stay as they are, with their load times. Only partitions (values of
+    ``part_by``) that the batch has rows in are written again. A key belongs to one partition. All of them count from one marker on,
+    so a run that stops leaves the table as it was. A table that isn't there yet is made of the batch.
     """
-    stage = scratch_dir(spark, "upsert-stage")
-    fs, p = _fs(spark, target)
-    # Only a missing folder is an empty table; any other failure to read it must stop the run.
-    stored = spark.read.parquet(target) if fs.exists(p) else None
-    if stored is not None:
-        guard_schema_change(stored.select(*batch.columns).schema, batch.schema)
-        parts = batch.select(partition_col).distinct()
-        kept = stored.join(parts, partition_col, "left_semi").join(
-            batch.select(*keys), keys, "left_anti"
-        )
-        merged = kept.select(*batch.columns).unionByName(batch)
-    else:
-        merged = batch
-    out = write_clustered(merged, cluster_by) if cluster_by else merged
-    out.write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
-    if not batch.isEmpty():
-        staged = spark.read.parquet(stage).select(*batch.columns)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target)
-    fs, p = _fs(spark, stage)
-    fs.delete(p, True)
+    stored = read_release(spark, path, "rows")
+    touched = [r[0] for r in batch.select(F.coalesce(F.col(part_by).cast("string"), F.lit(_NO_VALUE))).distinct().collect()]
+    if stored and not touched:
+        return stored[0]
+    if stored:
+        guard_schema_change(stored[0].schema, batch.schema)
+        old = read_release(spark, path, "rows", parts=touched)[0]
+        batch = old.join(batch.select(*keys), keys, "left_anti").select(*batch.columns).unionByName(batch)
+    release = Release(spark, path)
+    out = release.write("rows", batch, cluster_by, part_by, touched)
+    release.commit()
+    return out
+
+
+#: How Spark names the partition of rows without a value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def superseded_versions(spark: SparkSession, path: str, keep: int = 3) -> list[str]:
+    """Version folders under ``path`` that neither the newest ``keep`` complete versions nor their partitions need.
+
+    Nothing is deleted here: readers that started earlier may still use them. Hand the list to the storage's own clean-up, with a
+    delay longer than any reader runs. Versions newer than the newest complete one belong to runs that may still be going on.
+    """
+    fs, p = _fs(spark, path)
+    names = sorted(x.getPath().getName() for x in fs.listStatus(p)) if fs.exists(p) else []
+    complete = [n for n in names if n.startswith("v=") and any(fs.exists(_fs(spark, f"{path}/{n}/{m}")[1]) for m in ("_SUCCESS", _MARKER))]
+    needed = set(complete[-keep:])
+    for n in complete[-keep:]:
+        if fs.exists(_fs(spark, f"{path}/{n}/{_MARKER}")[1]):
+            needed |= {part.partition("/")[0] for table in _marker(spark, f"{path}/{n}").values() for part in table["parts"].values()}
+    return [f"{path.rstrip('/')}/{n}" for n in names if n.startswith("v=") and n not in needed and complete and n < complete[-1]]
 
 
 def append_batch(df: DataFrame, path: str, partition_by: str, cluster_by: list[str]) -> None:
@@ -211,18 +285,20 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 __all__ = [
-    "append_batch",
-    "read_batches",
     "ContractError",
+    "Release",
+    "append_batch",
     "contract_problems",
     "enforce_contract",
     "guard_schema_change",
+    "materialize",
     "publish_view",
+    "read_batches",
     "read_release",
     "read_table",
     "scratch_dir",
-    "upsert_partitions",
+    "superseded_versions",
+    "upsert_by_key",
     "write_clustered",
-    "write_release",
     "write_table",
 ]
