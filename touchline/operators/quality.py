@@ -1,12 +1,12 @@
 """Data-quality checks.  Each returns its violating rows, so an empty result passes.
 
 Checks stay lazy DataFrames; only ``quality_report`` collapses a whole suite
-into one small status table, computed by a single Spark job.
+into one small status table, for which it reads each table once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -248,74 +248,77 @@ def metric_bounds_check(report: DataFrame) -> DataFrame:
 
 @dataclass
 class Check:
-    """One declared test: a name, the table it guards, and a frame of its failures."""
+    """A test of its own: a name, the table it guards, and a frame of its failures."""
 
     name: str
     table: str
-    kind: str
     failures: DataFrame
     severity: str = "error"
-    count_column: str | None = field(default=None)
 
 
 @dataclass
-class NotNullChecks:
-    """All not-NULL tests of one table, counted by a single aggregation."""
+class Rule:
+    """A declared test of columns: ``not_null``, ``unique``, ``unique_combination``, ``accepted_values`` or ``relationships``.
+
+    ``values`` are those accepted, ``parent`` is the table and column that must hold each value, and ``where``
+    limits the test to some rows.
+    """
 
+    name: str
     table: str
-    frame: DataFrame
-    columns: list[tuple[str, str]]  # (column, severity)
+    kind: str
+    columns: list[str]
+    severity: str = "error"
+    values: list[str] | None = None
+    parent: tuple[str, str] | None = None
+    where: Column | None = None
+
+    def applies(self) -> Column:
+        """Whether a row counts: all rows for combinations, rows at fault for NULLs and values, rows with a value for the others."""
+        c = F.col(self.columns[0])
+        test = {
+            "not_null": lambda: c.isNull(),
+            "unique_combination": lambda: F.lit(True),
+            "accepted_values": lambda: c.isNotNull() & ~c.isin(*self.values),
+        }.get(self.kind, c.isNotNull)()
+        return test if self.where is None else test & self.where
+
+
+def rule_failures(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
+    """``rule`` (its place in the list) and ``failures`` of each rule that has any.
+
+    Each table is read once, however many rules name it. A row turns into one entry per rule that it counts for: the rule and the
+    values tested. Entries of all tables meet in one grouped count, where a unique value fails if it has several rows, and a child's value
+    if no row of its parent table has it. Equal entries are added up before the shuffle.
+    """
 
-    def report_rows(self) -> DataFrame:
-        agg = self.frame.agg(
-            *[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"_{i}") for i, (c, _) in enumerate(self.columns)]
-        )
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(f"not_null_{self.table}_{c}").alias("test_name"),
-                    F.lit(sev).alias("severity"),
-                    F.col(f"_{i}").alias("failures"),
-                )
-                for i, (c, sev) in enumerate(self.columns)
-            ]
-        )
-        return agg.select(F.explode(rows).alias("_r")).select(
-            "_r.test_name",
-            F.lit(self.table).alias("table_name"),
-            F.lit("not_null").alias("test_type"),
-            "_r.severity",
-            "_r.failures",
-        )
+    def entry(i: int, counts: Column, columns: list[str], parent: int) -> Column:
+        return F.when(counts, F.struct(F.lit(i).alias("rule"), F.array(*(F.col(c).cast("string") for c in columns)).alias("value"), F.lit(parent).alias("parent")))
 
+    parts = []
+    for name, df in tables.items():
+        entries = [entry(i, r.applies(), r.columns, 0) for i, r in enumerate(rules) if r.table == name]
+        entries += [entry(i, F.col(r.parent[1]).isNotNull(), [r.parent[1]], 1) for i, r in enumerate(rules) if r.parent and r.parent[0] == name]
+        if entries:
+            parts.append(df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("_e")).select("_e.*"))
+    met = _union(parts).groupBy("rule", "value").agg(F.sum(1 - F.col("parent")).alias("n"), F.max("parent").alias("known"))
+    of_kind = lambda *kinds: F.col("rule").isin([i for i, r in enumerate(rules) if r.kind in kinds])
+    failures = (
+        F.when(of_kind("unique", "unique_combination"), (F.col("n") > 1).cast("long"))
+        .when(of_kind("relationships"), F.when(F.col("known") == 0, F.col("n")))
+        .otherwise(F.col("n"))
+    )
+    return met.groupBy("rule").agg(F.coalesce(F.sum(failures), F.lit(0)).cast("bigint").alias("failures"))
 
-def quality_report(checks: list) -> DataFrame:
-    """One status row per test: failures counted, graded pass, warn or error.
 
-    All counts are computed by one Spark job over a union of small
-    aggregates; not-NULL tests of one table share a single aggregation, so
-    the suite costs about one pass per table rather than one per test.
-    """
-    rows = []
-    for c in checks:
-        if isinstance(c, NotNullChecks):
-            rows.append(c.report_rows())
-            continue
-        if c.count_column:
-            n = F.coalesce(F.sum(c.count_column), F.lit(0))
-        else:
-            n = F.count(F.lit(1))
-        rows.append(
-            c.failures.agg(n.cast("bigint").alias("failures")).select(
-                F.lit(c.name).alias("test_name"),
-                F.lit(c.table).alias("table_name"),
-                F.lit(c.kind).alias("test_type"),
-                F.lit(c.severity).alias("severity"),
-                "failures",
-            )
-        )
-    out = _union(rows)
-    return out.withColumn(
-        "status",
-        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")),
+def quality_report(spark: SparkSession, tables: dict[str, DataFrame], rules: list[Rule], checks: list[Check] = ()) -> DataFrame:
+    """One status row per test: failures counted, graded pass, warn or error."""
+    named = spark.createDataFrame(
+        [(i, r.name, r.table, r.kind, r.severity) for i, r in enumerate(rules)],
+        "rule int, test_name string, table_name string, test_type string, severity string",
     )
+    rows = [named.join(rule_failures(tables, rules), "rule", "left").withColumn("failures", F.coalesce("failures", F.lit(0))).drop("rule")]
+    for c in checks:
+        names = {"test_name": c.name, "table_name": c.table, "test_type": "singular", "severity": c.severity}
+        rows.append(c.failures.agg(F.count(F.lit(1)).alias("failures")).select(*(F.lit(v).alias(k) for k, v in names.items()), "failures"))
+    return _union(rows).withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import date_lit, ts_lit
-from touchline.operators import features, history, quality
+from touchline.operators import features, history
 from touchline.plans import suite
 from touchline.plans.model import DEFAULT_RUN_DATE, DEFAULT_RUN_TS, Model
 from touchline.schemas import PERSON_FEATURES
@@ -80,7 +80,7 @@ def daily_full_build(
         getattr(m, name)
     mart, report = m.linear_attribution, None
     if run_tests:
-        report = m._release.write("quality_report", quality.quality_report(suite.declared_checks(m)))
+        report = m._release.write("quality_report", suite.declared_report(m))
     m.commit()
     return mart, report
 

@@ -416,7 +416,7 @@ def metric_bounds_check(spark: SparkSession, root: str) -> DataFrame:
 def quality_test_suite(spark: SparkSession, root: str) -> DataFrame:
     """Every declared data test graded pass, warn or error."""
     m = _m(spark, root)
-    return quality.quality_report(suite.declared_checks(m, m.person_scoring_features))
+    return suite.declared_report(m, m.person_scoring_features)
 
 
 # --------------------------------------------------------------- monitoring

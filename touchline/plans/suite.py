@@ -7,10 +7,10 @@ weight, feature leakage and SCD2 checks.  Three tests only warn.
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from touchline.operators import quality as q
-from touchline.operators.quality import Check
+from touchline.operators.quality import Check, Rule
 
 LEAD_STATUSES = ["New", "Working", "Nurturing", "MQL", "Qualified", "Unqualified", "Converted"]
 PLATFORMS = ["salesforce", "google_ads"]
@@ -80,70 +80,43 @@ UNIQUE_COMBINATIONS = {
 }
 
 
-def declared_checks(m, features=None) -> list[Check]:
-    """All declared tests over the tables of ``m`` (a ``Model``)."""
-    names = (set(NOT_NULL) | set(UNIQUE) | set(UNIQUE_COMBINATIONS)) - {"person_scoring_features"}
-    t = {name: getattr(m, name) for name in names}
-    if features is not None:
-        t["person_scoring_features"] = features
-    checks: list = []
-    for table, cols in NOT_NULL.items():
-        if table not in t:
-            continue
-        spec = [(c, "error") for c in cols] + [(c, "warn") for c in NOT_NULL_WARN.get(table, [])]
-        checks.append(q.NotNullChecks(table, t[table], spec))
-    for table, cols in UNIQUE.items():
-        for c in cols:
-            checks.append(
-                Check(f"unique_{table}_{c}", table, "unique", q.unique_violations(t, [(table, c)]))
-            )
-    for table, cols in UNIQUE_COMBINATIONS.items():
-        if table not in t:
-            continue
-        checks.append(
-            Check(
-                f"unique_combination_{table}",
-                table,
-                "unique_combination",
-                q.unique_combination_violations(t[table], table, cols),
-            )
-        )
-    checks += [
-        Check("accepted_values_stage_leads_lead_status", "stage_leads", "accepted_values",
-              q.accepted_value_violations(m.stage_leads, "stage_leads", "lead_status", LEAD_STATUSES),
-              count_column="occurrences"),
-        Check("accepted_values_ad_platform_rollup_platform", "ad_platform_rollup", "accepted_values",
-              q.accepted_value_violations(m.ad_platform_rollup, "ad_platform_rollup", "platform", ["google_ads"]),
-              count_column="occurrences"),
-        Check("accepted_values_unified_campaigns_platform", "unified_campaigns", "accepted_values",
-              q.accepted_value_violations(m.unified_campaigns, "unified_campaigns", "platform", PLATFORMS),
-              count_column="occurrences"),
-        Check("accepted_values_unified_touchpoints_touchpoint_type", "unified_touchpoints", "accepted_values",
-              q.accepted_value_violations(m.unified_touchpoints, "unified_touchpoints", "touchpoint_type", TOUCH_TYPES),
-              "warn", count_column="occurrences"),
-        Check("relationships_stage_campaign_members_lead_id", "stage_campaign_members", "relationships",
-              q.relationship_violations(m.stage_campaign_members, "stage_campaign_members", "lead_id", m.stage_leads, "lead_id"),
-              count_column="occurrences"),
-        Check("relationships_stage_campaign_members_contact_id", "stage_campaign_members", "relationships",
-              q.relationship_violations(m.stage_campaign_members, "stage_campaign_members", "contact_id", m.stage_contacts, "contact_id"),
-              count_column="occurrences"),
-        Check("relationships_unified_persons_account_id", "unified_persons", "relationships",
-              q.relationship_violations(m.unified_persons, "unified_persons", "account_id", m.unified_accounts, "account_id"),
-              count_column="occurrences"),
-        Check("relationships_unified_opportunities_account_id", "unified_opportunities", "relationships",
-              q.relationship_violations(m.unified_opportunities, "unified_opportunities", "account_id", m.unified_accounts, "account_id"),
-              count_column="occurrences"),
-        Check("relationships_daily_ad_spend_campaign_key", "daily_ad_spend", "relationships",
-              q.relationship_violations(m.daily_ad_spend, "daily_ad_spend", "campaign_key", m.unified_campaigns, "campaign_key"),
-              "warn", count_column="occurrences"),
-        Check("attribution_weights_sum_to_one", "linear_attribution", "singular",
-              q.attribution_weight_check(m.linear_attribution)),
-        Check("scd2_no_overlapping_ranges", "unified_persons", "singular",
-              q.scd2_history_check(m.unified_persons)),
+# Columns whose values are listed: table, column, values, severity.
+ACCEPTED = [
+    ("stage_leads", "lead_status", LEAD_STATUSES, "error"),
+    ("ad_platform_rollup", "platform", ["google_ads"], "error"),
+    ("unified_campaigns", "platform", PLATFORMS, "error"),
+    ("unified_touchpoints", "touchpoint_type", TOUCH_TYPES, "warn"),
+]
+# Columns whose values another table must hold: table, column, that table and its column, severity.
+RELATIONSHIPS = [
+    ("stage_campaign_members", "lead_id", ("stage_leads", "lead_id"), "error"),
+    ("stage_campaign_members", "contact_id", ("stage_contacts", "contact_id"), "error"),
+    ("unified_persons", "account_id", ("unified_accounts", "account_id"), "error"),
+    ("unified_opportunities", "account_id", ("unified_accounts", "account_id"), "error"),
+    ("daily_ad_spend", "campaign_key", ("unified_campaigns", "campaign_key"), "warn"),
+]
+
+
+def declared_rules() -> list[Rule]:
+    """All declared tests of columns."""
+    rules = []
+    for kind, declared, severity in (("not_null", NOT_NULL, "error"), ("not_null", NOT_NULL_WARN, "warn"), ("unique", UNIQUE, "error")):
+        rules += [Rule(f"{kind}_{table}_{c}", table, kind, [c], severity) for table, columns in declared.items() for c in columns]
+    rules += [Rule(f"unique_combination_{table}", table, "unique_combination", columns) for table, columns in UNIQUE_COMBINATIONS.items()]
+    rules += [Rule(f"accepted_values_{table}_{c}", table, "accepted_values", [c], severity, values=values) for table, c, values, severity in ACCEPTED]
+    rules += [Rule(f"relationships_{table}_{c}", table, "relationships", [c], severity, parent=parent) for table, c, parent, severity in RELATIONSHIPS]
+    return rules
+
+
+def declared_report(m, features=None) -> DataFrame:
+    """The status of all declared tests over the tables of ``m`` (a ``Model``), and of those on ``features`` if given."""
+    rules = [r for r in declared_rules() if features is not None or r.table != "person_scoring_features"]
+    names = {r.table for r in rules} | {r.parent[0] for r in rules if r.parent}
+    tables = {name: features if name == "person_scoring_features" else getattr(m, name) for name in sorted(names)}
+    checks = [
+        Check("attribution_weights_sum_to_one", "linear_attribution", q.attribution_weight_check(m.linear_attribution)),
+        Check("scd2_no_overlapping_ranges", "unified_persons", q.scd2_history_check(m.unified_persons)),
     ]
     if features is not None:
-        checks.append(
-            Check("no_future_leakage_in_features", "person_scoring_features", "singular",
-                  q.feature_leakage_check(features, m.unified_touchpoints))
-        )
-    return checks
+        checks.append(Check("no_future_leakage_in_features", "person_scoring_features", q.feature_leakage_check(features, m.unified_touchpoints)))
+    return q.quality_report(m.spark, tables, rules, checks)
