@@ -2,6 +2,7 @@
 
 import pytest
 
+from touchline.operators.touchpoints import sequence_touchpoints
 from touchline.plans.model import Model
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -21,6 +22,13 @@ def test_timeline_and_attribution_plans(spark, small, name):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+def test_web_hits_meet_identities_once(spark, small):
+    m = Model(spark, small)
+    written = [line for line in _plan(m.unordered_touchpoints).splitlines() if "FileScan" in line and "page_location" in line]
+    assert len(written) == 1
+    assert "ga4_event" not in _plan(sequence_touchpoints(m.keyed_touchpoints, m.run_ts))
+
+
 @pytest.mark.parametrize("name", ["person_scoring_features", "account_signals"])
 def test_feature_plans_only_cross_the_one_row_bounds(spark, small, name):
     m = Model(spark, small, materialize=False)

@@ -266,6 +266,17 @@ def test_raw_load_rejects_a_file_with_an_extra_or_mistyped_column(spark, small):
         with pytest.raises(ContractError):
             read_source(spark, f"{root}/{name}", "crm_campaign")
     assert read_source(spark, f"{small}/crm_campaign.parquet", "crm_campaign").count() == good.count()
+    good.repartition(9).write.parquet(f"{root}/many files")
+    assert read_source(spark, f"{root}/many files", "crm_campaign").count() == good.count()
+
+
+def test_one_file_of_each_schema_is_looked_at(spark):
+    from touchline.sources.raw import _kinds_of_files
+
+    path = scratch_dir(spark, "kinds")
+    spark.range(40).repartition(20).write.parquet(path)
+    spark.range(4).selectExpr("cast(id as int) as id").repartition(4).write.mode("append").parquet(path)
+    assert len(_kinds_of_files(spark, spark.read.parquet(path).inputFiles())) == 2
 
 
 def test_csv_export_loads_with_declared_types_and_empty_fields_as_null(spark):

@@ -45,6 +45,7 @@ class Model:
         self.run_ts_value = run_ts
         self.run_date_value = run_date
         self.lookback_days = lookback_days
+        self._landed: dict[str, DataFrame] = {}
 
     # ------------------------------------------------------------ literals
     @property
@@ -74,7 +75,10 @@ class Model:
         return Release(self.spark, scratch_dir(self.spark, "published"))
 
     def raw(self, table: str) -> DataFrame:
-        return read_source(self.spark, f"{self.root}/{table}.parquet", table)
+        """A landed table, whose files are checked the first time."""
+        if table not in self._landed:
+            self._landed[table] = read_source(self.spark, f"{self.root}/{table}.parquet", table)
+        return self._landed[table]
 
     # ------------------------------------------------------------- staging
     @cached_property

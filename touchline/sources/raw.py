@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,35 @@ def _check(table: str, actual: T.StructType, declared: T.StructType) -> None:
         raise ContractError(f"raw table {table} does not match its declared schema: {problems}")
 
 
+def _kinds_of_files(spark: SparkSession, files: list[str]) -> list[str]:
+    """One file of each distinct schema. Tasks read the footers; only schemas that differ come back."""
+
+    def footers(batches):
+        import pyarrow as pa
+        from pyarrow import fs, parquet
+
+        found = {}
+        for batch in batches:
+            for file in batch.column(0).to_pylist():
+                storage, path = fs.FileSystem.from_uri(file)
+                with storage.open_input_file(path) as opened:
+                    schema = parquet.read_schema(opened)
+                found.setdefault(schema.to_string(show_field_metadata=False, show_schema_metadata=False), file)
+        yield pa.RecordBatch.from_pydict({"schema": pa.array(found, pa.string()), "file": pa.array(found.values(), pa.string())})
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string")
+    return [r.file for r in listed.mapInArrow(footers, "schema string, file string").groupBy("schema").agg(F.min("file").alias("file")).collect()]
+
+
+def _readable_in_tasks(file: str) -> bool:
+    """Whether Arrow knows the kind of storage; some, such as viewfs, only the JVM reads."""
+    try:
+        arrow_fs.FileSystem.from_uri(file)
+    except (pa.ArrowInvalid, OSError):
+        return False
+    return True
+
+
 def read_source(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Scan one landed Parquet table and fail on a missing, extra or mistyped column.
 
@@ -35,7 +67,8 @@ def read_source(spark: SparkSession, path: str, table: str) -> DataFrame:
     if len(files) > 1:
         # Spark takes one file's schema for all and fills what another lacks with NULLs, so look at each footer.
         with ThreadPoolExecutor(32) as pool:
-            for schema in pool.map(lambda file: spark.read.parquet(file).schema, files):
+            kinds = _kinds_of_files(spark, files) if _readable_in_tasks(files[0]) else files
+            for schema in pool.map(lambda file: spark.read.parquet(unquote(file)).schema, kinds):
                 _check(table, schema, declared)
     return df.select(*declared.fieldNames())
 
