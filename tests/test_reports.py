@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.operators import ads, history, integration, marts
+from touchline.operators import ads, history, integration, marts, monitoring
 from touchline.plans.incremental import extend_attribution
 from touchline.plans.model import Model
 from touchline.schemas import RAW, RAW_VERSIONS
@@ -185,3 +185,36 @@ def test_changes_spread_to_the_deals_they_affect(spark, small):
     assert run(**login, **moved, gads_campaign_history=lambda rows: rows.withColumn("name", F.concat("name", F.lit(" x")))) < everything | wrote
     capitals = {"ga4_event": lambda hits: login["ga4_event"](hits).withColumn("utm_medium", F.when(F.col("utm_medium") == "cpc", F.when(F.col("event_timestamp") < F.lit("2025-03-01").cast("timestamp_ntz"), "CPC").otherwise("cpc")).otherwise(F.col("utm_medium")))}
     assert run(**capitals)
+
+
+def test_category_shares_against_a_baseline(spark):
+    counts = spark.createDataFrame([("a", True, 3), ("a", False, 1), ("a", False, 1), (None, True, 1), ("old", False, 2)], "category string, is_current boolean, n long")
+    got = monitoring.category_drift(counts)
+    assert rows(got, *got.columns) == sorted([("a", 3, 2, 0.75, 0.5, 0.25, False), (None, 1, 0, 0.25, 0.0, 0.25, True), ("old", 0, 2, 0.0, 0.5, -0.5, False)], key=repr)
+    got = monitoring.category_drift(counts.where("is_current"))
+    assert rows(got, "category", "baseline_share", "share_change", "is_new") == sorted([("a", None, None, True), (None, None, None, True)], key=repr)
+
+
+def test_traffic_counts_visitors_once_per_channel_and_tag(spark):
+    visits = [("c1", "g", "cpc", "t", 2, True), ("c1", "g", "cpc", "t", 1, False), ("c2", "g", "cpc", "t", 0, None), ("c1", "g", "cpc", None, 5, False), ("c3", None, None, None, None, True)]
+    sessions = spark.createDataFrame(visits, "user_pseudo_id string, utm_source string, utm_medium string, utm_campaign string, page_view_count long, has_conversion boolean")
+    identity = spark.createDataFrame([("c1", "p1"), ("c1", "p2"), ("c2", None)], "user_pseudo_id string, person_id string")
+    channels = spark.createDataFrame([("g", "cpc", "Paid Search"), (None, None, "Direct")], "utm_source string, utm_medium string, channel_name string")
+    got = marts.channel_traffic(sessions, identity, channels)
+    assert rows(got, *got.columns) == [("Direct", None, 1, 1, 0, 0, 1), ("Paid Search", "t", 3, 2, 1, 3, 1), ("Paid Search", None, 1, 1, 1, 5, 0)]
+
+
+def test_journey_marks_touches_before_milestones(spark):
+    touch = "touchpoint_key string, person_id string, account_id string, campaign_key string, channel_id string, touchpoint_at timestamp_ntz, touchpoint_type string, page_url string, touchpoint_sequence long, days_since_previous_touchpoint long"
+    touches = spark.createDataFrame([("t1", "p1", "a1", None, "d", at(1), "page_view", "/a", 1, None), ("t2", "p1", "a1", "k", "d", at(4), "page_view", "/b", 2, 3), ("t3", "p2", None, None, "x", at(1), "page_view", None, 1, None)], touch)
+    people = spark.createDataFrame([("p1", "Ann", None, "a@x", "MQL", True), ("p2", None, None, None, None, True)], "person_id string, first_name string, last_name string, email string, person_status string, is_current boolean")
+    accounts = spark.createDataFrame([("a1", "Acme")], "account_id string, account_name string")
+    campaigns = spark.createDataFrame([("k", "Spring")], "campaign_key string, campaign_name string")
+    channels = spark.createDataFrame([("d", "Direct")], "channel_id string, channel_name string")
+    steps = spark.createDataFrame([("p1", "MQL", at(3)), ("p1", "MQL", at(9))], "person_id string, to_stage string, transitioned_at timestamp_ntz")
+    deals = spark.createDataFrame([("o2", "a1", at(7), Decimal(9)), ("o1", "a1", at(5), Decimal(7))], "opportunity_id string, account_id string, created_at timestamp_ntz, deal_amount decimal(18,2)")
+    got = marts.person_journey(touches, people, accounts, campaigns, channels, steps, deals)
+    columns = ["touchpoint_key", "person_name", "account_name", "campaign_name", "channel_name", "is_pre_mql", "is_pre_opportunity", "opportunity_id", "deal_amount"]
+    assert rows(got, *columns) == [
+        ("t1", "Ann", "Acme", None, "Direct", True, True, "o1", Decimal(7)), ("t2", "Ann", "Acme", "Spring", "Direct", False, True, "o1", Decimal(7)), ("t3", "", None, None, None, False, False, None, None),
+    ]

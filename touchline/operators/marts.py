@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import epoch_micros, exact_sum
-from touchline.operators.joins import salted_join
+from touchline.operators.joins import hot_keys, salted_join
 
 
 def revenue_by_channel(attribution: DataFrame) -> DataFrame:
@@ -266,7 +266,8 @@ def person_journey(
     acct = acct.withColumnRenamed("_aid", "account_id")
     t = salted_join(touches, who, "person_id", "left", ["touchpoint_key"])
     t = salted_join(t, acct, "account_id", "left", ["touchpoint_key"])
-    t = t.join(campaigns.select("campaign_key", "campaign_name"), "campaign_key", "left")
+    # Most touches have no campaign; their NULL keys are spread.
+    t = salted_join(t, campaigns.select("campaign_key", "campaign_name"), "campaign_key", "left", ["touchpoint_key"], hot=hot_keys(touches, ["campaign_key"]))
     t = t.join(channel_names(channels), "channel_id", "left")
     opp_at = F.col("_fo.created_at")
     return t.select(
@@ -293,34 +294,30 @@ def person_journey(
 def channel_traffic(sessions: DataFrame, identity: DataFrame, channels: DataFrame) -> DataFrame:
     """Sessions, visitors, identified visitors, page views and converting sessions per channel and tag.
 
-    Anonymous visitors count fully.  The identified flag comes from one row
-    per identified cookie, so the join to sessions is a key lookup.
+    Anonymous visitors count fully.  Sessions are added up per cookie and tags before they meet anything, so a
+    shared browser with very many sessions brings few rows to the joins.
     """
     ch = channels.groupBy(
         F.coalesce("utm_source", F.lit("none")).alias("_src"),
         F.coalesce("utm_medium", F.lit("none")).alias("_med"),
     ).agg(F.min("channel_name").alias("channel_name"))
-    known = (
-        identity.where(F.col("person_id").isNotNull())
-        .select(F.col("user_pseudo_id").alias("_cookie"))
-        .distinct()
-        .withColumn("_known", F.lit(True))
-    )
-    s = sessions.join(
-        ch,
-        (F.coalesce(sessions["utm_source"], F.lit("none")) == ch["_src"])
-        & (F.coalesce(sessions["utm_medium"], F.lit("none")) == ch["_med"]),
-        "left",
+    known = identity.where(F.col("person_id").isNotNull()).select("user_pseudo_id", F.lit(True).alias("_known")).distinct()
+    visits = sessions.groupBy(
+        "user_pseudo_id", "utm_campaign", F.coalesce("utm_source", F.lit("none")).alias("_src"), F.coalesce("utm_medium", F.lit("none")).alias("_med")
+    ).agg(
+        F.count(F.lit(1)).alias("_sessions"),
+        F.sum("page_view_count").alias("_views"),
+        F.count_if(F.col("has_conversion") == F.lit(True)).alias("_converting"),
     )
-    s = s.join(known, s["user_pseudo_id"] == known["_cookie"], "left")
+    s = visits.join(known, "user_pseudo_id", "left").join(ch, ["_src", "_med"], "left")
     return s.groupBy("channel_name", "utm_campaign").agg(
-        F.count(F.lit(1)).cast("bigint").alias("session_count"),
+        F.sum("_sessions").cast("bigint").alias("session_count"),
         F.count_distinct("user_pseudo_id").cast("bigint").alias("visitor_count"),
         F.count_distinct(F.when(F.col("_known"), F.col("user_pseudo_id"))).cast("bigint").alias(
             "identified_visitor_count"
         ),
-        F.coalesce(F.sum("page_view_count"), F.lit(0)).cast("bigint").alias("page_view_count"),
-        F.count_if(F.col("has_conversion") == F.lit(True)).cast("bigint").alias("converting_session_count"),
+        F.coalesce(F.sum("_views"), F.lit(0)).cast("bigint").alias("page_view_count"),
+        F.sum("_converting").cast("bigint").alias("converting_session_count"),
     )
 
 

@@ -151,31 +151,23 @@ def null_rate_monitor(df: DataFrame, table_name: str, cols: list[str] | None = N
     )
 
 
-def category_drift(current: DataFrame, baseline: DataFrame, column: str) -> DataFrame:
-    """Category shares in a current and a baseline row set, flagging unseen values.
+def category_drift(counts: DataFrame) -> DataFrame:
+    """Category shares in current and baseline rows, flagging unseen values.
 
-    NULL is one category; the two sides are joined null-safely.
+    ``counts`` says for each ``category`` (NULL is one) how many rows are ``is_current`` and how many aren't, in
+    ``n``; categories can repeat.  It is read twice, so pass a written table or a cheap one.
     """
-    cur = current.groupBy(F.col(column).cast("string").alias("category")).agg(F.count(F.lit(1)).alias("current_count"))
-    base = baseline.groupBy(F.col(column).cast("string").alias("_bcat")).agg(F.count(F.lit(1)).alias("baseline_count"))
-    cur_total = current.agg(F.count(F.lit(1)).alias("_ct"))
-    base_total = baseline.agg(F.count(F.lit(1)).alias("_bt"))
-    joined = cur.join(base, cur["category"].eqNullSafe(base["_bcat"]), "full_outer").select(
-        F.coalesce(F.col("category"), F.col("_bcat")).alias("category"),
-        F.coalesce("current_count", F.lit(0)).cast("bigint").alias("current_count"),
-        F.coalesce("baseline_count", F.lit(0)).cast("bigint").alias("baseline_count"),
-        F.col("current_count").isNotNull().alias("_in_cur"),
-        F.col("baseline_count").isNotNull().alias("_in_base"),
-    )
-    with_totals = joined.crossJoin(F.broadcast(cur_total)).crossJoin(F.broadcast(base_total))
+    current, baseline = (F.coalesce(F.sum(F.when(F.col("is_current") == F.lit(side), F.col("n"))), F.lit(0)).cast("bigint") for side in (True, False))
+    totals = counts.agg(current.alias("_ct"), baseline.alias("_bt"))
+    each = counts.groupBy(F.col("category").cast("string").alias("category")).agg(current.alias("current_count"), baseline.alias("baseline_count"))
     cs = F.when(F.col("_ct") > 0, F.col("current_count") / F.col("_ct")).cast("double")
     bs = F.when(F.col("_bt") > 0, F.col("baseline_count") / F.col("_bt")).cast("double")
-    return with_totals.select(
+    return each.where("current_count + baseline_count > 0").crossJoin(F.broadcast(totals)).select(
         "category",
         "current_count",
         "baseline_count",
         cs.alias("current_share"),
         bs.alias("baseline_share"),
         (cs - bs).alias("share_change"),
-        (F.col("_in_cur") & ~F.col("_in_base")).alias("is_new"),
+        ((F.col("current_count") > 0) & (F.col("baseline_count") == 0)).alias("is_new"),
     )

@@ -23,7 +23,7 @@ from touchline.operators import (
     quality,
 )
 from touchline.plans import suite
-from touchline.plans.model import Model
+from touchline.plans.model import Model, materialize
 from touchline.schemas import PUBLISHED
 from touchline.sources.raw import RAW_TABLES, load_raw_tables, raw_row_counts
 
@@ -443,14 +443,10 @@ def category_drift(spark: SparkSession, root: str) -> DataFrame:
     """Event-name shares of the latest week of web hits against all earlier weeks."""
     from pyspark.sql import functions as F
 
-    events = _m(spark, root).raw("ga4_event")
-    last = events.agg(F.max(F.to_date("event_timestamp")).alias("_last"))
-    tagged = events.crossJoin(F.broadcast(last)).withColumn(
-        "_recent", F.to_date("event_timestamp") > F.date_sub("_last", 7)
-    )
-    return monitoring.category_drift(
-        tagged.where(F.col("_recent")), tagged.where(~F.col("_recent")), "event_name"
-    )
+    events = _m(spark, root).raw("ga4_event").where(F.col("event_timestamp").isNotNull())
+    daily = materialize(events.groupBy(F.col("event_name").alias("category"), F.to_date("event_timestamp").alias("_day")).agg(F.count(F.lit(1)).alias("n")), "daily-names")
+    last = F.broadcast(daily.agg(F.max("_day").alias("_last")))
+    return monitoring.category_drift(daily.crossJoin(last).withColumn("is_current", F.col("_day") > F.date_sub("_last", 7)))
 
 
 def ad_cost_anomalies(spark: SparkSession, root: str) -> DataFrame:
