@@ -56,16 +56,23 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
+def words_and_characters(text):
+    return [w for word in words(text) for w in re.findall(r"[\u0e00-\u0eff\u2e80-\u312f\u4e00-\u9fff]|[^\u0e00-\u0eff\u2e80-\u312f\u4e00-\u9fff]+", word)]
+
+
 @pytest.mark.parametrize(("least", "options"), [(1, {}), (5, {"least_words": 5})])
 def test_shared_lines_keep_the_first_and_cut_the_rest(docs, least, options):
     seen, want = set(), {}
     for key, text in sorted(texts(docs).items()):
-        kept = []
-        for line in re.findall(r"[^\n]*\n|[^\n]+$", text or ""):
-            unit = tuple(words(line))
-            if len(unit) < least or unit not in seen:
+        kept, lines = [], re.findall(r"[^\n]*\n|[^\n]+$", text or "")
+        for i, line in enumerate(lines):
+            unit, n = tuple(words_and_characters(line)), i + 1
+            few = len(unit) < least
+            while len(unit) < 5 and n < len(lines):
+                unit, n = unit + tuple(words_and_characters(lines[n])), n + 1
+            if few or unit not in seen:
                 kept.append(line)
-            seen.add(unit)
+            seen |= set() if few else {unit}
         want[key] = text and "".join(kept)
     out = line_dedup.remove_repeated_lines(docs, spans="cut", **options)
     assert out.columns == [*docs.columns, "cut"]
@@ -89,6 +96,18 @@ def test_short_shared_lines_are_cut_too(spark):
     assert texts(line_dedup.remove_repeated_lines(rows)) == {1: f"{shared}--\nfirst", 2: "--\nsecond"}
 
 
+def test_a_short_line_counts_with_what_follows_it(spark):
+    # Made-up texts: a common word as a line of its own, and a passage of short lines.
+    rows = [(1, "Yes\nhow are you today sir\nNo"), (2, "Yes\nnot so well I fear\nNo"), (3, "Oh\nYes\nhow are\nyou today sir\nWell")]
+    out = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as _cut_spans"))
+    assert texts(out) == {1: rows[0][1], 2: "Yes\nnot so well I fear\n", 3: "Oh\nyou today sir\nWell"}
+    assert out.columns == ["doc_id", "text", "_cut_spans"] and out.where("_cut_spans = 1").count() == 3
+
+
+def test_shared_lines_of_no_documents(docs):
+    assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
 @pytest.fixture(scope="module")
 def benchmark(spark, docs):
     known = texts(docs)

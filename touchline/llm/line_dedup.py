@@ -1,6 +1,7 @@
 """Passages that many documents share, removed line by line.
 
-A line's words, lower-cased and without punctuation, give its digest. Of all lines with one digest in the
+A line's words, lower-cased and without punctuation, give its digest. A short line says little by itself, so its digest
+takes in the lines after it, until it has WORDS words or the text ends. Of all lines with one digest in the
 corpus the earliest stays, by document id and place; the others are cut out of their texts. Offsets are those of
 the original text in UTF-8 bytes.
 """
@@ -18,6 +19,10 @@ from touchline.llm.storage import staged
 from touchline.llm.texts import Words, byte_view, slices
 
 
+#: Words of a digest. Characters of scripts without spaces count as words.
+WORDS = 5
+
+
 def _lines(least_words: int, unit: bytes):
     """A task that lists the lines of texts: row, place and digest."""
 
@@ -30,11 +35,13 @@ def _lines(least_words: int, unit: bytes):
                 if unit == b"\n\n":
                     ends = ends[1:][np.diff(ends) == 1]
                 cuts = np.unique(np.concatenate([offsets[i : j + 1] - offsets[i], ends]))
-                words = Words(part, offsets[i : j + 1] - offsets[i])
+                words = Words(part, offsets[i : j + 1] - offsets[i], characters=True)
                 first = np.searchsorted(words.starts, cuts)
                 long = np.flatnonzero(np.diff(first) >= least_words)
-                digests = words.joined(first[long], first[long + 1]).view(np.int64)
                 row = np.searchsorted(offsets, cuts[long] + offsets[i], "right") - 1
+                # The border after which a line has enough words, or that of its text.
+                until = np.minimum(np.maximum(np.searchsorted(first, first[long] + WORDS), long + 1), np.searchsorted(cuts, offsets[row + 1] - offsets[i]))
+                digests = words.joined(first[long], first[until]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
@@ -88,14 +95,17 @@ def remove_repeated_lines(
     ``spans`` names a further column for what was cut, an empty list where nothing was; it must be new. Null
     and empty texts stay. A text made only of repeated lines becomes empty.
     """
-    found = repeated_lines(docs, least_words, unit, key, text).toDF("_cut_id", "_cut_hash", "_cut_spans")
+    held = "_cut_spans"
+    while held in docs.columns:
+        held += "_"
+    found = repeated_lines(docs, least_words, unit, key, text).toDF("_cut_id", "_cut_hash", held)
     match = docs[key].eqNullSafe(found["_cut_id"]) & (F.xxhash64(docs[text]) == found["_cut_hash"])
-    joined = docs.join(found, match, "left").select(*(docs[c] for c in docs.columns), "_cut_spans")
+    joined = docs.join(found, match, "left").select(*(docs[c] for c in docs.columns), found[held])
     cut = joined.mapInArrow(_cut(docs.columns.index(text), len(docs.columns)), joined.schema)
     if spans:
-        empty = F.array().cast(joined.schema["_cut_spans"].dataType)
-        return cut.withColumn(spans, F.coalesce("_cut_spans", empty)).drop("_cut_spans")
-    return cut.drop("_cut_spans")
+        empty = F.array().cast(joined.schema[held].dataType)
+        return cut.withColumn(spans, F.coalesce(held, empty)).drop(held)
+    return cut.drop(held)
 
 
 __all__ = ["remove_repeated_lines", "repeated_lines"]
