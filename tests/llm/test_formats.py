@@ -21,8 +21,13 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    # Made-up texts that hold the file's own tokens.
+    own = [(2000, "one<|endoftext|> two <|ENDOFTEXT|>\n<|startoftext|>"), (2001, "<|endoftext|>"), (2002, "ÿ\tž ß\r\n\u00a0x")]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(own, "doc_id long, text string"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that few documents make several files
     files = token_files.write_token_files(docs, path, scratch_dir(spark, "tokens"))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert token_files.read_token_files(files).rdd.getNumPartitions() == files.count() > 1
     got, start = {r.doc_id: r for r in token_files.read_token_files(files, ids=True).collect()}, 0
     rows = docs.select("doc_id", "text").orderBy("doc_id").collect()
     assert len(got) == len(rows)
@@ -34,6 +39,11 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs):
         start += len(ids)
 
 
+def test_token_files_of_no_documents(spark, docs):
+    files = token_files.write_token_files(docs.limit(0), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), scratch_dir(spark, "tokens"))
+    assert token_files.read_token_files(files).count() == 0
+
+
 def test_token_file_is_plain_zstandard_and_notices_damage():
     out = io.BytesIO()
     writer = token_files.TokenFileWriter(out, frame_bytes=64)

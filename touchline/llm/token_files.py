@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 import zstandard
@@ -25,14 +26,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.storage import open_path, staged
+from touchline.llm.texts import byte_view, slices
 from touchline.sources.sinks import scratch_dir
 
 FRAME_BYTES = 1 << 20
 _SKIPPABLE = 0x184D2A5E
 _SEEKABLE = 0x8F92EAB1
 _INDEX = 0x184D2A50
-#: Distinct words whose ids a Python worker remembers; twice as many parts of words.
-_REMEMBERED = 500_000
+#: Distinct parts of words whose ids a Python worker remembers.
+_REMEMBERED = 1_000_000
+#: Bytes of text that are encoded at once.
+_ENCODED = 1 << 23
 
 
 class TokenFileWriter:
@@ -109,12 +113,25 @@ class TokenFileReader:
         return self._frame(k)[at : at + int(self.counts[i]) * 4]
 
 
+def _spans(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all values, one after the other, and where those of each end, from 0 on."""
+    ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(np.fromiter(map(len, values), np.int64, len(values)))]) // 4
+    return np.frombuffer(b"".join(values), "<u4"), ends
+
+
+def _gather(ids: np.ndarray, ends: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_spans``, of the values that ``used`` numbers, in its order."""
+    starts, size = ends[:-1][used], np.diff(ends)[used]
+    out = np.concatenate([np.zeros(1, np.int64), np.cumsum(size)])
+    return ids[np.repeat(starts - out[:-1], size) + np.arange(out[-1])], out
+
+
 class WordEncoder:
-    """Turn texts into ids as bytes, for a tokenizer file that never joins words across white space.
+    """Turn texts into ids, for a tokenizer file that never joins words across white space.
 
-    Words repeat, so what stands between two spaces is encoded once and remembered. Most of it is a known word with
-    other marks around it. Where the file says how it splits such parts and marks their last token, parts that are
-    new are encoded many at a time, one space apart, and told apart by those marks.
+    Words repeat, so what stands between two spaces is encoded once for many texts. Most of it is a known word with
+    other marks around it. Where the file says how it splits such parts and marks their last token, parts are remembered, and
+    new ones are encoded many at a time, one space apart, and told apart by those marks.
     """
 
     def __init__(self, path: str):
@@ -122,51 +139,66 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         steps = (settings.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
         suffix = settings["model"].get("end_of_word_suffix")
         lower = "Lowercase" in [n.get("type") for n in (settings.get("normalizer") or {}).get("normalizers", [])]
         pattern = (steps[0].get("pattern") or {}).get("Regex")
-        self.split = regex.compile(pattern).findall if pattern and suffix and lower else None
+        self.split = regex.compile(pattern + "|\n").findall if pattern and suffix and lower else None
+        # Texts can hold what the file has as tokens of their own; the library finds these before anything else.
+        own = [t["content"] for t in settings.get("added_tokens", [])]
+        self.own = regex.compile("|".join(map(regex.escape, own))).search if own else lambda word: None
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, k in self.tokenizer.get_vocab().items():
             self.last[k] = bool(suffix) and token.endswith(suffix)
-        self.words: dict[str, bytes] = {"": b""}
         self.parts: dict[str, bytes] = {}
 
     def _each(self, words: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _learn_parts(self, parts: list[str]) -> None:
+    def _learn(self, parts: list[str]) -> None:
         for i in range(0, len(parts), 1000):
             some = parts[i : i + 1000]
             ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
             ends = np.flatnonzero(self.last[ids]) + 1
-            found = self._each(some) if len(ends) != len(some) else [ids[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+            found = self._each(some) if len(ends) != len(some) else [ids[a:b].tobytes() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
             self.parts.update(zip(some, found, strict=True))
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.words) > _REMEMBERED:
-            self.words = {"": b""}
-        if len(self.parts) > 2 * _REMEMBERED:
+    def _is_plain(self, words: str) -> bool:
+        """Whether lower case and composed forms are beyond doubt, as they are in the first 256 characters only."""
+        return (words.isascii() or max(words) < "\u0100") and not self.own(words)
+
+    def _plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = pa.array(self.split("\n".join(words).lower()), pa.string()).dictionary_encode()
+        distinct = parts.dictionary.to_pylist()
+        if len(self.parts) > _REMEMBERED:
             self.parts = {}
-        # Lower case and composed forms are beyond doubt in the first 256 characters only.
-        plain = {w: self.split(w.lower()) for w in words if w.isascii() or max(w) < "\u0100"} if self.split else {}
-        self._learn_parts(list({p for parts in plain.values() for p in parts if p not in self.parts}))
-        for word, parts in plain.items():
-            self.words[word] = b"".join([self.parts[p] for p in parts])
-        others = [w for w in words if w not in plain]
-        self.words.update(zip(others, self._each(others), strict=True))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = {w for words in split for w in words if w not in self.words}
-        if new:
-            kept = len(self.words) + len(new) <= _REMEMBERED
-            self._learn(list(new) if kept else list({w for words in split for w in words}))
-        return [b"".join([self.words[w] for w in words]) for words in split]
+        self.parts["\n"] = b""
+        self._learn([p for p in distinct if p not in self.parts])
+        used = parts.indices.to_numpy()
+        ids, ends = _gather(*_spans([self.parts[p] for p in distinct]), used)
+        borders = np.flatnonzero(used == distinct.index("\n")) if len(words) > 1 else used[:0]
+        return ids, np.concatenate([[0], ends[borders], ends[-1:]])
+
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if self.split is None:
+            return _spans(self._each(words))
+        if self._is_plain("\n".join(words) or "-"):
+            return self._plain(words)
+        plain = np.array([self._is_plain(w or "-") for w in words])
+        kinds = [[w for w, p in zip(words, plain.tolist(), strict=True) if p == kind] for kind in (True, False)]
+        (ids, ends), (more, more_ends) = self._plain(kinds[0]) if kinds[0] else _spans([]), _spans(self._each(kinds[1]))
+        order = np.empty(len(words), np.int64)
+        order[np.argsort(~plain, kind="stable")] = np.arange(len(words))
+        return _gather(np.concatenate([ids, more]), np.concatenate([ends, ends[-1] + more_ends[1:]]), order)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and where those of each end, from 0 on."""
+        lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = lists.flatten().dictionary_encode()
+        ids, ends = _gather(*self._words(words.dictionary.to_pylist()), words.indices.to_numpy())
+        return ids, ends[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -175,6 +207,8 @@ _ENCODERS: dict[str, WordEncoder] = {}
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode ``docs`` into files in ``folder``; return the list of files that count.
 
+    Null texts count as empty and have the end id alone. Rows with a null key are left out; rows that share a key are documents of
+    their own, in the order of their texts.
     The list has ``path``, ``first`` (smallest key), ``n_tokens`` and ``start`` (tokens in all files before it).
     Each task writes a file with a name of its own and reports it when it is complete, so files of tasks that
     failed or ran twice are never listed.
@@ -187,15 +221,16 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         out = first = None
         total = 0
         for batch in batches:
-            keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for own, ids in ((k, i) for at in range(0, len(keys), 256) for k, i in zip(keys[at : at + 256], encoder.encode(texts[at : at + 256]), strict=True)):
-                if out is None:
-                    files.create_dir(place.rpartition("/")[0], recursive=True)
-                    out, first = files.open_output_stream(place, compression=None), own
-                    writer = TokenFileWriter(out)
-                ids += end
-                total += len(ids) // 4
-                writer.add(own, ids)
+            if len(batch) and out is None:
+                files.create_dir(place.rpartition("/")[0], recursive=True)
+                out, first = files.open_output_stream(place, compression=None), batch.column(0)[0].as_py()
+                writer = TokenFileWriter(out)
+            for i, j in slices(byte_view(batch.column(1))[1], _ENCODED):
+                ids, ends = encoder.encode(batch.column(1).slice(i, j - i))
+                ids, cuts = ids.tobytes(), (4 * ends).tolist()
+                total += len(ids) // 4 + j - i
+                for own, a, b in zip(batch.column(0).slice(i, j - i).to_pylist(), cuts[:-1], cuts[1:], strict=True):
+                    writer.add(own, ids[a:b] + end)
         if out is not None:
             writer.close()
             out.close()
@@ -228,7 +263,8 @@ def read_token_files(files: DataFrame, key: str = "doc_id", ids: bool = False) -
                         yield pa.RecordBatch.from_pydict(columns)
 
     schema = f"`{key}` long, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * ids
-    return files.select("path", "start").repartition(F.col("path")).mapInArrow(read, schema)
+    # With a number given, files stay apart; else adaptive execution would put these few rows into one task.
+    return files.select("path", "start").repartition(max(1, files.count())).mapInArrow(read, schema)
 
 
 def token_folder(docs: DataFrame) -> str:
