@@ -36,7 +36,7 @@ _INDEX = 0x184D2A50
 #: Distinct parts of words whose ids a Python worker remembers.
 _REMEMBERED = 1_000_000
 #: Bytes of text that are encoded at once.
-_ENCODED = 1 << 23
+_ENCODED = 1 << 24
 
 
 class TokenFileWriter:
@@ -153,6 +153,10 @@ class WordEncoder:
         for token, k in self.tokenizer.get_vocab().items():
             self.last[k] = bool(suffix) and token.endswith(suffix)
         self.parts: dict[str, bytes] = {}
+        # Parts are in lower case and split already, so they skip these steps.
+        at_spaces = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+        bare = settings | {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [at_spaces, *steps[1:]]}}
+        self.bare = Tokenizer.from_str(json.dumps(bare)) if self.split else None
 
     def _each(self, words: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -160,7 +164,7 @@ class WordEncoder:
     def _learn(self, parts: list[str]) -> None:
         for i in range(0, len(parts), 1000):
             some = parts[i : i + 1000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.bare.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.last[ids]) + 1
             found = self._each(some) if len(ends) != len(some) else [ids[a:b].tobytes() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
             self.parts.update(zip(some, found, strict=True))
@@ -169,8 +173,9 @@ class WordEncoder:
         """Whether lower case and composed forms are beyond doubt, as they are in the first 256 characters only."""
         return (words.isascii() or max(words) < "\u0100") and not self.own(words)
 
-    def _plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts = pa.array(self.split("\n".join(words).lower()), pa.string()).dictionary_encode()
+    def _plain(self, words: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that stand in lines of their own."""
+        parts = pa.array(self.split(words.lower()), pa.string()).dictionary_encode()
         distinct = parts.dictionary.to_pylist()
         if len(self.parts) > _REMEMBERED:
             self.parts = {}
@@ -178,17 +183,19 @@ class WordEncoder:
         self._learn([p for p in distinct if p not in self.parts])
         used = parts.indices.to_numpy()
         ids, ends = _gather(*_spans([self.parts[p] for p in distinct]), used)
-        borders = np.flatnonzero(used == distinct.index("\n")) if len(words) > 1 else used[:0]
+        borders = np.flatnonzero(used == distinct.index("\n")) if "\n" in distinct else used[:0]
         return ids, np.concatenate([[0], ends[borders], ends[-1:]])
 
-    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lines = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), "\n")[0].as_py()
+        if self.split and self._is_plain(lines or "-"):
+            return self._plain(lines)
+        words = words.to_pylist()
         if self.split is None:
             return _spans(self._each(words))
-        if self._is_plain("\n".join(words) or "-"):
-            return self._plain(words)
         plain = np.array([self._is_plain(w or "-") for w in words])
         kinds = [[w for w, p in zip(words, plain.tolist(), strict=True) if p == kind] for kind in (True, False)]
-        (ids, ends), (more, more_ends) = self._plain(kinds[0]) if kinds[0] else _spans([]), _spans(self._each(kinds[1]))
+        (ids, ends), (more, more_ends) = self._plain("\n".join(kinds[0])) if kinds[0] else _spans([]), _spans(self._each(kinds[1]))
         order = np.empty(len(words), np.int64)
         order[np.argsort(~plain, kind="stable")] = np.arange(len(words))
         return _gather(np.concatenate([ids, more]), np.concatenate([ends, ends[-1] + more_ends[1:]]), order)
@@ -197,7 +204,7 @@ class WordEncoder:
         """The ids of all texts, and where those of each end, from 0 on."""
         lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         words = lists.flatten().dictionary_encode()
-        ids, ends = _gather(*self._words(words.dictionary.to_pylist()), words.indices.to_numpy())
+        ids, ends = _gather(*self._words(words.dictionary), words.indices.to_numpy())
         return ids, ends[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])]
 
 
