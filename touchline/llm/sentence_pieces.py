@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding as joins and folds over the words of a corpus.
 
-Pieces never reach across a space, so each distinct word is encoded once:
+Pieces never reach across a space, nor between two characters that no piece holds side by side, such as a letter and a comma. Texts are
+cut there, and each distinct part, here called a word, is encoded once:
 
 1. Tasks turn blocks of documents into lists of distinct words and numbers that point to them.
 2. Every substring of a distinct word, up to the length of the longest piece, is joined with the piece table. The
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.storage import staged
+from touchline.llm.texts import byte_view, slices
 
 SPACE = "▁"
 BLOCK_BYTES = 16 << 20
@@ -61,6 +63,26 @@ class Pieces:
     def known(self) -> dict[str, tuple[float, int]]:
         return {t: (-s, i) for t, s, i in zip(self.texts, self.scores, self.ids, strict=True)}
 
+    @functools.cached_property
+    def neighbours(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each character, 0 for those that no piece joins to another, and which numbers some piece holds side by side."""
+        pairs = {t[i : i + 2] for t in self.texts for i in range(len(t) - 1)}
+        number = np.zeros(0x110000, np.uint16)
+        characters = sorted(set("".join(pairs)))
+        number[[ord(c) for c in characters]] = np.arange(1, len(characters) + 1)
+        joined = np.zeros((len(characters) + 1, len(characters) + 1), bool)
+        for a, b in pairs:
+            # A space always begins a word.
+            joined[number[ord(a)], number[ord(b)]] = b != SPACE
+        return number, joined
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """First bytes of the words in UTF-8 text whose spaces are pieces' spaces."""
+        number, joined = self.neighbours
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        kinds = number[points]
+        return np.flatnonzero((data & 0xC0) != 0x80)[np.concatenate([[True], ~joined[kinds[:-1], kinds[1:]]])] if len(data) else np.zeros(0, np.int64)
+
     def table(self, spark: SparkSession) -> DataFrame:
         """piece, score, id and place (the rank of the score, best first)."""
         place = {s: k for k, s in enumerate(sorted(set(self.scores), reverse=True))}
@@ -161,28 +183,32 @@ def _unpack(raw: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(raw), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents: their keys, how many words each has, the words' numbers, and the distinct words."""
-    for batch in batches:
-        texts = pc.fill_null(batch.column(1), "")
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        begin = 0
-        while begin < len(texts):
-            end = max(begin + 1, int(np.searchsorted(sizes, (sizes[begin - 1] if begin else 0) + BLOCK_BYTES, "right")))
-            part = texts.slice(begin, end - begin)
-            part = pc.if_else(pc.equal(part, ""), None, pc.replace_substring(part, SPACE, " "))
-            words = pc.split_pattern(part, " ")
-            flat = words.flatten().dictionary_encode()
-            counts = pc.fill_null(words.value_lengths(), 0).to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([uuid.uuid4().hex[:12]]), pa.array([batch.column(0).slice(begin, end - begin).to_pylist()], pa.list_(batch.column(0).type)),
-                    pa.array([_pack(counts)], pa.binary()), pa.array([_pack(flat.indices.to_numpy(zero_copy_only=False))], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array([0, len(flat.dictionary)], pa.int32()), flat.dictionary),
-                ],
-                names=["block", "keys", "counts", "numbers", "words"],
-            )
-            begin = end
+def _blocks(pieces):
+    """A task that makes blocks of documents: their keys, how many words each has, the words' numbers, and the distinct words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pieces.value
+        for batch in batches:
+            texts = pc.replace_substring(pc.fill_null(batch.column(1), ""), " ", SPACE)
+            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(SPACE, texts, ""))
+            data, offsets = byte_view(texts)
+            for i, j in slices(offsets, BLOCK_BYTES):
+                # Each text begins with a space, so a cut lies at its first byte.
+                cuts = [table.cuts(data[offsets[a + i] : offsets[b + i]]) + offsets[a + i] - offsets[i] for a, b in slices(offsets[i : j + 1])]
+                cuts = np.concatenate([*cuts, offsets[j : j + 1] - offsets[i]])
+                words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data[offsets[i] : offsets[j]]))
+                words = words.dictionary_encode()
+                counts = np.diff(np.searchsorted(cuts, offsets[i : j + 1] - offsets[i]))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([uuid.uuid4().hex[:12]]), pa.array([batch.column(0).slice(i, j - i).to_pylist()], pa.list_(batch.column(0).type)),
+                        pa.array([_pack(counts)], pa.binary()), pa.array([_pack(words.indices.to_numpy(zero_copy_only=False))], pa.binary()),
+                        pa.ListArray.from_arrays(pa.array([0, len(words.dictionary)], pa.int32()), words.dictionary),
+                    ],
+                    names=["block", "keys", "counts", "numbers", "words"],
+                )
+
+    return run
 
 
 def _assemble(pieces):
@@ -250,14 +276,14 @@ def encode(docs: DataFrame, pieces: Pieces, fold=merges, key: str = "doc_id", te
     spark, kind = docs.sparkSession, docs.schema[key].dataType.simpleString()
     source = docs.select(F.col(key), F.col(text))
     schema = f"block string, keys array<{kind}>, counts binary, numbers binary, words array<string>"
-    blocks = staged(source.mapInArrow(_frugal(_blocks), schema), "word-blocks")
-    uses = blocks.select("block", F.posexplode("words").alias("number", "word")).withColumn("word", F.concat(F.lit(SPACE), "word"))
+    table = spark.sparkContext.broadcast(pieces)
+    blocks = staged(source.mapInArrow(_frugal(_blocks(table)), schema), "word-blocks")
+    uses = blocks.select("block", F.posexplode("words").alias("number", "word"))
     parts = 1 + (blocks.agg(F.sum(F.size("words"))).first()[0] or 0) // PART_WORDS
     short = uses.select("word").where(F.char_length("word") <= LONGEST).repartition(parts, "word").distinct()
     words = fold(short, pieces.table(spark), max(map(len, pieces.texts)))
     found = uses.join(words, "word", "left").withColumn("word", F.when(F.col("ids").isNull(), F.col("word")))
     together = found.unionByName(blocks.drop("words"), allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("number").asc_nulls_last())
-    table = spark.sparkContext.broadcast(pieces)
     out = together.mapInArrow(_frugal(_assemble(table)), f"id {kind}, ids array<int>")
     return out.withColumnRenamed("id", key)
 
