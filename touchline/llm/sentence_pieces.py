@@ -38,6 +38,8 @@ BLOCK_BYTES = 16 << 20
 PART_WORDS = 250_000
 #: Characters of a word that the fold's 64-bit state can hold; longer words are merged one by one in tasks.
 LONGEST = 61
+#: Ids that are decoded at once.
+_DECODED = 1 << 20
 #: Numbers from here on stand for a character without a piece, which is spelled in bytes.
 _SPELLED = 1 << 20
 
@@ -135,8 +137,8 @@ def merges(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
     edges = edges.groupBy("word").agg(F.array_sort(F.collect_list(packed)).alias("edges"))
     begin, end = "cast(shiftright(e, 30) & 63 as int)", "cast(shiftright(e, 24) & 63 as int)"
     inner = f"(m & (shiftleft(1L, {end}) - shiftleft(2L, {begin})))"
-    ends = f"(m & (shiftleft(1L, {begin}) | shiftleft(1L, {end}))) = (shiftleft(1L, {begin}) | shiftleft(1L, {end}))"
-    fold = f"aggregate(edges, shiftleft(2L, char_length(word)) - 1L, (m, e) -> if({ends} and {inner} != 0 and ({inner} & ({inner} - 1)) = 0, m ^ {inner}, m))"
+    ends = f"(shiftright(m, {begin}) & shiftright(m, {end}) & 1L) = 1L"
+    fold = f"aggregate(edges, shiftleft(2L, char_length(word)) - 1L, (m, e) -> if({ends} and bit_count({inner}) = 1, m ^ {inner}, m))"
     kept = edges.withColumn("m", F.expr(fold)).withColumn("path", F.expr(f"filter(edges, e -> {ends} and {inner} = 0)"))
     in_order = "array_sort(transform(path, e -> shiftleft(shiftright(e, 30) & 63, 24) + (e & 16777215)))"
     return kept.select("word", F.expr(f"transform({in_order}, e -> cast(e & 16777215 as int))").alias("ids"))
@@ -301,15 +303,17 @@ def decode(encoded: DataFrame, pieces: Pieces, ids: str = "ids", text: str = "te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(spelled.value, pa.binary())
         for batch in batches:
-            lists = batch.column(ids)
-            found = table.take(lists.flatten())
-            data = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False))]), pa.int32()), found)
-            joined = pc.binary_join(data, b"").to_pylist()
-            texts = [None if null else raw.decode(errors="replace").removeprefix(" ") for raw, null in zip(joined, lists.is_null().to_pylist(), strict=True)]
-            columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {text: pa.array(texts, pa.string())}
-            yield pa.RecordBatch.from_arrays([columns[n] for n in schema.names], names=schema.names)
-
-    return encoded.mapInArrow(run, schema)
+            sizes = pc.fill_null(batch.column(ids).value_lengths(), 0).to_numpy(zero_copy_only=False)
+            for i, j in slices(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), _DECODED):
+                part = batch.slice(i, j - i)
+                lists = part.column(ids)
+                data = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes[i:j])]), pa.int32()), table.take(lists.flatten()))
+                joined = pc.binary_join(data, b"").to_pylist()
+                texts = [None if null else raw.decode(errors="replace").removeprefix(" ") for raw, null in zip(joined, lists.is_null().to_pylist(), strict=True)]
+                columns = dict(zip(part.schema.names, part.columns, strict=True)) | {text: pa.array(texts, pa.string())}
+                yield pa.RecordBatch.from_arrays([columns[n] for n in schema.names], names=schema.names)
+
+    return encoded.mapInArrow(_frugal(run), schema)
 
 
 __all__ = ["Pieces", "decode", "encode", "lattice", "merges", "viterbi"]
