@@ -134,13 +134,13 @@ def merges(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
     """
     edges = lattice(words, pieces, longest)
     packed = F.expr("shiftleft(coalesce(place, 0), 36) + shiftleft(cast(begin as bigint), 30) + shiftleft(cast(end as bigint), 24) + id")
-    edges = edges.groupBy("word").agg(F.array_sort(F.collect_list(packed)).alias("edges"))
+    edges = edges.groupBy("word").agg(F.sort_array(F.collect_list(packed)).alias("edges"))
     begin, end = "cast(shiftright(e, 30) & 63 as int)", "cast(shiftright(e, 24) & 63 as int)"
     inner = f"(m & (shiftleft(1L, {end}) - shiftleft(2L, {begin})))"
     ends = f"(shiftright(m, {begin}) & shiftright(m, {end}) & 1L) = 1L"
     fold = f"aggregate(edges, shiftleft(2L, char_length(word)) - 1L, (m, e) -> if({ends} and bit_count({inner}) = 1, m ^ {inner}, m))"
     kept = edges.withColumn("m", F.expr(fold)).withColumn("path", F.expr(f"filter(edges, e -> {ends} and {inner} = 0)"))
-    in_order = "array_sort(transform(path, e -> shiftleft(shiftright(e, 30) & 63, 24) + (e & 16777215)))"
+    in_order = "sort_array(transform(path, e -> shiftleft(shiftright(e, 30) & 63, 24) + (e & 16777215)))"
     return kept.select("word", F.expr(f"transform({in_order}, e -> cast(e & 16777215 as int))").alias("ids"))
 
 
@@ -221,7 +221,7 @@ def _assemble(pieces):
         numbers, ids, lengths = [], [], []
         for batch in batches:
             begin = 0
-            for end in [*np.flatnonzero(batch.column("keys").is_valid().to_numpy(zero_copy_only=False)).tolist(), len(batch)]:
+            for end in [*np.flatnonzero(batch.column("counts").is_valid().to_numpy(zero_copy_only=False)).tolist(), len(batch)]:
                 rows, begin = batch.slice(begin, end - begin), end + 1
                 held = rows.column("ids")
                 if held.null_count:
@@ -285,6 +285,8 @@ def encode(docs: DataFrame, pieces: Pieces, fold=merges, key: str = "doc_id", te
     short = uses.select("word").where(F.char_length("word") <= LONGEST).repartition(parts, "word").distinct()
     words = fold(short, pieces.table(spark), max(map(len, pieces.texts)))
     found = uses.join(words, "word", "left").withColumn("word", F.when(F.col("ids").isNull(), F.col("word")))
+    # Long runs of NULL lists take Spark very long to hand to Python, empty ones don't.
+    found = found.withColumn("keys", F.array().cast(f"array<{kind}>"))
     together = found.unionByName(blocks.drop("words"), allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("number").asc_nulls_last())
     out = together.mapInArrow(_frugal(_assemble(table)), f"id {kind}, ids array<int>")
     return out.withColumnRenamed("id", key)
