@@ -33,9 +33,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode what is left, and decode it again."""
+    """Encode what is left, and decode it again; ids are written first, so that no machine does both at a time."""
     pieces = sentence_pieces.Pieces.load(queries.tokenizer_file("piece_bpe_32k.model"))
-    return sentence_pieces.decode(sentence_pieces.encode(docs, pieces), pieces)
+    return sentence_pieces.decode(staged(sentence_pieces.encode(docs, pieces), "token-ids"), pieces)
 
 
 STAGES = [
