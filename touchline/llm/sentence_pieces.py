@@ -33,7 +33,7 @@ from touchline.llm.storage import staged
 from touchline.llm.texts import byte_view, slices
 
 SPACE = "▁"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Words, before repeats are dropped, whose lattices one task builds.
 PART_WORDS = 250_000
 #: Characters of a word that the fold's 64-bit state can hold; longer words are merged one by one in tasks.
@@ -191,16 +191,15 @@ def _blocks(pieces):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pieces.value
         for batch in batches:
-            texts = pc.replace_substring(pc.fill_null(batch.column(1), ""), " ", SPACE)
-            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(SPACE, texts, ""))
-            data, offsets = byte_view(texts)
-            for i, j in slices(offsets, BLOCK_BYTES):
+            for i, j in slices(byte_view(batch.column(1))[1], BLOCK_BYTES):
+                texts = pc.replace_substring(pc.fill_null(batch.column(1).slice(i, j - i), ""), " ", SPACE)
+                data, offsets = byte_view(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(SPACE, texts, "")))
                 # Each text begins with a space, so a cut lies at its first byte.
-                cuts = [table.cuts(data[offsets[a + i] : offsets[b + i]]) + offsets[a + i] - offsets[i] for a, b in slices(offsets[i : j + 1])]
-                cuts = np.concatenate([*cuts, offsets[j : j + 1] - offsets[i]])
-                words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data[offsets[i] : offsets[j]]))
+                cuts = [(table.cuts(data[offsets[a] : offsets[b]]) + offsets[a]).astype(np.int32) for a, b in slices(offsets)]
+                cuts = np.concatenate([*cuts, offsets[-1:].astype(np.int32)])
+                words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
                 words = words.dictionary_encode()
-                counts = np.diff(np.searchsorted(cuts, offsets[i : j + 1] - offsets[i]))
+                counts = np.diff(np.searchsorted(cuts, offsets))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([uuid.uuid4().hex[:12]]), pa.array([batch.column(0).slice(i, j - i).to_pylist()], pa.list_(batch.column(0).type)),
