@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.operators import ads, history, integration, marts, monitoring
+from touchline.operators import ads, history, integration, marts, monitoring, scoring
 from touchline.plans.incremental import extend_attribution
 from touchline.plans.model import Model
 from touchline.schemas import RAW, RAW_VERSIONS
@@ -218,3 +218,37 @@ def test_journey_marks_touches_before_milestones(spark):
     assert rows(got, *columns) == [
         ("t1", "Ann", "Acme", None, "Direct", True, True, "o1", Decimal(7)), ("t2", "Ann", "Acme", "Spring", "Direct", False, True, "o1", Decimal(7)), ("t3", "", None, None, None, False, False, None, None),
     ]
+
+
+def test_training_set_ends_when_a_person_qualifies(spark):
+    versions = [("p1", "k1", at(1), at(6), "New"), ("p1", "k2", at(6), at(20), " MQL"), ("p1", "k3", at(20), None, "New"), ("p2", "k4", at(5), None, None), ("p3", "k5", at(1), at(2), "Qualified")]
+    history_ = spark.createDataFrame(versions, "person_id string, person_key string, valid_from timestamp_ntz, valid_to timestamp_ntz, person_status string")
+    seen = [("p1", dt.date(2025, 3, day)) for day in (1, 2, 6, 21)] + [("p2", dt.date(2025, 3, day)) for day in (4, 5, 9, 10)] + [("p3", dt.date(2025, 3, 3)), ("p9", dt.date(2025, 3, 3))]
+    features = spark.createDataFrame([(*s, "today", 1, None) for s in seen], "person_id string, as_of_date date, person_status string, touchpoint_count_all long, inserted_at timestamp_ntz")
+    until = spark.createDataFrame([(at(13, 23),)], "t timestamp_ntz")
+    got = scoring.training_set(features, history_, until, horizon_days=4)
+    assert got.columns == ["person_id", "as_of_date", "person_status", "touchpoint_count_all", "label"]
+    assert rows(got, "person_id", "as_of_date", "person_status", "label") == [
+        ("p1", dt.date(2025, 3, 1), "New", False), ("p1", dt.date(2025, 3, 2), "New", True), ("p2", dt.date(2025, 3, 5), None, False), ("p2", dt.date(2025, 3, 9), None, False),
+    ]
+
+
+def test_pages_count_readers_visits_and_deals(spark):
+    hits = [("c1", "page_view", "/a?x=1"), ("c1", "page_view", "/a#top"), ("c2", "scroll", "/a"), ("c2", "click", "/b&y"), ("c3", "page_view", None), ("c3", "page_view", "?q")]
+    events = spark.createDataFrame(hits, "user_pseudo_id string, event_name string, page_location string")
+    sessions = spark.createDataFrame([("/a?x=1", "/b", True), ("/a", "/a", False), ("/gone", None, True)], "landing_page string, exit_page string, has_conversion boolean")
+    touches = spark.createDataFrame([("t1", "/a?z"), ("t2", "/a"), ("t3", None)], "touchpoint_key string, page_url string")
+    credit = spark.createDataFrame([("t1", "o1", 5.0, True), ("t2", "o1", 2.5, True), ("t2", "o2", None, None), ("t3", "o3", 9.0, True)], "touchpoint_key string, opportunity_id string, attributed_revenue_amount double, is_won boolean")
+    got = marts.content_performance(events, sessions, touches, credit)
+    assert rows(got, *got.columns) == [("/a", 2, 1, 2, 1, 1, 7.5, 2, 1), ("/b", 0, 0, 0, 1, 0, 0.0, 0, 0)]
+
+
+def test_won_deals_get_the_latest_click_of_their_account(spark):
+    hits = [("c1", "g1", at(1)), ("c1", "g1", at(9)), ("c1", "g2", at(3)), ("c2", "G2", at(3)), ("c1", " ", at(4)), ("c1", None, at(4)), ("c9", "g9", at(4)), ("c1", "late", at(5))]
+    events = spark.createDataFrame(hits, "user_pseudo_id string, gclid string, event_at timestamp_ntz")
+    identity = spark.createDataFrame([("c1", "p1"), ("c2", "p2"), ("c9", None)], "user_pseudo_id string, person_id string")
+    people = spark.createDataFrame([("p1", "a1", True), ("p2", "a1", True), ("p2", None, True)], "person_id string, account_id string, is_current boolean")
+    deals = [("o1", "a1", at(5), True), ("o2", "a1", at(2), True), ("o3", "a1", at(5), False), ("o4", None, at(5), True), ("o5", "a1", at(1), True)]
+    won = spark.createDataFrame([(*d, dt.date(2025, 4, 1), None, "n", "s", True) for d in deals], "opportunity_id string, account_id string, created_at timestamp_ntz, is_won boolean, close_date date, deal_amount decimal(18,2), opportunity_name string, opportunity_stage string, is_closed boolean")
+    got = marts.ad_click_conversions(events, identity, people, won)
+    assert rows(got, *got.columns) == [("o1", "G2", at(3), dt.date(2025, 4, 1), None), ("o2", "g1", at(1), dt.date(2025, 4, 1), None)]

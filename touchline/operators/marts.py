@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import epoch_micros, exact_sum
@@ -438,3 +438,63 @@ def conversion_paths(eligible: DataFrame) -> DataFrame:
         (F.sum("_touches") / n).alias("mean_touchpoint_count"),
         (F.sum("_micros") / n / F.lit(86_400_000_000.0)).alias("mean_days"),
     )
+
+
+def page_of(url: str) -> Column:
+    """A URL up to its first ``?``, ``#`` or ``&``; NULL if that leaves nothing."""
+    return F.nullif(F.regexp_extract(url, "^[^?#&]*", 0), F.lit(""))
+
+
+def content_performance(events: DataFrame, sessions: DataFrame, touches: DataFrame, attribution: DataFrame) -> DataFrame:
+    """Views and visitors of each page of the site, visits that begin and end there, and deals that its readers brought.
+
+    Everything is added up by page before the parts meet.
+    """
+    viewed = F.col("event_name") == "page_view"
+    pages = events.groupBy(page_of("page_location").alias("page")).agg(
+        F.count_if(viewed).alias("page_view_count"), F.count_distinct(F.when(viewed, F.col("user_pseudo_id"))).alias("visitor_count")
+    ).where(F.col("page").isNotNull())
+    landings = sessions.groupBy(page_of("landing_page").alias("page")).agg(
+        F.count(F.lit(1)).alias("landing_session_count"), F.count_if(F.col("has_conversion")).alias("converting_landing_count")
+    )
+    exits = sessions.groupBy(page_of("exit_page").alias("page")).agg(F.count(F.lit(1)).alias("exit_session_count"))
+    read = touches.select("touchpoint_key", page_of("page_url").alias("page")).where(F.col("page").isNotNull())
+    deals = attribution.join(read, "touchpoint_key").groupBy("page").agg(
+        exact_sum("attributed_revenue_amount").alias("attributed_revenue_amount"),
+        F.count_distinct("opportunity_id").alias("opportunity_count"),
+        F.count_distinct(F.when(F.col("is_won"), F.col("opportunity_id"))).alias("won_count"),
+    )
+    counts = ["page_view_count", "visitor_count", "landing_session_count", "exit_session_count", "converting_landing_count"]
+    return pages.join(landings, "page", "left").join(exits, "page", "left").join(deals, "page", "left").select(
+        "page",
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts),
+        F.coalesce("attributed_revenue_amount", F.lit(0.0)).alias("attributed_revenue_amount"),
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("opportunity_count", "won_count")),
+    )
+
+
+def ad_click_conversions(events: DataFrame, identity: DataFrame, persons: DataFrame, opportunities: DataFrame, lookback_days: int = 180) -> DataFrame:
+    """Won deals with the latest ad click of someone at their account in the lookback before they were created.
+
+    A click is told by its id; it happened when the first event with that id did, and belongs to everyone its cookies
+    belong to.
+    """
+    from touchline.operators.attribution import pair_with_opportunities
+
+    tagged = events.where(F.trim("gclid") != "").groupBy("gclid", "user_pseudo_id").agg(F.min("event_at").alias("event_at"))
+    clicked = tagged.groupBy("gclid").agg(F.min("event_at").alias("touchpoint_at"))
+    people = identity.where(F.col("person_id").isNotNull()).select("user_pseudo_id", "person_id").distinct()
+    accounts = persons.where(F.col("is_current") & F.col("account_id").isNotNull()).select("person_id", "account_id").distinct()
+    owned = tagged.join(people, "user_pseudo_id").join(accounts, "person_id").select("gclid", "account_id").distinct()
+    clicks = owned.join(clicked, "gclid").withColumnRenamed("gclid", "touchpoint_key")
+    won = opportunities.where(F.col("is_won"))
+    # The latest click comes first; of those, the smallest id.
+    latest = F.min(F.struct((-epoch_micros("touchpoint_at")).alias("_order"), "touchpoint_key", "touchpoint_at")).alias("_click")
+    found = pair_with_opportunities(clicks, "account_id", won, lookback_days, hot_source=clicks).groupBy("opportunity_id").agg(latest)
+    return found.join(won.select("opportunity_id", "close_date", "deal_amount"), "opportunity_id").select(
+        "opportunity_id",
+        F.col("_click.touchpoint_key").alias("gclid"),
+        F.col("_click.touchpoint_at").alias("clicked_at"),
+        F.col("close_date").alias("conversion_date"),
+        F.col("deal_amount").alias("conversion_value_amount"),
+    )

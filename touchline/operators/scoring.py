@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.history import as_of
+
 FEATURE_COLUMNS = [
     "days_since_first_touch",
     "days_since_last_touch",
@@ -82,3 +84,25 @@ def score_current_people(model, features: DataFrame) -> DataFrame:
         vector_to_array("probability")[1].alias("score"),
         (F.col("prediction") == 1.0).alias("predicted_conversion"),
     )
+
+
+#: Stages from which on a person counts as qualified.
+QUALIFIED = ("mql", "qualified", "converted")
+
+
+def training_set(features: DataFrame, history: DataFrame, known_until: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """Features and status of people as of each date, and whether they qualified in the ``horizon_days`` days from then on.
+
+    A person qualifies at the first version with a stage in QUALIFIED; later ones change nothing, and dates from then on are left
+    out. So are dates at which no version of the person holds, and those whose horizon ends after ``known_until`` (one row, one
+    timestamp), for which the outcome isn't known yet.
+    """
+    at = F.col("as_of_date").cast("timestamp_ntz")
+    end = F.timestamp_add("DAY", F.lit(horizon_days), at)
+    stage = F.lower(F.trim("person_status"))
+    qualified = history.where(stage.isin(*QUALIFIED)).groupBy("person_id").agg(F.min("valid_from").alias("_qualified_at"))
+    found = as_of(features.drop("inserted_at", "updated_at"), at, history, ["person_key", "person_status"]).where(F.col("_version.person_key").isNotNull())
+    rows = found.join(qualified, "person_id", "left").crossJoin(F.broadcast(known_until.toDF("_known_until")))
+    open_ = (end <= F.col("_known_until")) & (F.col("_qualified_at").isNull() | (F.col("_qualified_at") > at))
+    columns = [F.col("_version.person_status").alias(c) if c == "person_status" else F.col(c) for c in features.columns if c not in ("inserted_at", "updated_at")]
+    return rows.where(open_).select(*columns, F.coalesce(F.col("_qualified_at") <= end, F.lit(False)).alias("label"))

@@ -517,3 +517,26 @@ def opportunity_touch_summary(spark: SparkSession, root: str) -> DataFrame:
 def daily_channel_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per touch date, channel and attribution model."""
     return marts.daily_channel_revenue(_m(spark, root).all_attribution_models)
+
+
+def content_performance(spark: SparkSession, root: str) -> DataFrame:
+    """How each page of the site is read, and which deals its readers brought."""
+    m = _m(spark, root)
+    return marts.content_performance(m.stage_web_events, materialize(m.sessions, "sessions"), m.unified_touchpoints, m.linear_attribution)
+
+
+def ad_click_conversion_export(spark: SparkSession, root: str) -> DataFrame:
+    """Won deals with the ad click that led to them, for the search-ad platform's bidding."""
+    m = _m(spark, root)
+    return marts.ad_click_conversions(m.stage_web_events, m.identity_map, m.unified_persons, m.unified_opportunities, m.lookback_days)
+
+
+def lead_scoring_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Features and status as of each date, and whether the person qualified in the next 30 days."""
+    from pyspark.sql import functions as F
+
+    from touchline.operators import scoring
+
+    m = _m(spark, root)
+    seen = m.raw("crm_contact_history").select("SnapshotAt").union(m.raw("crm_lead_history").select("SnapshotAt"))
+    return scoring.training_set(m.person_scoring_features, m.person_lifecycle, seen.agg(F.max("SnapshotAt")))
