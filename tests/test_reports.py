@@ -252,3 +252,13 @@ def test_won_deals_get_the_latest_click_of_their_account(spark):
     won = spark.createDataFrame([(*d, dt.date(2025, 4, 1), None, "n", "s", True) for d in deals], "opportunity_id string, account_id string, created_at timestamp_ntz, is_won boolean, close_date date, deal_amount decimal(18,2), opportunity_name string, opportunity_stage string, is_closed boolean")
     got = marts.ad_click_conversions(events, identity, people, won)
     assert rows(got, *got.columns) == [("o1", "G2", at(3), dt.date(2025, 4, 1), None), ("o2", "g1", at(1), dt.date(2025, 4, 1), None)]
+
+
+def test_restated_revenue_by_month_and_channel(spark):
+    schema = "opportunity_id string, channel_name string, attributed_revenue_amount double"
+    then = spark.createDataFrame([("o1", "Email", 100.0), ("o2", "Email", 50.0), ("o3", None, None)], schema)
+    now = spark.createDataFrame([("o1", "Email", 99.0), ("o2", "Email", 49.0), ("o3", None, 1.0), ("o4", "Direct", 7.0), ("o9", "Direct", 7.0)], schema)
+    deals = spark.createDataFrame([("o1", at(1)), ("o2", at(31)), ("o3", at(2)), ("o4", at(1, month=4))], "opportunity_id string, created_at timestamp_ntz")
+    got = marts.attribution_restatement(then, now, deals)
+    march, april = dt.date(2025, 3, 1), dt.date(2025, 4, 1)
+    assert rows(got, *got.columns) == sorted([(march, "Email", 150.0, 148.0, 2, 2, False), (march, None, 0.0, 1.0, 1, 1, True), (april, "Direct", 0.0, 7.0, 0, 1, True)], key=repr)

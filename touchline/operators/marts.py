@@ -498,3 +498,26 @@ def ad_click_conversions(events: DataFrame, identity: DataFrame, persons: DataFr
         F.col("close_date").alias("conversion_date"),
         F.col("deal_amount").alias("conversion_value_amount"),
     )
+
+
+def attribution_restatement(reported: DataFrame, current: DataFrame, opportunities: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Revenue per month of deal creation and channel in two builds of the attribution, and whether they differ.
+
+    Only ``opportunities`` count, in both builds. Amounts differ if they do by more than ``tolerance`` of the reported one.
+    """
+    builds = reported.withColumn("_current", F.lit(False)).unionByName(current.withColumn("_current", F.lit(True)))
+    created = opportunities.select("opportunity_id", F.trunc(F.to_date("created_at"), "month").alias("period_start_date"))
+
+    def of(side: bool) -> list[Column]:
+        own, name = F.col("_current") == F.lit(side), "current" if side else "reported"
+        return [
+            F.coalesce(exact_sum(F.when(own, F.col("attributed_revenue_amount"))), F.lit(0.0)).alias(f"{name}_revenue_amount"),
+            F.count_distinct(F.when(own, F.col("opportunity_id"))).cast("bigint").alias(f"{name}_opportunity_count"),
+        ]
+
+    found = builds.join(created, "opportunity_id").groupBy("period_start_date", "channel_name").agg(*of(False), *of(True))
+    then, now = F.col("reported_revenue_amount"), F.col("current_revenue_amount")
+    return found.select(
+        "period_start_date", "channel_name", then, now, "reported_opportunity_count", "current_opportunity_count",
+        (F.abs(now - then) > F.lit(tolerance) * F.abs(then)).alias("is_restated"),
+    )

@@ -540,3 +540,22 @@ def lead_scoring_training_set(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
     seen = m.raw("crm_contact_history").select("SnapshotAt").union(m.raw("crm_lead_history").select("SnapshotAt"))
     return scoring.training_set(m.person_scoring_features, m.person_lifecycle, seen.agg(F.max("SnapshotAt")))
+
+
+class ReportedModel(Model):
+    """The raw tables with what had landed before ``cutoff``, at today's values."""
+
+    LANDED = {"ga4_event": "event_timestamp", "gads_campaign_history": "updated_at"}
+
+    def __init__(self, spark: SparkSession, root: str, cutoff: datetime.datetime):
+        super().__init__(spark, root)
+        self.cutoff = cutoff
+
+    def raw(self, table: str) -> DataFrame:
+        return super().raw(table).where(f"{self.LANDED.get(table, 'CreatedDate')} < TIMESTAMP_NTZ'{self.cutoff}'")
+
+
+def attribution_restatement(spark: SparkSession, root: str, cutoff: datetime.datetime = datetime.datetime(2025, 10, 1)) -> DataFrame:
+    """Channel revenue as it was reported at ``cutoff`` beside what later logins, conversions and records make of it."""
+    now, then = _m(spark, root), ReportedModel(spark, root, cutoff)
+    return marts.attribution_restatement(then.linear_attribution, now.linear_attribution, then.unified_opportunities)
