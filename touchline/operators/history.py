@@ -107,7 +107,7 @@ def as_of(rows: DataFrame, time: Column, history: DataFrame, values: list[str])
         changes.select("person_id", "_at", F.lit(0).alias("_kind"), F.lit(None).cast(row_type).alias("_row"), "_version")
     )
     order = ["_at", "_kind"]
-    found = carried_forward(in_ranges(timeline, "person_id", order), "person_id", order, "_version")
+    found = carried_forward(in_ranges(timeline, "person_id", order, fill="_version"), "person_id", order, "_version")
     return found.where(F.col("_kind") == 1).select("_row.*", "_version")
 
 

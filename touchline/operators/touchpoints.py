@@ -260,8 +260,8 @@ def sequence_touchpoints(keyed: DataFrame, run_ts: Column) -> DataFrame:
     ``keyed`` is the written result of ``in_ranges`` by person and TOUCH_ORDER, so the joins that
     make the touches run once, and no task sorts all touches of a busy person or day.
     """
-    return numbered(keyed, "person_id", TOUCH_ORDER, "touchpoint_at").select(
-        "touchpoint_key",
+    return numbered(keyed, "person_id", "touchpoint_at").select(
+        touchpoint_key().alias("touchpoint_key"),
         "person_id",
         "campaign_key",
         "channel_id",
@@ -289,13 +289,18 @@ def build_touchpoints(
     persons: DataFrame,
     channels: DataFrame,
     campaigns: DataFrame,
+    dealt: bool = False,
 ) -> DataFrame:
     """Web and CRM touches, enriched, deduplicated and keyed: all that the published timeline needs but its order.
 
     ``identity`` may carry ``account_id`` (see ``resolve_identity``), which
-    spares web touches a join on the person key.
+    spares web touches a join on the person key.  With ``dealt``, touches lie
+    in ranges of person and time.  Copies of a touch share both, so they are
+    found where they lie, and rows need not move again to be put in order.
     """
     web = web_touchpoints(events, identity, keep_anonymous=False)
     crm = crm_touchpoints(members, crm_campaigns, leads)
     enriched = enrich_touchpoints(web, crm, persons, channels, campaigns)
+    if dealt:
+        enriched = enriched.repartitionByRange("person_id", "touchpoint_at")
     return keyed_touchpoints(dedupe_touchpoints(enriched))

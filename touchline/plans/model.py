@@ -56,7 +56,7 @@ class Model:
     def run_date(self):
         return date_lit(self.run_date_value)
 
-    def _keep(self, df: DataFrame, label: str) -> DataFrame:
+    def _keep(self, df: DataFrame, label: str, in_order: bool = False) -> DataFrame:
         """Write a table that several later steps read, and read it back.
 
         The copy lives under the session's shared checkpoint folder, so it
@@ -66,7 +66,7 @@ class Model:
         if not self.materialize:
             return df
         if label in PUBLISHED:
-            return publish(df, self._release, label)
+            return publish(df, self._release, label, in_order)
         return materialize(df, label)
 
     @cached_property
@@ -193,22 +193,26 @@ class Model:
             self.person_merge,
             self.unified_channels,
             self.unified_campaigns,
+            dealt=True,
         )
 
     @cached_property
     def keyed_touchpoints(self) -> DataFrame:
-        """All touches with their keys and campaign tags, written once in the order of each person's timeline."""
-        return in_ranges(self.unordered_touchpoints, "person_id", touchpoints.TOUCH_ORDER, write=self.materialize)
+        """All touches with their campaign tags, written once in the order of each person's timeline.
+
+        Their keys are hashes, which don't compress, and are worked out again from the other columns."""
+        return in_ranges(self.unordered_touchpoints, "person_id", touchpoints.TOUCH_ORDER, write=self.materialize, dealt=True, without="touchpoint_key")
 
     @cached_property
     def unified_touchpoints(self) -> DataFrame:
-        return self._keep(touchpoints.sequence_touchpoints(self.keyed_touchpoints, self.run_ts), "unified_touchpoints")
+        # The ranges are read as they lie, which is the order of the published table.
+        return self._keep(touchpoints.sequence_touchpoints(self.keyed_touchpoints, self.run_ts), "unified_touchpoints", in_order=True)
 
     @cached_property
     def touch_tags(self) -> DataFrame:
         """Campaign tag of each tagged web touch, which the published touches hold only inside their keys."""
         tagged = (F.col("touchpoint_source") == F.lit(staging.WEB)) & (F.col("utm_campaign") != "")
-        return self.keyed_touchpoints.where(tagged).select("touchpoint_key", "utm_campaign")
+        return self.keyed_touchpoints.where(tagged).select(touchpoints.touchpoint_key().alias("touchpoint_key"), "utm_campaign")
 
     # -------------------------------------------------------------- history
     @cached_property
@@ -290,9 +294,12 @@ class Model:
         return features.conversion_labels(self.person_scoring_features, self.stage_transitions)
 
 
-def publish(df: DataFrame, release: Release, name: str) -> DataFrame:
-    """Check the declared schema of a published table, write it in its layout, and return it as written."""
-    return release.write(name, enforce_contract(df, PUBLISHED[name]), *LAYOUT.get(name, ()))
+def publish(df: DataFrame, release: Release, name: str, in_order: bool = False) -> DataFrame:
+    """Check the declared schema of a published table, write it in its layout, and return it as written.
+
+    Rows that lie in ranges of the layout's columns already (``in_order``) are only sorted inside each file.
+    """
+    return release.write(name, enforce_contract(df, PUBLISHED[name]), *LAYOUT.get(name, ()), in_order=in_order)
 
 
 def model(spark: SparkSession, root: str, **kw) -> Model:
