@@ -1,8 +1,16 @@
-"""How often rows move between machines on their way to touches."""
+"""How often rows move between machines on their way to touches and features."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from touchline.functions import date_lit, ts_lit
+from touchline.operators import features
 from touchline.operators.ordered import in_ranges
 from touchline.plans.model import Model
 
+RUN = dt.datetime(2025, 3, 1)
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -26,3 +34,21 @@ def test_order_across_ranges_and_batches(spark):
             assert sorted(map(str, one.collect())) == sorted(map(str, plain.collect()))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_features_copy_nothing_to_slots_before_their_last_exchange(spark):
+    # Made-up touches: one person, visits in two weeks that one 30-day window holds, then none.
+    day = lambda d: dt.datetime(2025, 1, 1) + dt.timedelta(days=d)
+    touches = spark.createDataFrame(
+        [("p", day(0), "page_view", "c", "s1"), ("p", day(1), "form_submit", "c", "s1"), ("p", day(9), "page_view", "c", "s2"), ("p", day(9), "page_view", "d", None)],
+        "person_id string, touchpoint_at timestamp_ntz, touchpoint_type string, channel_id string, session_id string",
+    )
+    people = spark.createDataFrame([("p", "New", "Web", True)], "person_id string, person_status string, lead_source string, is_current boolean")
+    found = features.person_features(touches, people, features.spine_bounds(touches, date_lit(RUN.date())), ts_lit(RUN))
+    assert _plan(found).count("Generate explode(sequence(") == 1
+    names = ["touchpoint_count_7d", "touchpoint_count_30d", "page_view_count_30d", "distinct_channel_count_30d", "session_count_30d", "touchpoint_count_all"]
+    got = [tuple(r) for r in found.orderBy("as_of_date").select(F.datediff("as_of_date", F.lit("2025-01-01").cast("date")), *names).collect()]
+    assert got == [
+        (7, 2, 2, 1, 1, 1, 2), (14, 2, 4, 3, 2, 2, 4), (21, 0, 4, 3, 2, 2, 4), (28, 0, 4, 3, 2, 2, 4),
+        (35, 0, 2, 2, 2, 1, 4), (42, 0, 0, 0, 0, 0, 4), (49, 0, 0, 0, 0, 0, 4), (56, 0, 0, 0, 0, 0, 4),
+    ]

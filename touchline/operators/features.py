@@ -3,9 +3,11 @@
 The direct form joins every person and as-of date to all earlier touches, a
 blow-up of people x dates x history.  Here each touch is instead placed in
 the first spine slot that can see it, ``floor(days_since_anchor / step) + 1``,
-so all-time features are running sums over per-(person, slot) aggregates,
-and the 7- and 30-day windows come from exploding each per-(person, day)
-aggregate to the 4 or 5 slots whose window contains that day.  Every step
+so all-time features of people are running sums over per-(person, slot) aggregates.
+Their 7- and 30-day counts are running sums too: a touch adds one where a window
+first holds it and takes one away where the window has passed it.  Account counts
+come from exploding each per-(account, day) aggregate to the slots whose window
+contains that day.  Every step
 is a grouped aggregation (combined partially before its shuffle) or a window
 over at most one row per spine date of one key, so a person or account that
 holds a large share of all touches never sends its raw touches to one task.
@@ -99,6 +101,27 @@ def _grid(per_slot: DataFrame, key: str, bounds: DataFrame) -> DataFrame:
     return g.select(key, F.explode(F.sequence(F.col("_first"), F.col("k_hi"))).alias("_k"))
 
 
+#: Counts that change from slot to slot, and the features that their running sums are.
+_COUNTS = {
+    "n": "touchpoint_count_all",
+    "fs": "form_submit_count_all",
+    "cd": "content_download_count_all",
+    "n7": "touchpoint_count_7d",
+    "n30": "touchpoint_count_30d",
+    "pv7": "page_view_count_7d",
+    "pv30": "page_view_count_30d",
+    "channels": "distinct_channel_count_30d",
+    "sessions": "session_count_30d",
+}
+
+
+def _change(slot: Column, **values: Column) -> Column:
+    """A struct of what changes at a slot; counts that aren't given stay as they are."""
+    counts = [values.get(c, F.lit(0)).cast("long").alias(c) for c in _COUNTS]
+    demo, dt = values.get("demo", F.lit(None)).cast("boolean"), values.get("dt", F.lit(None)).cast("int")
+    return F.struct(slot.cast("int").alias("_k"), *counts, demo.alias("demo"), dt.alias("dt"))
+
+
 def person_features(
     touches: DataFrame,
     persons: DataFrame,
@@ -110,7 +133,8 @@ def person_features(
 
     ``bounds`` names the anchor and the slots ``k_lo..k_hi`` to compute.  History
     before ``k_lo`` is folded into slot ``k_lo`` for the all-time features.
-    Status and lead source are the person's current values.
+    Status and lead source are the person's current values.  Rows lie in ranges
+    of date and person.
     """
     t = _place(
         touches.select("person_id", "touchpoint_at", "touchpoint_type", "channel_id", "session_id"),
@@ -118,90 +142,73 @@ def person_features(
         "person_id",
         step_days,
     )
-    typ = F.col("touchpoint_type")
-    day = t.groupBy("person_id", "_dt", "_slot", "k_lo", "k_hi").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(typ == "page_view").alias("_pv"),
-        F.count_if(typ == "form_submit").alias("_fs"),
-        F.count_if(typ == "content_download").alias("_cd"),
-        F.bool_or(typ == "demo_request").alias("_demo"),
+    dt, typ = F.col("_dt"), F.col("touchpoint_type")
+    enters = F.greatest("_slot", "k_lo")
+
+    def leaves(days: int) -> Column:
+        """The first slot whose ``days``-long window no longer holds the touch; at most the one that it enters at."""
+        return F.greatest(enters, F.floor((dt + F.lit(days)) / F.lit(step_days)).cast("int") + F.lit(1))
+
+    # What a touch adds to the counts at the slot that first sees it, and takes away where a window has passed it.
+    one, page = F.lit(1), (typ == "page_view").cast("int")
+    changes = t.select(
+        "person_id",
+        "k_hi",
+        F.inline(
+            F.array(
+                _change(enters, n=one, fs=(typ == "form_submit").cast("int"), cd=(typ == "content_download").cast("int"),
+                        demo=typ == "demo_request", dt=dt, n7=one, n30=one, pv7=page, pv30=page),
+                _change(leaves(7), n7=-one, pv7=-page),
+                _change(leaves(30), n30=-one, pv30=-page),
+            )
+        ),
     )
-    day = day.withColumn("_cslot", F.greatest(F.col("_slot"), F.col("k_lo")))
-
-    per_slot = day.groupBy("person_id", "_cslot").agg(
-        F.sum("_n").alias("_n"),
-        F.sum("_fs").alias("_fs"),
-        F.sum("_cd").alias("_cd"),
-        F.bool_or("_demo").alias("_demo"),
-        F.min("_dt").alias("_min_dt"),
-        F.max("_dt").alias("_max_dt"),
+    # A channel or session counts once however many touches it has in a window: each slot's touches of it count until the next slot with some.
+    seen = (
+        t.select("person_id", "k_hi", enters.alias("_enters"), leaves(30).alias("_leaves"),
+                 F.inline(F.array(*(F.struct(F.lit(kind).alias("_kind"), F.col(c).alias("_v")) for kind, c in (("c", "channel_id"), ("s", "session_id"))))))
+        .where(F.col("_v").isNotNull())
+        .groupBy("person_id", "_kind", "_v", "_enters", "k_hi")
+        .agg(F.max("_leaves").alias("_leaves"))
     )
-    grid = _grid(per_slot, "person_id", bounds)
-    running = Window.partitionBy("person_id").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
-    cum = grid.join(
-        per_slot.withColumnRenamed("_cslot", "_k"), ["person_id", "_k"], "left"
-    ).select(
+    following = F.lead("_enters").over(Window.partitionBy("person_id", "_kind", "_v").orderBy("_enters"))
+    channel, session = ((F.col("_kind") == kind).cast("int") for kind in "cs")
+    distinct = seen.withColumn("_leaves", F.least("_leaves", following)).select(
         "person_id",
-        "_k",
-        F.sum("_n").over(running).alias("touchpoint_count_all"),
-        F.sum("_fs").over(running).alias("form_submit_count_all"),
-        F.sum("_cd").over(running).alias("content_download_count_all"),
-        F.bool_or("_demo").over(running).alias("has_demo_request"),
-        F.min("_min_dt").over(running).alias("_first_dt"),
-        F.max("_max_dt").over(running).alias("_last_dt"),
+        "k_hi",
+        F.inline(F.array(_change(F.col("_enters"), channels=channel, sessions=session), _change(F.col("_leaves"), channels=-channel, sessions=-session))),
     )
-
-    recent = (
-        day.select(
-            "person_id",
-            "_dt",
-            "_n",
-            "_pv",
-            F.explode(_window_slots(F.col("_dt"), F.col("k_lo"), F.col("k_hi"), 30, step_days)).alias("_k"),
-        )
-        .withColumn("_in7", F.col("_dt") >= F.col("_k") * F.lit(step_days) - F.lit(7))
-        .groupBy("person_id", "_k")
-        .agg(
-            F.sum("_n").alias("touchpoint_count_30d"),
-            F.sum("_pv").alias("page_view_count_30d"),
-            F.sum(F.when(F.col("_in7"), F.col("_n")).otherwise(0)).alias("touchpoint_count_7d"),
-            F.sum(F.when(F.col("_in7"), F.col("_pv")).otherwise(0)).alias("page_view_count_7d"),
-        )
+    per_slot = (
+        changes.unionByName(distinct)
+        .where(F.col("_k") <= F.col("k_hi"))
+        .groupBy("person_id", "_k", "k_hi")
+        .agg(*(F.sum(c).alias(c) for c in _COUNTS), F.bool_or("demo").alias("demo"), F.min("dt").alias("_first_dt"), F.max("dt").alias("_last_dt"))
     )
-
-    values = (
-        t.select("person_id", "_dt", "k_lo", "k_hi", F.lit("c").alias("_kind"), F.col("channel_id").alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .unionByName(
-            t.select("person_id", "_dt", "k_lo", "k_hi", F.lit("s").alias("_kind"), F.col("session_id").alias("_v"))
-            .where(F.col("_v").isNotNull())
-        )
-        .distinct()
-    )
-    distinct = (
-        values.select(
-            "person_id",
-            "_kind",
-            "_v",
-            F.explode(_window_slots(F.col("_dt"), F.col("k_lo"), F.col("k_hi"), 30, step_days)).alias("_k"),
-        )
-        .distinct()
-        .groupBy("person_id", "_k")
-        .agg(
-            F.count_if(F.col("_kind") == "c").alias("distinct_channel_count_30d"),
-            F.count_if(F.col("_kind") == "s").alias("session_count_30d"),
-        )
+    in_time = Window.partitionBy("person_id").orderBy("_k")
+    running = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    cum = per_slot.select(
+        "person_id",
+        "_k",
+        F.coalesce(F.lead("_k").over(in_time) - F.lit(1), "k_hi").alias("_until"),
+        *(F.sum(c).over(running).alias(name) for c, name in _COUNTS.items()),
+        F.bool_or("demo").over(running).alias("has_demo_request"),
+        F.min("_first_dt").over(running).alias("_first_dt"),
+        F.max("_last_dt").over(running).alias("_last_dt"),
     )
 
     current = persons.where(F.col("is_current") == F.lit(True)).select(
         "person_id", "person_status", "lead_source"
     )
-    anchor = bounds.select("anchor")
+    # Counts hold until the next slot at which one changes, so rows are only copied to the slots between at the end. A person's rows differ
+    # in little but their slot until dates are worked out, so they are dealt before that. They shrink so much on their way that Spark
+    # would join too many partitions for one task to sort; with a number given, it leaves them as they are.
+    partitions = int(cum.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (
-        cum.join(recent, ["person_id", "_k"], "left")
-        .join(distinct, ["person_id", "_k"], "left")
-        .join(current, "person_id", "inner")
-        .crossJoin(F.broadcast(anchor))
+        cum.join(current, "person_id", "inner")
+        .withColumn("_k", F.explode(F.sequence("_k", "_until")))
+        .drop("_until")
+        .repartitionByRange(partitions, "_k", "person_id")
+        .crossJoin(F.broadcast(bounds.select("anchor")))
     )
     pos = F.col("_k") * F.lit(step_days)
     n_all = F.col("touchpoint_count_all")

@@ -112,7 +112,7 @@ def person_features_incremental(
     bounds = bounds.where(F.col("k_lo") <= F.col("k_hi"))
     if not bounds.isEmpty():
         batch = enforce_contract(features.person_features(touches, persons, bounds, ts_lit(run_ts)), PERSON_FEATURES)
-        append_batch(batch, store, "as_of_date", ["as_of_date", "person_id"])
+        append_batch(batch, store, "as_of_date", ["as_of_date", "person_id"], in_order=True)
         stored = read_batches(spark, store)
     if stored is None:
         return spark.createDataFrame([], PERSON_FEATURES)

@@ -276,7 +276,7 @@ class Model:
         f = features.person_features(
             self.unified_touchpoints, self.unified_persons, self.spine_bounds, self.run_ts
         )
-        return self._keep(f, "person_scoring_features")
+        return self._keep(f, "person_scoring_features", in_order=True)
 
     @cached_property
     def account_signals(self) -> DataFrame:
