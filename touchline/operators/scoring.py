@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.history import as_of
+from touchline.sources.sinks import materialize
 
 FEATURE_COLUMNS = [
     "days_since_first_touch",
@@ -58,11 +59,11 @@ def still_open(features: DataFrame, transitions: DataFrame, stage: str = "MQL")
 
 
 def train_lead_scoring(features: DataFrame, labels: DataFrame, known_until=None, max_iter: int = 50):
-    """Fit the scaler and logistic regression on labelled feature rows."""
+    """Fit the scaler and logistic regression on labelled feature rows, which are joined and written once, since fitting reads them repeatedly."""
     rows = features.join(labels, ["person_id", "as_of_date"], "inner")
     if known_until is not None:
         rows = rows.where(F.col("as_of_date") <= known_until)
-    data = _vectorisable(rows).withColumn("label", F.col("label").cast("double"))
+    data = materialize(_vectorisable(rows).drop("person_id", "as_of_date").withColumn("label", F.col("label").cast("double")), "training-rows")
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="_raw"),
