@@ -23,6 +23,11 @@ def test_copies_of_touches_are_found_where_they_lie(spark, small):
     assert any("Aggregate" in line for line in lines[:dealt])
 
 
+def test_a_run_that_publishes_nothing_keeps_one_copy_of_its_touches(spark, small):
+    m = Model(spark, small)
+    assert set(m.keyed_touchpoints.inputFiles()) <= set(m.unified_touchpoints.inputFiles())
+
+
 def test_order_across_ranges_and_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
@@ -52,3 +57,7 @@ def test_features_copy_nothing_to_slots_before_their_last_exchange(spark):
         (7, 2, 2, 1, 1, 1, 2), (14, 2, 4, 3, 2, 2, 4), (21, 0, 4, 3, 2, 2, 4), (28, 0, 4, 3, 2, 2, 4),
         (35, 0, 2, 2, 2, 1, 4), (42, 0, 0, 0, 0, 0, 4), (49, 0, 0, 0, 0, 0, 4), (56, 0, 0, 0, 0, 0, 4),
     ]
+    # Without ranges of dates, rows stay with their person.
+    stay = features.person_features(touches, people, features.spine_bounds(touches, date_lit(RUN.date())), ts_lit(RUN), by_date=False)
+    assert "rangepartitioning" in _plan(found) and "rangepartitioning" not in _plan(stay)
+    assert sorted(stay.collect()) == sorted(found.collect())

@@ -128,13 +128,15 @@ def person_features(
     bounds: DataFrame,
     run_ts: Column,
     step_days: int = STEP_DAYS,
+    by_date: bool = True,
 ) -> DataFrame:
     """Feature rows for every current person and computed spine slot with an earlier touch.
 
     ``bounds`` names the anchor and the slots ``k_lo..k_hi`` to compute.  History
     before ``k_lo`` is folded into slot ``k_lo`` for the all-time features.
     Status and lead source are the person's current values.  Rows lie in ranges
-    of date and person.
+    of date and person; without ``by_date`` they stay where their person's counts
+    are, so none moves after it has been copied to its dates.
     """
     t = _place(
         touches.select("person_id", "touchpoint_at", "touchpoint_type", "channel_id", "session_id"),
@@ -202,14 +204,11 @@ def person_features(
     # Counts hold until the next slot at which one changes, so rows are only copied to the slots between at the end. A person's rows differ
     # in little but their slot until dates are worked out, so they are dealt before that. They shrink so much on their way that Spark
     # would join too many partitions for one task to sort; with a number given, it leaves them as they are.
-    partitions = int(cum.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (
-        cum.join(current, "person_id", "inner")
-        .withColumn("_k", F.explode(F.sequence("_k", "_until")))
-        .drop("_until")
-        .repartitionByRange(partitions, "_k", "person_id")
-        .crossJoin(F.broadcast(bounds.select("anchor")))
-    )
+    rows = cum.join(current, "person_id", "inner").withColumn("_k", F.explode(F.sequence("_k", "_until"))).drop("_until")
+    if by_date:
+        partitions = int(cum.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(partitions, "_k", "person_id")
+    rows = rows.crossJoin(F.broadcast(bounds.select("anchor")))
     pos = F.col("_k") * F.lit(step_days)
     n_all = F.col("touchpoint_count_all")
     span = (F.col("_last_dt") - F.col("_first_dt")).cast("decimal(10,0)")

@@ -92,12 +92,17 @@ def _passed_on(ranges: DataFrame, group: str, *columns) -> DataFrame:
     return F.broadcast(ranges.select(group, RANGE, *columns, first.alias("_first")).where(F.col(RANGE) > F.col("_first")).drop("_first"))
 
 
-def numbered(df: DataFrame, group: str, time: str) -> DataFrame:
-    """Rows of ``in_ranges``, ordered by ``time`` first, with ``_number`` (from 1) and ``_previous`` counted over their whole group."""
+def numbered(df: DataFrame, group: str, time: str, write: bool = False) -> DataFrame:
+    """Rows of ``in_ranges``, ordered by ``time`` first, with ``_number`` (from 1) and ``_previous`` counted over their whole group.
+
+    With ``write``, what earlier ranges pass on is worked out once, for results that are read several times.
+    """
     ranges = df.groupBy(group, RANGE).agg(F.count(F.lit(1)).alias("_n"), F.max(time).alias("_last"))
     over = Window.partitionBy(group).orderBy(RANGE)
     before = F.sum("_n").over(over.rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
     earlier = _passed_on(ranges, group, before, F.lag("_last").over(over).alias("_carried"))
+    if write:
+        earlier = F.broadcast(materialize(earlier, "passed-on"))
     return (
         df.join(earlier, [group, RANGE], "left")
         .withColumn("_previous", F.coalesce("_previous", F.when(F.col("_number") == 1, F.col("_carried"))))

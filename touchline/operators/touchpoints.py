@@ -254,13 +254,14 @@ def keyed_touchpoints(deduped: DataFrame) -> DataFrame:
     return deduped.where(F.col("person_id").isNotNull()).withColumn("touchpoint_key", touchpoint_key())
 
 
-def sequence_touchpoints(keyed: DataFrame, run_ts: Column) -> DataFrame:
+def sequence_touchpoints(keyed: DataFrame, run_ts: Column, write: bool = False) -> DataFrame:
     """Add a 1-based sequence per person and calendar days since the previous touch.
 
     ``keyed`` is the written result of ``in_ranges`` by person and TOUCH_ORDER, so the joins that
-    make the touches run once, and no task sorts all touches of a busy person or day.
+    make the touches run once, and no task sorts all touches of a busy person or day.  ``write`` is for
+    results that are read several times (see ``numbered``).
     """
-    return numbered(keyed, "person_id", "touchpoint_at").select(
+    return numbered(keyed, "person_id", "touchpoint_at", write).select(
         touchpoint_key().alias("touchpoint_key"),
         "person_id",
         "campaign_key",

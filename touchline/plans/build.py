@@ -53,6 +53,8 @@ def read_build(spark: SparkSession, out: str, name: str) -> DataFrame:
 class BuildModel(Model):
     """A model that publishes into one release at ``out``."""
 
+    publishes = True
+
     def __init__(self, spark: SparkSession, root: str, out: str, **kw):
         super().__init__(spark, root, **kw)
         self.__dict__["_release"] = Release(spark, out)
