@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from touchline.functions import date_lit, ts_lit
-from touchline.operators import features
+from touchline.operators import features, marts
 from touchline.operators.ordered import in_ranges
 from touchline.plans.model import Model
 
@@ -28,6 +28,15 @@ def test_a_run_that_publishes_nothing_keeps_one_copy_of_its_touches(spark, small
     assert set(m.keyed_touchpoints.inputFiles()) <= set(m.unified_touchpoints.inputFiles())
 
 
+def test_touches_meet_facts_on_people_and_accounts_in_one_join(spark, small):
+    m = Model(spark, small)
+    tables = (m.unified_touchpoints, m.unified_persons, m.unified_accounts, m.unified_campaigns, m.unified_channels, m.stage_transitions, m.unified_opportunities)
+    joins = [line for line in _plan(marts.person_journey(*tables)).splitlines() if "Join" in line and "LeftOuter" in line]
+    # Joins that split busy keys are those that can move touches. The other one brings campaign names.
+    assert not any("[person_id#" in line and "_salt#" in line for line in joins)
+    assert sum("[_pair#" in line and "_salt#" in line for line in joins) == 1
+
+
 def test_order_across_ranges_and_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:

@@ -239,8 +239,8 @@ def person_journey(
     """A wide row per touch with who, where, and whether it preceded the MQL and first deal.
 
     Person-level and account-level facts are each collapsed to one row per
-    key before meeting the touches, so each touch takes part in one join per
-    key rather than one per fact.
+    key, and brought together for each person and account that share touches.
+    So a touch moves once to meet all of them.
     """
     from touchline.operators.attribution import channel_names
 
@@ -264,8 +264,11 @@ def person_journey(
     )
     acct = accounts.select(F.col("account_id").alias("_aid"), "account_name").join(first_opp, "_aid", "full_outer")
     acct = acct.withColumnRenamed("_aid", "account_id")
-    t = salted_join(touches, who, "person_id", "left", ["touchpoint_key"])
-    t = salted_join(t, acct, "account_id", "left", ["touchpoint_key"])
+    # Fields of a struct that are both NULL are equal, so touches without an account find their person too.
+    pair = F.struct("person_id", "account_id")
+    pairs = salted_join(touches.select("person_id", "account_id").distinct(), acct, "account_id", "left", ["person_id"])
+    facts = pairs.join(who, "person_id", "left").withColumn("_pair", pair).drop("person_id", "account_id")
+    t = salted_join(touches.withColumn("_pair", pair), facts, "_pair", "left", ["touchpoint_key"])
     # Most touches have no campaign; their NULL keys are spread.
     t = salted_join(t, campaigns.select("campaign_key", "campaign_name"), "campaign_key", "left", ["touchpoint_key"], hot=hot_keys(touches, ["campaign_key"]))
     t = t.join(channel_names(channels), "channel_id", "left")
