@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from touchline.functions import date_lit, ts_lit
-from touchline.operators import features, marts
+from touchline.operators import attribution, features, marts
 from touchline.operators.ordered import in_ranges
 from touchline.plans.model import Model
 
@@ -70,3 +70,34 @@ def test_features_copy_nothing_to_slots_before_their_last_exchange(spark):
     stay = features.person_features(touches, people, features.spine_bounds(touches, date_lit(RUN.date())), ts_lit(RUN), by_date=False)
     assert "rangepartitioning" in _plan(found) and "rangepartitioning" not in _plan(stay)
     assert sorted(stay.collect()) == sorted(found.collect())
+
+
+def test_touches_meet_deals_without_moving_to_their_person(spark):
+    # Made-up people: p1 has one account, p2 two, p3 one and none, p4 none.
+    people = spark.createDataFrame(
+        [("p1", "a1"), ("p1", "a1"), ("p2", "a1"), ("p2", "a2"), ("p3", None), ("p3", "a2"), ("p4", None)], "person_id string, account_id string"
+    ).withColumn("is_current", F.lit(True))
+    several = attribution.several_accounts(people)
+    assert {r.person_id: sorted(r.accounts) for r in several.collect()} == {"p2": ["a1", "a2"], "p3": ["a2"]}
+    at = dt.datetime(2025, 1, 1)
+    touches = spark.createDataFrame(
+        [(f"t{p}", p, a, None, "c", at, "page_view") for p, a in (("p1", "a1"), ("p2", "a1"), ("p3", None), ("p4", None))],
+        "touchpoint_key string, person_id string, account_id string, campaign_key string, channel_id string, touchpoint_at timestamp_ntz, touchpoint_type string",
+    )
+    deals = spark.createDataFrame([("o1", "a1", at + dt.timedelta(days=3)), ("o2", "a2", at + dt.timedelta(days=9))], "opportunity_id string, account_id string, created_at timestamp_ntz")
+    deals = deals.selectExpr("*", "'n' opportunity_name", "1.0 deal_amount", "'s' opportunity_stage", "true is_won", "true is_closed")
+    channels = spark.createDataFrame([("c", "Direct")], "channel_id string, channel_name string")
+    moved = attribution.eligible_touchpoints(touches, people, deals, channels)
+    stay = attribution.eligible_touchpoints(touches, people, deals, channels, several=several)
+    pairs = sorted((r.person_id, r.opportunity_id) for r in stay.collect())
+    assert pairs == [("p1", "o1"), ("p2", "o1"), ("p2", "o2"), ("p3", "o2")]
+    assert sorted(map(str, stay.collect())) == sorted(map(str, moved.collect()))
+
+
+def test_copies_for_one_run_stay_where_they_are_made(spark, small, monkeypatch):
+    plans = []
+    monkeypatch.setattr("touchline.plans.model.materialize", lambda df, label: plans.append((label, _plan(df))) or df)
+    m = Model(spark, small)
+    assert m.unified_opportunities.count() and m.unified_persons.count()
+    assert {"unified_opportunities", "unified_persons"} <= {label for label, _ in plans}
+    assert not any("rangepartitioning" in plan for _, plan in plans)

@@ -124,29 +124,41 @@ def pair_with_opportunities(
     return joined.where(in_window).drop("_bin", "_acct_key")
 
 
+def several_accounts(persons: DataFrame) -> DataFrame:
+    """People whose current rows name different accounts (or one and none), with these ``accounts``.
+
+    Person ids are meant to be unique, so there should be few or none.
+    """
+    current = persons.where(F.col("is_current") == F.lit(True)).groupBy("person_id")
+    found = current.agg(F.collect_set("account_id").alias("accounts"), F.count_if(F.col("account_id").isNull()).alias("_without"))
+    return found.where((F.size("accounts") > 1) | ((F.size("accounts") == 1) & (F.col("_without") > 0))).drop("_without")
+
+
 def eligible_touchpoints(
     touches: DataFrame,
     persons: DataFrame,
     opportunities: DataFrame,
     channels: DataFrame,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    several: DataFrame | None = None,
 ) -> DataFrame:
-    """Each touch paired with every opportunity of its person's current account in the lookback."""
-    current = (
-        persons.where(F.col("is_current") == F.lit(True))
-        .select("person_id", F.col("account_id").alias("_current_account"))
-        .where(F.col("_current_account").isNotNull())
-        .distinct()
-    )
-    t = salted_join(
-        touches.select(
-            "touchpoint_key", "person_id", "campaign_key", "channel_id", "touchpoint_at", "touchpoint_type"
-        ),
-        current,
-        "person_id",
-        "inner",
-        ["touchpoint_key"],
-    )
+    """Each touch paired with every opportunity of its person's current account in the lookback.
+
+    ``several``, the written result of ``several_accounts``, says that touches were made from the same ``persons``. Their
+    ``account_id`` is then the current one of all other people, so touches need not move to meet their person.
+    """
+    columns = ["touchpoint_key", "person_id", "campaign_key", "channel_id", "touchpoint_at", "touchpoint_type"]
+    if several is None:
+        current = (
+            persons.where(F.col("is_current") == F.lit(True))
+            .select("person_id", F.col("account_id").alias("_current_account"))
+            .where(F.col("_current_account").isNotNull())
+            .distinct()
+        )
+        t = salted_join(touches.select(*columns), current, "person_id", "inner", ["touchpoint_key"])
+    else:
+        accounts = F.coalesce("accounts", F.array("account_id"))
+        t = touches.join(several, "person_id", "left").select(*columns, F.explode(accounts).alias("_current_account"))
     pairs = pair_with_opportunities(t, "_current_account", opportunities, lookback_days, hot_source=touches)
     return pairs.join(channel_names(channels), "channel_id", "left").select(*PAIR_COLUMNS)
 

@@ -45,13 +45,11 @@ def web_touchpoints(
         "user_pseudo_id",
         F.col("event_at").alias("touchpoint_at"),
         F.col("event_name").alias("touchpoint_type"),
-        F.lit(WEB).alias("touchpoint_source"),
         F.col("ga_session_id").alias("session_id"),
         F.col("page_location").alias("page_url"),
         "utm_source",
         "utm_medium",
         "utm_campaign",
-        (F.col("event_name") != F.lit("page_view")).alias("is_conversion"),
     )
     extra = [c for c in identity.columns if c not in ("user_pseudo_id", "email", "first_identified_at", "person_id")]
     ident = identity.select("user_pseudo_id", "person_id", *extra)
@@ -61,7 +59,9 @@ def web_touchpoints(
     else:
         known = ident.where(F.col("person_id").isNotNull())
         joined = salted_join(hits, known, "user_pseudo_id", "inner", salt, hot_rows)
-    return joined.select(*TOUCH_COLUMNS, *extra)
+    # What follows from other columns is added here, so that it doesn't move with the hits.
+    whole = joined.withColumns({"touchpoint_source": F.lit(WEB), "is_conversion": F.col("touchpoint_type") != F.lit("page_view")})
+    return whole.select(*TOUCH_COLUMNS, *extra)
 
 
 def crm_touchpoints(members: DataFrame, campaigns: DataFrame, leads: DataFrame) -> DataFrame:
