@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from touchline.functions import date_lit, ts_lit
-from touchline.operators import attribution, features, marts
+from touchline.operators import attribution, features, integration, marts
 from touchline.operators.ordered import in_ranges
 from touchline.plans.model import Model
 
@@ -101,3 +101,11 @@ def test_copies_for_one_run_stay_where_they_are_made(spark, small, monkeypatch):
     assert m.unified_opportunities.count() and m.unified_persons.count()
     assert {"unified_opportunities", "unified_persons"} <= {label for label, _ in plans}
     assert not any("rangepartitioning" in plan for _, plan in plans)
+
+
+def test_sessions_carry_only_the_first_hits_columns_that_are_used(spark, small):
+    events = Model(spark, small).stage_web_events
+    pages = ["user_pseudo_id", "ga_session_id", "ga_session_number", "landing_page", "exit_page", "has_conversion"]
+    short, whole = integration.stitch_sessions(events, first_hit=()).select(*pages), integration.stitch_sessions(events).select(*pages)
+    assert "geo_country" in _plan(whole) and "geo_country" not in _plan(short)
+    assert sorted(map(str, short.collect())) == sorted(map(str, whole.collect()))

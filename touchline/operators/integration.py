@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ _FIRST_HIT_COLUMNS = (
 )
 
 
-def stitch_sessions(events: DataFrame) -> DataFrame:
+def stitch_sessions(events: DataFrame, first_hit: Sequence[str] = _FIRST_HIT_COLUMNS) -> DataFrame:
     """One row per (cookie, session id, session number); NULL ids group together.
 
     Events are ordered by time, event name and page, NULLs first.  The first
@@ -49,9 +51,12 @@ def stitch_sessions(events: DataFrame) -> DataFrame:
     leading fields are that order, so no per-session sort or window is
     needed and the aggregation combines partially before the shuffle.  The
     remaining struct fields break exact ties deterministically.
+
+    ``first_hit`` names the columns to take from the first hit besides its page.
+    They move with each session, so name only those that are used.
     """
     order = [F.col("event_at"), F.col("event_name"), F.col("page_location")]
-    first = F.min(F.struct(*order, *[F.col(c) for c in _FIRST_HIT_COLUMNS])).alias("first_hit")
+    first = F.min(F.struct(*order, *[F.col(c) for c in first_hit])).alias("first_hit")
     last = F.max(F.struct(*order)).alias("last_hit")
     agg = events.groupBy("user_pseudo_id", "ga_session_id", "ga_session_number").agg(
         F.min("event_at").alias("session_start_at"),
@@ -78,7 +83,7 @@ def stitch_sessions(events: DataFrame) -> DataFrame:
         "total_engagement_time_msec",
         F.col("first_hit.page_location").alias("landing_page"),
         F.col("last_hit.page_location").alias("exit_page"),
-        *[F.col(f"first_hit.{c}").alias(c) for c in _FIRST_HIT_COLUMNS],
+        *[F.col(f"first_hit.{c}").alias(c) for c in first_hit],
         "user_id",
         "has_conversion",
         F.lit("ga4").alias("source_system"),

@@ -522,7 +522,8 @@ def daily_channel_revenue(spark: SparkSession, root: str) -> DataFrame:
 def content_performance(spark: SparkSession, root: str) -> DataFrame:
     """How each page of the site is read, and which deals its readers brought."""
     m = _m(spark, root)
-    return marts.content_performance(m.stage_web_events, materialize(m.sessions, "sessions"), m.unified_touchpoints, m.linear_attribution)
+    sessions = integration.stitch_sessions(m.stage_web_events, first_hit=()).select("landing_page", "exit_page", "has_conversion")
+    return marts.content_performance(m.stage_web_events, materialize(sessions, "sessions"), m.unified_touchpoints, m.linear_attribution)
 
 
 def ad_click_conversion_export(spark: SparkSession, root: str) -> DataFrame:
