@@ -105,6 +105,28 @@ def test_pieces_are_those_of_the_library(docs, pieces):
         assert row.text == texts[row.doc_id]
 
 
+def test_words_move_between_tasks_as_lists(docs, pieces):
+    plan = sentence_pieces.encode(docs, pieces)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Generate" not in plan and "Join" not in plan
+
+
+def test_long_words_get_the_ids_of_the_library(spark, pieces):
+    from sentencepiece import SentencePieceProcessor
+
+    # Made-up words around the length from which they are merged one by one, some with characters that have no piece.
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["abandonment" * 20, "z" * 59 + "\u16a0", *("internationalization"[k:] + "tion" * 12 for k in range(12)), "\u16a0" * 70, "     " + "e" * 62]
+    rows = sentence_pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), pieces).collect()
+    assert {r.doc_id: r.ids for r in rows} == dict(enumerate(map(library.encode, texts)))
+
+
+def test_unigram_tables_encode_by_their_own_fold(spark):
+    pieces = sentence_pieces.Pieces(("▁", "a", "b", "ab", "▁a", "bab"), (-3.0, -2.0, -2.5, -3.0, -2.5, -3.5), tuple(range(6)), 300)
+    texts = spark.createDataFrame([(1, "abab b"), (2, None), (3, "bab"), (4, "b é")], "doc_id long, text string")
+    rows = sentence_pieces.encode(texts, pieces, sentence_pieces.viterbi).collect()
+    assert {r.doc_id: r.ids for r in rows} == {1: [4, 5, 0, 2], 2: [], 3: [0, 5], 4: [0, 2, 0, 300 + 0xC3, 300 + 0xA9]}
+
+
 def test_viterbi_takes_the_best_of_all_paths(spark):
     table = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "▁a": -2.5, "ba": -4.0, "bab": -4.5, "abab": -9.0}
     pieces = sentence_pieces.Pieces(tuple(table), tuple(table.values()), tuple(range(len(table))), 300)
