@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.llm import decontamination, line_dedup, repeated_bytes
+from touchline.llm.run_length_index import RunLengthIndex
 
 
 def texts(df):
@@ -37,6 +38,23 @@ def test_repeated_bytes_equal_a_search_of_every_window(docs, length, monkeypatch
     assert got == expected_bytes(texts(docs), length)
 
 
+def test_matches_grow_in_stretches_to_where_the_longest_ends():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(97, 100, n).astype(np.uint8) for n in (400, 1, 90)]
+    index = RunLengthIndex(texts, 30)
+    whole = "|".join(t.tobytes().decode() for t in texts)
+    data = np.concatenate([texts[0][50:250], rng.integers(97, 101, 300).astype(np.uint8), texts[2]])
+    begins, ends = np.array([0, 200, 300, 500]), np.array([200, 300, 500, 590])
+    first, end, reach = index.matches(data, begins, ends)
+    found = {place: min(r - place, 30) for a, b, r in zip(first.tolist(), end.tolist(), reach.tolist(), strict=True) for place in range(a, b)}
+    query = data.tobytes().decode()
+    for a, b in zip(begins.tolist(), ends.tolist(), strict=True):
+        for place in range(a, b):
+            assert found[place] == max(n for n in range(min(30, b - place) + 1) if query[place : place + n] in whole)
+    # A long match takes few steps, however long it is.
+    assert np.sum(end <= 200) < 20
+
+
 def test_repeated_bytes_of_no_documents(docs):
     assert repeated_bytes.remove_repeated_bytes(docs.limit(0)).count() == 0
 
